@@ -1,11 +1,13 @@
 """Replay a table as a stream of landed files, in arrival order.
 
 A backfill or a test needs a stream whose micro-batches arrive in the order the
-rows originally did. ``land_in_order`` writes the table as ``n_files`` Parquet
-files holding consecutive ranges of the arrival column (one range per file,
-written in parallel by a range-partitioned write), then stamps the files with
-increasing modification times. A file stream reading one file per trigger then
-sees the rows range by range, as they arrived.
+rows originally did. ``land_in_order`` writes the table into a new wave folder
+under a landing root as ``n_files`` Parquet files holding consecutive ranges of
+the arrival columns (one range per file, written in parallel by a
+range-partitioned write), then stamps the files with modification times later
+than every file already landed. A file stream over the root, reading one file
+per trigger, then sees the rows range by range, as they arrived. Landing a
+second wave later continues the same stream, which is how restarts are tested.
 """
 
 from __future__ import annotations
@@ -15,38 +17,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weft.session import scratch_path
 
-
-def land_in_order(df: DataFrame, order: str, n_files: int, path: str | None = None) -> str:
-    """Write ``df`` as ``n_files`` files of consecutive ``order`` ranges; returns the folder."""
-    spark = df.sparkSession
-    dest = path or scratch_path(spark, "landing")
-    df.repartitionByRange(n_files, order).sortWithinPartitions(order).write.mode("errorifexists").parquet(dest)
-    _stamp_in_name_order(spark, dest)
-    return dest
+_BASE_MTIME_MS = 1_000_000_000_000
 
 
-def _stamp_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Give the data files of ``folder`` increasing modification times, in part-number order."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(conf)
-    statuses = fs.listStatus(p)
-    files = sorted(
-        (s.getPath() for s in statuses if s.getPath().getName().startswith("part-")),
-        key=lambda x: x.getName(),
-    )
-    base = 1_000_000_000_000
-    for i, f in enumerate(files):
-        fs.setTimes(f, base + i * 1000, -1)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _data_files(spark: SparkSession, root: str) -> list:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith("part-"):
+            out.append(st)
+    return out
+
+
+def land_in_order(df: DataFrame, order: str | list[str], n_files: int, root: str | None = None) -> str:
+    """Land ``df`` as a new wave of ``n_files`` arrival-ordered files under ``root``; returns ``root``."""
+    spark = df.sparkSession
+    dest_root = root or scratch_path(spark, "landing")
+    landed = _data_files(spark, dest_root)
+    wave = f"{dest_root}/wave-{len({str(s.getPath().getParent()) for s in landed}):05d}"
+    cols = [order] if isinstance(order, str) else list(order)
+    df.repartitionByRange(n_files, *cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(wave)
+    fs, _ = _fs(spark, wave)
+    new = sorted((s.getPath() for s in _data_files(spark, wave)), key=lambda x: x.getName())
+    for i, f in enumerate(new):
+        fs.setTimes(f, _BASE_MTIME_MS + (len(landed) + i) * 1000, -1)
+    return dest_root
 
 
-def read_landed(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of a landing folder with a declared schema, oldest first."""
+def read_landed(spark: SparkSession, root: str, schema, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the files landed under ``root`` (all waves) with a declared schema, oldest first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .option("recursiveFileLookup", "true")
+        .parquet(root)
     )
 
 

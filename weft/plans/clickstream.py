@@ -85,10 +85,11 @@ def sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def sessions(df: DataFrame, key: str, time_col: str, idle_seconds: int) -> DataFrame:
     """Gaps-and-islands sessions: a row more than ``idle_seconds`` after the key's previous row starts a new one.
 
-    A session window of ``idle + 1 microsecond`` merges rows exactly
-    ``idle`` seconds apart and splits any larger gap.
+    Spark merges a row into the open session when it starts at or before the
+    session's end, so a gap of exactly ``idle`` seconds continues the session
+    and any larger gap starts a new one.
     """
-    gap = f"{idle_seconds * 1_000_000 + 1} microseconds"
+    gap = f"{idle_seconds} seconds"
     sw = F.session_window(time_col, gap)
     agg = df.groupBy(key, sw.alias("s")).agg(
         F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),

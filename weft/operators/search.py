@@ -23,7 +23,8 @@ def analyze(text: Column) -> Column:
     low = F.lower(text)
     words = F.regexp_extract_all(F.regexp_replace(low, _HAN, " "), F.lit(_WORD), 0)
     runs = F.regexp_extract_all(low, F.lit(_HAN + "+"), 0)
-    unigrams = F.flatten(F.transform(runs, lambda r: F.split(r, "(?!^)")))
+    unigrams = F.flatten(F.transform(runs, lambda r: F.transform(F.sequence(F.lit(1), F.length(r)),
+                                                                 lambda i: F.substring(r, i, 1))))
     bigrams = F.flatten(F.transform(
         runs,
         lambda r: F.transform(F.filter(F.sequence(F.lit(1), F.greatest(F.length(r) - 1, F.lit(1))),

@@ -125,7 +125,7 @@ def test_error_rate_of_exactly_five_percent_is_not_flagged(spark):
     base = dt.datetime(2025, 3, 1, 0, 0, 0)
     rows = [(base, 1, 500 if i == 0 else 200) for i in range(20)]
     df = spark.createDataFrame(rows, "ts TIMESTAMP, zip_code INT, status INT")
-    out = error_rate(df, "zip_code", "30 seconds", "2 seconds").collect()
+    out = error_rate(df, "zip_code", 30, 2).collect()
     assert all(r.error_rate == 0.05 and r.flagged is False for r in out)
 
 

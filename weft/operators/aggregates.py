@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key; used where re-sent rows repeat a whole row under the same key."""
+    """Keep one (arbitrary) row per key."""
     return df.dropDuplicates(list(keys))
 
 
+def copies_once(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Keep one of each set of whole-row copies, over ``cols`` (all columns by default).
+
+    Where re-sent rows repeat the whole row under the same key, this equals one
+    row per key. It runs as a hash aggregate on the projected columns, so the
+    shuffle carries only what the caller uses, whereas a first-value dedup of
+    text columns would fall back to a sort-based aggregate.
+    """
+    return (df.select(*cols) if cols else df).distinct()
+
+
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key (partial counts are combined map-side before the shuffle)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

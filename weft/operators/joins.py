@@ -85,9 +85,11 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
                                  F.expr(f"shiftright(`{hi}`, _level)"))),
         )
     )
+    # Points are copied only to the levels some range uses (a tiny distinct over the ranges).
+    used = sorted(r[0] for r in ranges.select(level_of.alias("_level")).distinct().collect()) or levels[:1]
     binned_points = (
         points.where(F.col(value).isNotNull())
-        .withColumn("_level", F.explode(F.array(*[F.lit(b) for b in levels])))
+        .withColumn("_level", F.explode(F.array(*[F.lit(b) for b in used])))
         .withColumn("_bin", F.expr(f"shiftright(`{value}`, _level)"))
     )
     right = broadcast_if_small(binned_ranges, max_broadcast_rows)

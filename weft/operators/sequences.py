@@ -15,20 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000  # target rows per order bucket when no bucket count is given
 
 
-def _bucketed(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: contiguous ranges of the numeric ``order`` column."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi = stats["hi"] if stats["hi"] is not None else 0
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max(1, buckets)))
+def _bucketed(df: DataFrame, order: str, buckets: int | None) -> DataFrame:
+    """Add ``_bucket``: contiguous ranges of the numeric ``order`` column.
+
+    Without an explicit count, buckets are sized from one statistics pass
+    (min, max, rows) to hold about ``ROWS_PER_BUCKET`` rows each, so the
+    number of parallel window tasks grows with the data.
+    """
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    lo = int(stats["lo"]) if stats["lo"] is not None else 0
+    hi = int(stats["hi"]) if stats["hi"] is not None else 0
+    if buckets is None:
+        buckets = max(1, -(-int(stats["n"]) // ROWS_PER_BUCKET))
+    width = max(1, -(-(hi - lo + 1) // max(1, buckets)))
     return df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Per key, the sum of ``value`` over rows up to and including this one in ``order``.
 
     Nulls add nothing; ``order`` must be unique within a key.
@@ -52,7 +59,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, na
 
 
 def rank_within_key(df: DataFrame, keys: Sequence[str], order: str, name: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Row number from 1 per key in ascending ``order`` (unique within a key)."""
     b = _bucketed(df, order, buckets)
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order)))
@@ -68,7 +75,7 @@ def rank_within_key(df: DataFrame, keys: Sequence[str], order: str, name: str,
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Largest ``value`` over all rows strictly earlier in ``order`` (null for the first row).
 
     This is the per-record watermark of an event-time stream read in arrival

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.operators.aggregates import distinct_by
+from weft.operators.aggregates import copies_once
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
@@ -28,7 +28,7 @@ DEDUP_DELAY = "1 hour"  # how long after arrival a re-sent view can still show u
 
 def views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views, one row per view_id."""
-    return distinct_by(read_table(spark, base_dir, "page_views"), ["view_id"])
+    return copies_once(read_table(spark, base_dir, "page_views"))
 
 
 # ---------------------------------------------------------------- batch reports
@@ -42,44 +42,76 @@ def page_view_time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def sliding_counts(df: DataFrame, keys: list[str], size: str, slide: str) -> DataFrame:
-    """Rows per key over sliding event-time windows ``[start, end)`` aligned to the epoch."""
-    w = F.window("ts", size, slide)
-    agg = df.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).cast("bigint").alias("views"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "views")
+def _pane_windows(df: DataFrame, ts: str, size_s: int, slide_s: int) -> tuple[DataFrame, int]:
+    """Add ``_pane``: the start (epoch microseconds) of the row's pane.
+
+    Panes are the common refinement of all sliding windows (width =
+    gcd(size, slide)); each pane lies wholly inside ``size/slide`` windows.
+    Aggregating per pane first and then per window means the per-window
+    fan-out multiplies pane rows, not input rows.
+    """
+    from math import gcd
+
+    pane_us = gcd(size_s, slide_s) * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    return df.withColumn("_pane", us - F.pmod(us, F.lit(pane_us))), pane_us
+
+
+def _window_starts(pane_us: int, size_s: int, slide_s: int) -> F.Column:
+    """Starts (epoch microseconds) of every window ``[s, s + size)`` that contains the pane."""
+    size_us, slide_us = size_s * 1_000_000, slide_s * 1_000_000
+    x = F.col("_pane") + F.lit(pane_us - size_us)
+    first = x + F.pmod(-x, F.lit(slide_us))
+    last = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
+    return F.explode(F.sequence(first, last, F.lit(slide_us)))
+
+
+def _bounds(size_s: int) -> list[F.Column]:
+    return [F.timestamp_micros("_ws").alias("window_start"),
+            F.timestamp_micros(F.col("_ws") + F.lit(size_s * 1_000_000)).alias("window_end")]
+
+
+def sliding_counts(df: DataFrame, keys: list[str], size_s: int, slide_s: int) -> DataFrame:
+    """Rows per key over sliding event-time windows ``[start, end)`` aligned to the epoch, via panes."""
+    paned, pane_us = _pane_windows(df, "ts", size_s, slide_s)
+    per_pane = paned.groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_window = per_pane.withColumn("_ws", _window_starts(pane_us, size_s, slide_s)).groupBy("_ws", *keys).agg(
+        F.sum("_n").cast("bigint").alias("views"))
+    return per_window.select(*_bounds(size_s), *keys, "views")
 
 
 def sliding_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sliding_counts(views(spark, base_dir).select("ts", "url"), ["url"], "10 seconds", "2 seconds")
+    return sliding_counts(views(spark, base_dir).select("ts", "url"), ["url"], 10, 2)
 
 
-def error_rate(df: DataFrame, key: str, size: str, slide: str, threshold: float = 0.05) -> DataFrame:
+def error_rate(df: DataFrame, key: str, size_s: int, slide_s: int, threshold: float = 0.05) -> DataFrame:
     """Share of non-200 responses per key and sliding window, flagged strictly above ``threshold``."""
-    w = F.window("ts", size, slide)
-    agg = df.groupBy(w.alias("w"), key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("views"),
-        F.count_if(F.col("status") != 200).cast("bigint").alias("errors"),
-    )
+    paned, pane_us = _pane_windows(df, "ts", size_s, slide_s)
+    per_pane = paned.groupBy("_pane", key).agg(
+        F.count(F.lit(1)).alias("_v"), F.count_if(F.coalesce(F.col("status") != 200, F.lit(True))).alias("_e"))
+    agg = per_pane.withColumn("_ws", _window_starts(pane_us, size_s, slide_s)).groupBy("_ws", key).agg(
+        F.sum("_v").cast("bigint").alias("views"), F.sum("_e").cast("bigint").alias("errors"))
     rate = F.col("errors").cast("double") / F.col("views").cast("double")
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "views",
-                      "errors", rate.alias("error_rate"), (rate > F.lit(threshold)).alias("flagged"))
+    return agg.select(*_bounds(size_s), key, "views", "errors", rate.alias("error_rate"),
+                      (rate > F.lit(threshold)).alias("flagged"))
 
 
 def zip_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     v = views(spark, base_dir).where(F.col("zip_code").isNotNull()).select("ts", "zip_code", "status")
-    return error_rate(v, "zip_code", "30 seconds", "2 seconds")
+    return error_rate(v, "zip_code", 30, 2)
 
 
-def active_users(df: DataFrame, size: str, slide: str) -> DataFrame:
-    """Exact distinct users per sliding window, via (window, user) partial groups."""
-    w = F.window("ts", size, slide)
-    per_user = df.groupBy(w.alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_user.groupBy("w").agg(F.count(F.lit(1)).cast("bigint").alias("active_users")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_users")
+def active_users(df: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """Exact distinct users per sliding window: distinct (pane, user), then (window, user), then count."""
+    paned, pane_us = _pane_windows(df, "ts", size_s, slide_s)
+    per_pane = paned.select("_pane", "user_id").distinct()
+    per_window = per_pane.withColumn("_ws", _window_starts(pane_us, size_s, slide_s)).select("_ws", "user_id").distinct()
+    return per_window.groupBy("_ws").agg(F.count(F.lit(1)).cast("bigint").alias("active_users")).select(
+        *_bounds(size_s), "active_users")
 
 
 def sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return active_users(views(spark, base_dir).select("ts", "user_id"), "15 seconds", "2 seconds")
+    return active_users(views(spark, base_dir).select("ts", "user_id"), 15, 2)
 
 
 def sessions(df: DataFrame, key: str, time_col: str, idle_seconds: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.aggregates import distinct_by
+from weft.operators.aggregates import copies_once
 from weft.operators.joins import broadcast_if_small, latest_per_key, lookup_join
 from weft.operators.pairs import co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
@@ -30,7 +30,7 @@ ORDER_COLUMNS = ["seq", "order_id", "user_id", "product_id", "amount", "price",
 
 def order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order rows, one per seq."""
-    return distinct_by(read_table(spark, base_dir, "order_events"), ["seq"])
+    return copies_once(read_table(spark, base_dir, "order_events"))
 
 
 def latest_goods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,7 +298,7 @@ def connect_activity(views: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def connect_activity_streams(spark: SparkSession, base_dir: str) -> DataFrame:
-    views = distinct_by(read_table(spark, base_dir, "page_views"), ["view_id"])
+    views = copies_once(read_table(spark, base_dir, "page_views"))
     return connect_activity(views, order_items(spark, base_dir))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import cells as C
 from weft.operators import search as S
-from weft.operators.aggregates import distinct_by
+from weft.operators.aggregates import copies_once
 from weft.operators.documents import apply_operations
 from weft.operators.joins import broadcast_if_small
 from weft.operators.ordering import paginate
@@ -84,7 +84,7 @@ def watched_views(views: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def watched_user_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    views = distinct_by(read_table(spark, base_dir, "page_views"), ["view_id"])
+    views = copies_once(read_table(spark, base_dir, "page_views"))
     return watched_views(views, current_documents(spark, base_dir).where(F.col("id").isNotNull()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.net import ip_to_number as ip_number_expr
 from weft.functions.text import java_string_hash, shard_abs, shard_mask, strip_whitespace
-from weft.operators.aggregates import distinct_by
+from weft.operators.aggregates import copies_once
 from weft.operators.ordering import with_row_index
 from weft.operators.routing import route_by_prefix
 from weft.session import scratch_path
@@ -19,7 +19,7 @@ PHONE_PREFIXES = ["135", "136", "137", "138", "139"]  # prefixes routed to outpu
 
 def flow_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic records, one row per record_id."""
-    return distinct_by(read_table(spark, base_dir, "flow_records"), ["record_id"])
+    return copies_once(read_table(spark, base_dir, "flow_records"))
 
 
 def traffic_totals(records: DataFrame) -> DataFrame:

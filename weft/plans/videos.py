@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import split_keep_inner
-from weft.operators.aggregates import distinct_by
+from weft.operators.aggregates import copies_once
 from weft.session import materialize
 from weft.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def clean_video_records(lines: DataFrame) -> DataFrame:
 
 def video_record_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean landed video lines and write them as a table; returns the written table."""
-    lines = distinct_by(read_table(spark, base_dir, "video_lines"), ["line_id"])
+    lines = copies_once(read_table(spark, base_dir, "video_lines"))
     return materialize(clean_video_records(lines), "clean-videos")
 
 

@@ -9,13 +9,13 @@ re-running the pattern for each report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.logs import ACCESS_LOG_FIELDS, access_log_groups, parsed_access_fields
 from weft.functions.net import ip_to_number
-from weft.operators.aggregates import distinct_by
-from weft.operators.joins import range_join
+from weft.operators.aggregates import copies_once
+from weft.operators.joins import broadcast_if_small, range_join
 from weft.operators.ordering import top_k, with_row_index
 from weft.session import materialize, scratch_path
 from weft.sources.tables import read_table
@@ -29,8 +29,8 @@ BLOCKED_WORDS = ("delete", "drop", "alter")  # words that keep a line out of the
 
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed access lines, one row per line_id."""
-    return distinct_by(read_table(spark, base_dir, "access_lines"), ["line_id"])
+    """The landed access lines as read, re-sent copies included."""
+    return read_table(spark, base_dir, "access_lines")
 
 
 def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,13 +49,26 @@ def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid landed lines as typed columns, one row per line_id."""
-    return split_access_lines(landed_lines(spark, base_dir))[0]
+    """Valid landed lines as typed columns, one row per line_id.
+
+    Copies of a re-sent line are identical, so they parse identically; lines
+    are parsed where they are read and deduplicated afterwards, which lets the
+    dedup shuffle carry only the columns a report goes on to use.
+    """
+    return copies_once(split_access_lines(landed_lines(spark, base_dir))[0])
+
+
+def parsed_columns(spark: SparkSession, base_dir: str, cols: list[str]) -> DataFrame:
+    """``line_id`` and the listed parsed columns of valid lines, one row per line_id.
+
+    Projecting before dropping the copies keeps the shuffle to the columns a report uses.
+    """
+    return copies_once(split_access_lines(landed_lines(spark, base_dir))[0], ["line_id", *cols])
 
 
 def access_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed lines that fail the pattern, written to a quarantine table and returned from it."""
-    rejects = split_access_lines(landed_lines(spark, base_dir))[1]
+    rejects = copies_once(split_access_lines(landed_lines(spark, base_dir))[1])
     return materialize(rejects, "access-line-rejects")
 
 
@@ -121,18 +134,26 @@ def top_referrer_report(parsed: DataFrame, k: int = 5) -> DataFrame:
 def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """The whole daily access-log job.
 
-    Reads the landed lines with their declared schema, validates and parses each
-    line once (the parsed table is written under ``out_dir``), quarantines the
-    rejects, then writes the daily views/visitors table and the content-size,
-    status-code, method and top-referrer reports. Every report is overwritten on
-    a rerun. Returns the path of each written table.
+    Reads the landed lines with their declared schema and validates and parses
+    each line exactly once: one pass writes every line, deduplicated by
+    line_id, into a staging table split by validity (valid rows keep the typed
+    columns, invalid rows keep their text for the quarantine). The parsed table
+    and the quarantine are the two halves of that table. The daily
+    views/visitors table and the content-size, status-code, method and
+    top-referrer reports are then computed from the parsed half. Every output
+    is overwritten on a rerun. Returns the path of each written table.
     """
     out = out_dir.rstrip("/")
-    parsed, rejects = split_access_lines(landed_lines(spark, base_dir))
-    paths = {"parsed": f"{out}/parsed", "rejects": f"{out}/rejects"}
-    parsed.write.mode("overwrite").parquet(paths["parsed"])
-    rejects.write.mode("overwrite").parquet(paths["rejects"])
-    stored = spark.read.parquet(paths["parsed"])
+    lines = landed_lines(spark, base_dir)
+    tagged = lines.withColumn("_g", access_log_groups("line"))
+    typed = tagged.select("line_id", "arrived_at", "line", "_g", *parsed_access_fields(F.col("_g")))
+    valid = F.coalesce(F.col("_g").isNotNull() & F.col("content_size").isNotNull() & F.col("status").isNotNull(),
+                       F.lit(False))
+    staged = copies_once(
+        typed.withColumn("valid", valid).withColumn("line", F.when(~F.col("valid"), F.col("line"))).drop("_g"))
+    paths = {"staged": f"{out}/staged", "parsed": f"{out}/staged/valid=true", "rejects": f"{out}/staged/valid=false"}
+    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["staged"])
+    stored = spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
     reports = {
         "daily": daily_report(stored),
         "content_size": content_size_report(stored),
@@ -146,6 +167,11 @@ def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     return paths
 
 
+def quarantined_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The rejected lines of a finished job run: ``line_id, arrived_at, line``."""
+    return spark.read.parquet(paths["rejects"]).select("line_id", "arrived_at", "line")
+
+
 def access_log_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the daily access-log job into the scratch area and return its daily table."""
     paths = run_access_log_job(spark, base_dir, scratch_path(spark, "access-log-report"))
@@ -156,40 +182,41 @@ def access_log_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_pv_uv(spark: SparkSession, base_dir: str, report_date: str | None = None) -> DataFrame:
     """Views and distinct client IPs per log date over valid lines."""
-    return daily_views_visitors(parse_access_lines(spark, base_dir), report_date)
+    return daily_views_visitors(parsed_columns(spark, base_dir, ["log_date", "ip"]), report_date)
 
 
 def content_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average, largest and smallest response size per log date."""
-    return content_size_report(parse_access_lines(spark, base_dir))
+    return content_size_report(parsed_columns(spark, base_dir, ["log_date", "content_size"]))
 
 
 def status_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per response code and log date."""
-    return status_code_report(parse_access_lines(spark, base_dir))
+    return status_code_report(parsed_columns(spark, base_dir, ["log_date", "status"]))
 
 
 def method_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per HTTP method and log date."""
-    return method_report(parse_access_lines(spark, base_dir))
+    return method_report(parsed_columns(spark, base_dir, ["log_date", "method"]))
 
 
 def top_referrers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Five most frequent referrers among valid lines, the empty referrer ``"-"`` included."""
-    return top_referrer_report(parse_access_lines(spark, base_dir), k)
+    return top_referrer_report(parsed_columns(spark, base_dir, ["referrer"]), k)
 
 
 def approx_daily_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact pv and HyperLogLog++ estimate of distinct client IPs per log date.
 
-    The sketch merges partial states instead of shipping IPs, and it is
-    insensitive to repeated rows, so its cost stays flat as visitors grow.
+    The sketch merges partial states instead of shipping IPs and ignores
+    repeated rows, so it reads the parsed lines without deduplicating them;
+    only the exact pv needs distinct line ids.
     """
-    parsed = parse_access_lines(spark, base_dir)
-    return parsed.groupBy("log_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("pv"),
-        F.approx_count_distinct("ip", rsd).cast("double").alias("approx_uv"),
-    )
+    parsed = split_access_lines(landed_lines(spark, base_dir))[0].select("line_id", "log_date", "ip")
+    visitors = parsed.groupBy("log_date").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_uv"))
+    views = parsed.select("log_date", "line_id").distinct().groupBy("log_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pv"))
+    return views.join(visitors, "log_date").select("log_date", "pv", "approx_uv")
 
 
 def hits_per_client_ip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,7 +226,7 @@ def hits_per_client_ip(spark: SparkSession, base_dir: str) -> DataFrame:
     per task before the shuffle, so one IP with a tenth of the lines costs the
     final task one row per upstream task, not its lines.
     """
-    parsed = parse_access_lines(spark, base_dir)
+    parsed = parsed_columns(spark, base_dir, ["ip", "content_size"])
     return parsed.groupBy("ip").agg(
         F.count(F.lit(1)).cast("bigint").alias("hits"), F.sum("content_size").cast("bigint").alias("bytes")
     )
@@ -223,9 +250,9 @@ def raw_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_top_referrers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Most frequent field 10 of raw lines with more than ten space-separated fields."""
     lines = landed_lines(spark, base_dir)
-    fields = lines.select(F.split("line", " ", -1).alias("f"))
-    refs = fields.where(F.size("f") > 10).select(F.get("f", 10).alias("referrer"))
-    refs = refs.where(~F.col("referrer").isin('"-"', "-"))
+    fields = lines.select("line_id", F.split("line", " ", -1).alias("f"))
+    refs = fields.where(F.size("f") > 10).select("line_id", F.get("f", 10).alias("referrer"))
+    refs = copies_once(refs.where(~F.col("referrer").isin('"-"', "-")))
     counts = refs.groupBy("referrer").agg(F.count(F.lit(1)).alias("hits"))
     ranked = top_k(counts, [F.col("hits").desc(), F.col("referrer").asc()], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "referrer", "hits")
@@ -244,7 +271,7 @@ def archive_safe_log_lines(spark: SparkSession, base_dir: str, blocked=BLOCKED_W
     for word in blocked:
         c = F.col("line").contains(F.lit(word))
         hit = c if hit is None else (hit | c)
-    kept = lines.where(~hit) if hit is not None else lines
+    kept = copies_once(lines.where(~hit) if hit is not None else lines)
     rows = kept.select("line_id", F.col("arrived_at").alias("createtime"), F.col("line").alias("content"))
     path = archive_path or scratch_path(spark, "log-archive")
     rows.write.mode("append").parquet(path)
@@ -253,7 +280,7 @@ def archive_safe_log_lines(spark: SparkSession, base_dir: str, blocked=BLOCKED_W
 
 def chunk_log_lines(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Number distinct line_ids from 0 in ascending order and label chunks of ``n`` lines."""
-    ids = landed_lines(spark, base_dir).select("line_id")
+    ids = landed_lines(spark, base_dir).select("line_id").distinct()
     indexed = with_row_index(ids, ["line_id"], "position")
     return indexed.select(
         "line_id", F.col("position").cast("bigint"), F.floor(F.col("position") / n).cast("bigint").alias("chunk")
@@ -278,26 +305,37 @@ def partition_logs_by_day(spark: SparkSession, base_dir: str, out_path: str | No
 
 # ---------------------------------------------------------------- IP geolocation
 
-def ip_block_matches(parsed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each parsed line joined to every address block containing its IP (inclusive bounds)."""
-    points = parsed.select("line_id", "ip", ip_to_number("ip").alias("ip_number")).where(
-        F.col("ip_number").isNotNull()
-    )
-    ranges = blocks.select("block_id", "lo", "hi", "city", "country", "longitude", "latitude")
-    return range_join(points, ranges, "ip_number", "lo", "hi")
+def ip_blocks_of_addresses(ips: DataFrame, blocks: DataFrame, block_cols: list[str]) -> DataFrame:
+    """Each distinct IP text joined to every block containing its number (inclusive bounds).
+
+    Lines are reduced to distinct IPs before the range join, so the join's
+    cost follows the number of addresses, not of lines.
+    """
+    points = ips.select("ip").distinct().select("ip", ip_to_number("ip").alias("ip_number")).where(
+        F.col("ip_number").isNotNull())
+    ranges = blocks.select("block_id", "lo", "hi", *block_cols)
+    return range_join(points, ranges, "ip_number", "lo", "hi").drop("lo", "hi")
 
 
 def ip_block_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (valid line, containing block)."""
-    matches = ip_block_matches(parse_access_lines(spark, base_dir), read_table(spark, base_dir, "ip_blocks"))
-    return matches.select("line_id", "block_id", "ip", "ip_number", "city", "country")
+    parsed = parsed_columns(spark, base_dir, ["ip"])
+    located = ip_blocks_of_addresses(parsed, read_table(spark, base_dir, "ip_blocks"), ["city", "country"])
+    return parsed.join(broadcast_if_small(located), "ip").select(
+        "line_id", "block_id", "ip", "ip_number", "city", "country")
 
 
 def hits_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct lines per (longitude, latitude) of the blocks containing their IP."""
-    matches = ip_block_matches(parse_access_lines(spark, base_dir), read_table(spark, base_dir, "ip_blocks"))
-    located = matches.select("line_id", "longitude", "latitude").distinct()
-    return located.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
+    """Distinct lines per (longitude, latitude) of the blocks containing their IP.
+
+    Lines are counted per IP first; every line of an IP shares that IP's set
+    of locations, so hits per location are sums of per-IP line counts.
+    """
+    parsed = parsed_columns(spark, base_dir, ["ip"])
+    per_ip = parsed.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    places = ip_blocks_of_addresses(per_ip, read_table(spark, base_dir, "ip_blocks"), ["longitude", "latitude"])
+    spots = places.select("ip", "longitude", "latitude").distinct()
+    return spots.join(per_ip, "ip").groupBy("longitude", "latitude").agg(F.sum("n").cast("bigint").alias("hits"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from weft.functions.logs import ACCESS_LOG_FIELDS, access_log_groups, parsed_access_fields
 from weft.functions.net import ip_to_number
 from weft.operators.aggregates import copies_once
-from weft.operators.joins import broadcast_if_small, range_join
+from weft.operators.joins import range_join
 from weft.operators.ordering import top_k, with_row_index
-from weft.session import materialize, scratch_path
+from weft.session import materialize, scratch_path, spread
 from weft.sources.tables import read_table
 
 PARSED_COLUMNS = [
@@ -29,8 +29,8 @@ BLOCKED_WORDS = ("delete", "drop", "alter")  # words that keep a line out of the
 
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed access lines as read, re-sent copies included."""
-    return read_table(spark, base_dir, "access_lines")
+    """The landed access lines as read, re-sent copies included, spread over all cores."""
+    return spread(read_table(spark, base_dir, "access_lines"))
 
 
 def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,14 +40,25 @@ def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     its size fits a bigint. ``parsed`` has the typed columns of ``PARSED_COLUMNS``;
     ``rejects`` keeps ``line_id, arrived_at, line`` of every other line.
     """
-    tagged = lines.withColumn("_g", access_log_groups("line"))
-    typed = tagged.select("line_id", "arrived_at", "line", "_g", *parsed_access_fields(F.col("_g")))
-    valid = F.col("_g").isNotNull() & F.col("content_size").isNotNull() & F.col("status").isNotNull()
-    parsed = typed.where(valid).select(*PARSED_COLUMNS)
-    rejects = typed.where(~valid | F.col("_g").isNull()).select("line_id", "arrived_at", "line")
+    typed = typed_lines(lines)
+    parsed = typed.where("_valid").select(*PARSED_COLUMNS)
+    rejects = typed.where(~F.col("_valid")).select("line_id", "arrived_at", "line")
     return parsed, rejects
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields and a ``_valid`` flag, the pattern run once per line.
+
+    The fields come out of a generator (``inline``): a filter on them cannot
+    be pushed below it, so filtering on validity does not re-run the pattern.
+    """
+    tagged = lines.select("line_id", "arrived_at", "line", access_log_groups("line").alias("_g"))
+    fields = parsed_access_fields(F.col("_g"))
+    valid = F.coalesce(F.col("_g").isNotNull() & F.get("_g", 8).try_cast("bigint").isNotNull(), F.lit(False))
+    return tagged.select("line_id", "arrived_at", "line",
+                         F.inline(F.array(F.struct(*fields, valid.alias("_valid")))))
+
+
 def parse_access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid landed lines as typed columns, one row per line_id.
 
@@ -144,13 +155,8 @@ def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     is overwritten on a rerun. Returns the path of each written table.
     """
     out = out_dir.rstrip("/")
-    lines = landed_lines(spark, base_dir)
-    tagged = lines.withColumn("_g", access_log_groups("line"))
-    typed = tagged.select("line_id", "arrived_at", "line", "_g", *parsed_access_fields(F.col("_g")))
-    valid = F.coalesce(F.col("_g").isNotNull() & F.col("content_size").isNotNull() & F.col("status").isNotNull(),
-                       F.lit(False))
-    staged = copies_once(
-        typed.withColumn("valid", valid).withColumn("line", F.when(~F.col("valid"), F.col("line"))).drop("_g"))
+    typed = typed_lines(landed_lines(spark, base_dir)).withColumnRenamed("_valid", "valid")
+    staged = copies_once(typed.withColumn("line", F.when(~F.col("valid"), F.col("line"))))
     paths = {"staged": f"{out}/staged", "parsed": f"{out}/staged/valid=true", "rejects": f"{out}/staged/valid=false"}
     staged.write.mode("overwrite").partitionBy("valid").parquet(paths["staged"])
     stored = spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
@@ -321,7 +327,9 @@ def ip_block_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (valid line, containing block)."""
     parsed = parsed_columns(spark, base_dir, ["ip"])
     located = ip_blocks_of_addresses(parsed, read_table(spark, base_dir, "ip_blocks"), ["city", "country"])
-    return parsed.join(broadcast_if_small(located), "ip").select(
+    # The (ip, block) side is as large as the distinct addresses; AQE broadcasts it at run
+    # time when its measured size is small, and otherwise keeps a shuffle join.
+    return parsed.join(located, "ip").select(
         "line_id", "block_id", "ip", "ip_number", "city", "country")
 
 

@@ -55,6 +55,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    Large inputs already scan as many splits and pass through untouched; a
+    small input stored as one unsplittable file would otherwise run a costly
+    per-row step (pattern matching, JSON decoding) in a single task.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def local_session(app: str = "weft", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """Build a single-machine session with the settings the jobs expect (UTC, AQE, no UI)."""
     builder = (

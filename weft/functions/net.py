@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated runs of ASCII digits and nothing else (\z is the absolute end of input).
-_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
+_DIGITS = "0123456789"
 
 
-def _octet(text: Column, idx: int) -> Column:
-    raw = F.regexp_extract(text, _DOTTED, idx)
-    # Leading zeros do not change the value; strip them so any run length is accepted.
-    digits = F.regexp_replace(raw, r"^0+(?=[0-9])", "")
-    return F.when(F.length(digits) <= 3, digits.try_cast("int"))
+def _octet_value(part: Column) -> Column:
+    """The value of one dotted part when it is a non-empty run of ASCII digits up to 255, else null.
+
+    Checked with ``translate`` and ``ltrim`` rather than regular expressions:
+    deleting every digit must leave nothing, and leading zeros do not count.
+    """
+    digits_only = (F.length(part) > 0) & (F.translate(part, _DIGITS, "") == "")
+    significant = F.ltrim(part, F.lit("0"))
+    value = F.when(F.length(significant) == 0, F.lit(0)).when(
+        F.length(significant) <= 3, significant.try_cast("int"))
+    return F.when(digits_only & (value <= 255), value)
 
 
 def ip_to_number(col: str | Column) -> Column:
-    """Dotted IPv4 text as its 32-bit number (bigint); null when the text is not an address."""
+    """Dotted IPv4 text as its 32-bit number (bigint); null when the text is not an address.
+
+    An address is exactly four dot-separated runs of ASCII digits, each 0 to
+    255, with nothing else (no white space).
+    """
     text = F.col(col) if isinstance(col, str) else col
-    octets = [_octet(text, i) for i in range(1, 5)]
-    valid = text.rlike(_DOTTED)
-    for o in octets:
-        valid = valid & o.isNotNull() & (o <= 255)
-    number = (
-        octets[0].cast("bigint") * F.lit(16777216)
-        + octets[1].cast("bigint") * F.lit(65536)
-        + octets[2].cast("bigint") * F.lit(256)
-        + octets[3].cast("bigint")
-    )
-    return F.when(valid, number)
+    parts = F.split(text, r"\.", -1)
+    folded = F.aggregate(parts, F.lit(0).cast("bigint"),
+                         lambda acc, part: acc * F.lit(256) + _octet_value(part).cast("bigint"))
+    return F.when(F.size(parts) == 4, folded)

@@ -97,3 +97,8 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
         F.col(value).between(F.col(lo), F.col(hi))
     )
     return joined.drop("_level", "_bin")
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, on, how: str = "full") -> DataFrame:
+    """Reduce-side (sort-merge) join of two large inputs on their key."""
+    return left.join(right.hint("merge"), on, how)

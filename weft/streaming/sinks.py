@@ -100,3 +100,48 @@ def latest_snapshot(spark: SparkSession, target: str, commit_dir: str) -> DataFr
 
 def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def last_value_per_key(keys: Sequence[str], order: Sequence[str], values: Sequence[str]):
+    """Snapshot merge for a key-value sink: per key the row with the greatest ``order`` wins.
+
+    Late rows with a smaller order never replace a stored value.
+    """
+
+    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+        cols = [*order, *values]
+        best = batch.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("_b"))
+        if previous is not None:
+            best = best.unionByName(previous.select(*keys, F.struct(*cols).alias("_b")))
+            best = best.groupBy(*keys).agg(F.max("_b").alias("_b"))
+        return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+
+    return merge
+
+
+def to_jdbc_per_batch(url: str, table: str, properties: dict | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch to a database table, tagged with its batch id.
+
+    A retried batch is written again, so readers deduplicate on ``(batch_id, key)``,
+    or the table carries a unique key on them.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tag_batch(batch, batch_id).write.jdbc(url, table, mode="append", properties=dict(properties or {}))
+
+    return write
+
+
+def mirror_column(target: str, mirror: str, family: str, qualifier: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function storing a batch of cell puts and a copy of one column's cells.
+
+    Puts without that column are skipped in the mirror. Both outputs are named
+    by batch id, so a retried batch rewrites the same folders.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).write.mode(
+            "overwrite").parquet(f"{mirror}/batch_id={batch_id}")
+
+    return write

@@ -47,3 +47,14 @@ def write_topic(df: DataFrame, topic: str, bootstrap: str, checkpoint: str | Non
     df.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option(
         "topic", topic).save()
     return None
+
+
+def stream_json_table(df: DataFrame, col: str, schema: str) -> DataFrame:
+    """Decode JSON messages with a declared schema: missing fields are null, undeclared ones dropped."""
+    return df.select("*", F.from_json(F.col(col), schema).alias("_j")).select("*", "_j.*").drop("_j")
+
+
+def stream_sql(df: DataFrame, view: str, query: str) -> DataFrame:
+    """Continuous SQL (select, filter, project) over a streaming DataFrame registered as ``view``."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)

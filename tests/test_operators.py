@@ -265,3 +265,16 @@ def test_flattened_json_keeps_values_only(spark):
     df = spark.createDataFrame([('{"user_id": 1, "page_id": "a,b:c", "status": null}',), ("{bad",), ("[1]",)], "v STRING")
     got = [r.line for r in flatten_json_records(df, "v", ["user_id", "page_id", "status"]).collect()]
     assert got == ["1\ta,b:c\t", None, None]
+
+
+def test_sessionize_equals_session_windows_across_buckets(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2025, 3, 1)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, base + dt.timedelta(seconds=rnd.choice([0, 30, 31, 5]) * 1 + i * 7))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, view_id BIGINT, arrived_at TIMESTAMP")
+    from weft.operators.sequences import sessionize
+
+    got = sorted(tuple(r) for r in sessionize(df, "user_id", "arrived_at", "view_id", 30, buckets=7).collect())
+    want = sorted(tuple(r) for r in sessions(df, "user_id", "arrived_at", 30).collect())
+    assert got == want

@@ -94,3 +94,38 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
     return local.join(F.broadcast(carry), "_bucket").withColumn(
         name, F.greatest(F.col("_local"), F.col("_carry"))
     ).drop("_local", "_carry", "_bucket")
+
+
+def sessionize(df: DataFrame, key: str, time_col: str, tiebreak: str, idle_seconds: int,
+               buckets: int | None = None) -> DataFrame:
+    """Gaps-and-islands sessions per key: a row more than ``idle_seconds`` after the key's
+    previous row (in time, then ``tiebreak`` order) starts a new session.
+
+    Returns ``(key, session_start, session_end, views)``. The previous row of
+    the first row in a (key, time bucket) group comes from the small table of
+    per-bucket latest times, and session numbers are carried across buckets the
+    same way, so a key holding a large share of the rows still spreads over
+    many tasks.
+    """
+    idle_us = idle_seconds * 1_000_000
+    timed = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    b = _bucketed(timed, "_t", buckets)
+    within = Window.partitionBy(key, "_bucket").orderBy("_t", tiebreak)
+    last_per_bucket = b.groupBy(key, "_bucket").agg(F.max("_t").alias("_last"))
+    carry = last_per_bucket.withColumn(
+        "_carry_t", F.max("_last").over(Window.partitionBy(key).orderBy("_bucket")
+                                        .rowsBetween(Window.unboundedPreceding, -1)))
+    prev = b.withColumn("_prev", F.lag("_t").over(within)).join(carry.drop("_last"), [key, "_bucket"])
+    prev = prev.withColumn("_prev", F.coalesce("_prev", "_carry_t"))
+    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > idle_us), 1)
+                             .otherwise(0))
+    local = starts.withColumn("_local", F.sum("_start").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = starts.groupBy(key, "_bucket").agg(F.sum("_start").alias("_s"))
+    offsets = per_bucket.withColumn(
+        "_off", F.coalesce(F.sum("_s").over(Window.partitionBy(key).orderBy("_bucket")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_s")
+    numbered = local.join(offsets, [key, "_bucket"]).withColumn("_session", F.col("_local") + F.col("_off"))
+    return numbered.groupBy(key, "_session").agg(
+        F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+        F.count(F.lit(1)).cast("bigint").alias("views"),
+    ).select(key, "session_start", "session_end", "views")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.operators.aggregates import copies_once
+from weft.operators.sequences import sessionize
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
@@ -131,7 +132,9 @@ def sessions(df: DataFrame, key: str, time_col: str, idle_seconds: int) -> DataF
 
 
 def user_view_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions(views(spark, base_dir).select("user_id", "arrived_at"), "user_id", "arrived_at", 30)
+    """Per-user view sessions that restart after 30 idle seconds, skew-safe for heavy users."""
+    return sessionize(views(spark, base_dir).select("user_id", "view_id", "arrived_at"), "user_id", "arrived_at",
+                      "view_id", 30)
 
 
 def split_views(df: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from weft.operators import cells as C
 from weft.operators import search as S
 from weft.operators.aggregates import copies_once
 from weft.operators.documents import apply_operations
-from weft.operators.joins import broadcast_if_small
 from weft.operators.ordering import paginate
 from weft.session import scratch_path
 from weft.sources.tables import read_table
@@ -78,8 +77,13 @@ def mask_profile_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watched_views(views: DataFrame, docs: DataFrame) -> DataFrame:
-    """Views joined to the documents of their user (stream-static join in a stream)."""
-    d = broadcast_if_small(docs.select("doc_id", F.col("id").alias("user_id"), "name"))
+    """Views joined to the documents of their user (stream-static join in a stream).
+
+    The document side is derived from the operation log, so its size is only
+    known once computed; AQE broadcasts it at run time when its measured size
+    is small and otherwise keeps a shuffle join, splitting hot users' partitions.
+    """
+    d = docs.select("doc_id", F.col("id").alias("user_id"), "name")
     return views.join(d, "user_id").select("view_id", "doc_id", "user_id", "ts", "url", "name")
 
 

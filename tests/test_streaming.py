@@ -71,3 +71,21 @@ def test_expiring_sessions_equal_gaps_and_islands(spark):
     want = clickstream.sessions(df, "user_id", "arrived_at", 30)
     assert sorted((r.user_id, r.session_start, r.v) for r in got.collect()) == sorted(
         (r.user_id, r.session_start, r.views) for r in want.collect())
+
+
+def test_minute_totals_ignore_a_redelivered_batch(spark, sf001):
+    from tests.oracle import compare
+    from weft.plans import topics
+
+    root = scratch_path(spark, "t-minute")
+    recs = read_table(spark, sf001, "topic_records").distinct()  # the stream drops redelivered records first
+    write = topics.minute_language_sink(f"{root}/target")
+    halves = recs.randomSplit([0.5, 0.5], seed=3)
+    write(halves[0], 0)
+    write(halves[0], 0)
+    write(halves[1], 1)
+    write(halves[1], 1)
+    ok, msg = compare(topics.committed_totals(spark, f"{root}/target"), topics.MINUTE_LANGUAGE_PV_UV_SQL, sf001)
+    assert ok, msg
+    ok, msg = compare(topics.minute_language_batch(spark, sf001), topics.MINUTE_LANGUAGE_PV_UV_SQL, sf001)
+    assert ok, msg

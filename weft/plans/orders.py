@@ -23,6 +23,7 @@ from weft.operators.sequences import prefix_max_before, rank_within_key, running
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
+from weft.streaming.lateness import final_windows, late_rows, windows_sink
 from weft.streaming.sinks import insert_new_rows, read_committed
 
 ORDER_COLUMNS = ["seq", "order_id", "user_id", "product_id", "amount", "price", "event_time", "arrived_at"]
@@ -144,17 +145,24 @@ def _window_start(ts: F.Column, size_ms: int) -> F.Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))
 
 
-def with_record_watermark(items: DataFrame, delay_ms: int) -> DataFrame:
-    """Add ``watermark``: largest event_time of earlier-arriving rows minus the delay."""
+def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None) -> DataFrame:
+    """Add ``watermark``: largest event_time of earlier-arriving rows minus the delay.
+
+    ``earlier_max`` is the largest event time of rows that arrived before
+    ``items`` (carried between micro-batches), or None at the start.
+    """
     prev = prefix_max_before(items, "seq", "event_time", "_prev_max")
+    if earlier_max is not None:
+        prev = prev.withColumn("_prev_max", F.greatest(F.col("_prev_max"), F.lit(earlier_max).cast("timestamp")))
     return prev.withColumn(
         "watermark", F.timestamp_micros(F.unix_micros("_prev_max") - F.lit(delay_ms * 1000))
     ).drop("_prev_max")
 
 
-def classify_lateness(items: DataFrame, size_ms: int, delay_ms: int, grace_ms: int = 0) -> DataFrame:
+def classify_lateness(items: DataFrame, size_ms: int, delay_ms: int, grace_ms: int = 0,
+                      earlier_max=None) -> DataFrame:
     """Add window bounds, the watermark met and ``late``: the window closed (plus grace) before arrival."""
-    w = with_record_watermark(items, delay_ms)
+    w = with_record_watermark(items, delay_ms, earlier_max)
     start = _window_start(F.col("event_time"), size_ms)
     w = w.withColumn("window_start", start).withColumn(
         "window_end", F.timestamp_millis(F.unix_millis(start) + F.lit(size_ms))
@@ -168,8 +176,8 @@ def _final_watermark(items: DataFrame, delay_ms: int) -> DataFrame:
     return items.agg((F.unix_millis(F.max("event_time")) - F.lit(delay_ms)).alias("_final_ms"))
 
 
-def late_order_rows(spark: SparkSession, base_dir: str, size_ms: int = 3000, delay_ms: int = 10000) -> DataFrame:
-    """Side output: rows whose 3 s window had closed when they arrived."""
+def late_order_rows_batch(spark: SparkSession, base_dir: str, size_ms: int = 3000, delay_ms: int = 10000) -> DataFrame:
+    """Side output: rows whose 3 s window had closed when they arrived (whole table at once)."""
     items = order_items(spark, base_dir).select("seq", "product_id", "event_time")
     c = classify_lateness(items, size_ms, delay_ms)
     return c.where("late").select("seq", "product_id", "event_time", "window_start", "watermark")
@@ -183,9 +191,9 @@ def _closed_window_counts(accepted: DataFrame, final: DataFrame, extra=()) -> Da
     return closed.drop("_final_ms")
 
 
-def event_time_window_counts(spark: SparkSession, base_dir: str, size_ms: int = 10000,
-                             delay_ms: int = 10000) -> DataFrame:
-    """Per product and closed 10 s window: accepted rows, first and last event time."""
+def event_time_window_counts_batch(spark: SparkSession, base_dir: str, size_ms: int = 10000,
+                                   delay_ms: int = 10000) -> DataFrame:
+    """Per product and closed 10 s window: accepted rows, first and last event time (whole table at once)."""
     items = order_items(spark, base_dir).where(F.col("product_id").isNotNull()).select(
         "seq", "product_id", "event_time")
     c = classify_lateness(items, size_ms, delay_ms)
@@ -196,9 +204,9 @@ def event_time_window_counts(spark: SparkSession, base_dir: str, size_ms: int =
     return out.select("product_id", "window_start", "window_end", "events", "first_event", "last_event")
 
 
-def allowed_lateness_counts(spark: SparkSession, base_dir: str, size_ms: int = 3000, delay_ms: int = 10000,
-                            grace_ms: int = 2000) -> DataFrame:
-    """Final per-product counts of 3 s windows that accept rows up to 2 s past their close."""
+def allowed_lateness_counts_batch(spark: SparkSession, base_dir: str, size_ms: int = 3000, delay_ms: int = 10000,
+                                  grace_ms: int = 2000) -> DataFrame:
+    """Final per-product counts of 3 s windows accepting rows up to 2 s past their close (whole table)."""
     items = order_items(spark, base_dir).select("seq", "product_id", "event_time")
     c = classify_lateness(items, size_ms, delay_ms, grace_ms)
     accepted = c.where(~F.col("late") & F.col("product_id").isNotNull())
@@ -206,6 +214,42 @@ def allowed_lateness_counts(spark: SparkSession, base_dir: str, size_ms: int = 3
     return out.select("product_id", "window_start", "window_end", "events")
 
 
+def run_window_stream(spark: SparkSession, base_dir: str, name: str, size_ms: int, delay_ms: int, grace_ms: int,
+                      drop_unkeyed: bool, n_files: int = 4) -> str:
+    """Replay order rows in arrival order through the per-record-watermark window sink; returns its root."""
+    root = scratch_path(spark, name)
+    landing = land_in_order(read_table(spark, base_dir, "order_events"), "seq", n_files, f"{root}/landing")
+    stream = read_landed(spark, landing, schema_of("order_events"))
+    if drop_unkeyed:
+        stream = stream.where(F.col("product_id").isNotNull())
+    # Re-sent rows repeat the whole row, arrival time included; dedup state is kept for an hour of
+    # arrival time, so late event times are never dropped here (lateness is judged by the sink).
+    stream = stream.withWatermark("arrived_at", "1 hour").dropDuplicates(["seq", "arrived_at"])
+    q = (stream.writeStream.foreachBatch(windows_sink(f"{root}/out", size_ms, delay_ms, grace_ms))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    run_available(q)
+    return f"{root}/out"
+
+
+def event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and 10 s window, emitted once when the per-record watermark closes it (streamed)."""
+    out = run_window_stream(spark, base_dir, "window-counts", 10000, 10000, 0, drop_unkeyed=True)
+    return final_windows(spark, out).select(
+        "product_id", "window_start", "window_end", "events", "first_event", "last_event")
+
+
+def late_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side output of rows arriving after their 3 s window closed (streamed)."""
+    out = run_window_stream(spark, base_dir, "late-rows", 3000, 10000, 0, drop_unkeyed=False)
+    return late_rows(spark, out).select("seq", "product_id", "event_time", "window_start", "watermark")
+
+
+def allowed_lateness_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final per-product 3 s window counts with a 2 s grace; updated windows are re-emitted (streamed)."""
+    out = run_window_stream(spark, base_dir, "grace-counts", 3000, 10000, 2000, drop_unkeyed=False)
+    return final_windows(spark, out).select("product_id", "window_start", "window_end", "events")
+
+
 def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
     """Default per-window code: row count, first and last event time and median amount.
 
@@ -442,7 +486,7 @@ w AS (SELECT seq, product_id, event_time AT TIME ZONE 'UTC' AS et,
              max(event_time AT TIME ZONE 'UTC') OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                - INTERVAL 10 SECOND AS watermark
       FROM o {where}),
-c AS (SELECT *, to_timestamp((epoch_ms(et) - (epoch_ms(et) % {size})) / 1000.0) AT TIME ZONE 'UTC' AS window_start FROM w)
+c AS (SELECT *, to_timestamp(((epoch_us(et) // 1000) - ((epoch_us(et) // 1000) % {size})) / 1000.0) AT TIME ZONE 'UTC' AS window_start FROM w)
 """
 
 LATE_ORDER_ROWS_SQL = _ITEMS + "," + _LATE_BASE.format(where="", size=3000) + """

@@ -89,3 +89,16 @@ def test_minute_totals_ignore_a_redelivered_batch(spark, sf001):
     assert ok, msg
     ok, msg = compare(topics.minute_language_batch(spark, sf001), topics.MINUTE_LANGUAGE_PV_UV_SQL, sf001)
     assert ok, msg
+
+
+def test_streamed_windows_equal_whole_table_forms(spark, odd_dir):
+    from weft.plans import orders
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(orders.late_order_rows(spark, odd_dir)) == rows(orders.late_order_rows_batch(spark, odd_dir))
+    assert rows(orders.event_time_window_counts(spark, odd_dir)) == rows(
+        orders.event_time_window_counts_batch(spark, odd_dir))
+    assert rows(orders.allowed_lateness_counts(spark, odd_dir)) == rows(
+        orders.allowed_lateness_counts_batch(spark, odd_dir))

@@ -130,10 +130,8 @@ def retain_versions(cells: DataFrame, min_versions: int, max_versions: int, ttl_
         "rank", F.row_number().over(Window.partitionBy(*CELL).orderBy(F.col("ts").desc())).cast("int")
     )
     if as_of is None:
-        bound = versions.agg((F.max("ts") - F.lit(ttl_ms)).alias("_cut"))
-        ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(bound.withColumn("_one", F.lit(1))), "_one")
-    else:
-        ranked = ranked.withColumn("_cut", F.lit(as_of - ttl_ms))
+        as_of = cells.agg(F.max("ts")).first()[0]
+    ranked = ranked.withColumn("_cut", F.lit((as_of if as_of is not None else 0) - ttl_ms))
     keep = (F.col("rank") <= max_versions) & ((F.col("rank") <= min_versions) | (F.col("ts") >= F.col("_cut")))
     return ranked.where(keep).select(*CELL_COLUMNS, "rank")
 

@@ -27,18 +27,20 @@ def strip_quotes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def min_max_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_scaled") -> DataFrame:
     """Scale each column to [0, 1] over the whole table; a constant column gives 0.5.
 
-    One aggregate computes every minimum and maximum; the single resulting row
-    is broadcast back to the rows, so no data moves except that row.
+    One aggregate computes every minimum and maximum; that single row of
+    scalars is read back and applied as literals, so the rows never move.
     """
-    stats = df.agg(*[F.min(c).alias(f"_min_{c}") for c in cols], *[F.max(c).alias(f"_max_{c}") for c in cols])
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one")
+    stats = df.agg(*[F.min(c).alias(f"_min_{c}") for c in cols], *[F.max(c).alias(f"_max_{c}") for c in cols]).first()
     scaled = {}
     for c in cols:
-        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
-        scaled[f"{c}{suffix}"] = F.when(hi == lo, F.lit(0.5)).otherwise(
-            (F.col(c).cast("double") - lo) / (hi - lo)
-        )
-    return joined.withColumns(scaled).drop("_one", *[f"_min_{c}" for c in cols], *[f"_max_{c}" for c in cols])
+        lo, hi = stats[f"_min_{c}"], stats[f"_max_{c}"]
+        if lo is None:
+            scaled[f"{c}{suffix}"] = F.lit(None).cast("double")
+        elif hi == lo:
+            scaled[f"{c}{suffix}"] = F.when(F.col(c).isNotNull(), F.lit(0.5))
+        else:
+            scaled[f"{c}{suffix}"] = (F.col(c).cast("double") - F.lit(float(lo))) / F.lit(float(hi - lo))
+    return df.withColumns(scaled)
 
 
 def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:

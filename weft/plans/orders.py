@@ -172,8 +172,9 @@ def classify_lateness(items: DataFrame, size_ms: int, delay_ms: int, grace_ms: i
     return w.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
-def _final_watermark(items: DataFrame, delay_ms: int) -> DataFrame:
-    return items.agg((F.unix_millis(F.max("event_time")) - F.lit(delay_ms)).alias("_final_ms"))
+def _final_watermark(items: DataFrame, delay_ms: int):
+    """The last watermark in milliseconds (largest event time minus the delay), read as one scalar."""
+    return items.agg((F.unix_millis(F.max("event_time")) - F.lit(delay_ms)).alias("_final_ms")).first()[0]
 
 
 def late_order_rows_batch(spark: SparkSession, base_dir: str, size_ms: int = 3000, delay_ms: int = 10000) -> DataFrame:
@@ -187,8 +188,9 @@ def _closed_window_counts(accepted: DataFrame, final: DataFrame, extra=()) -> Da
     agg = accepted.groupBy("product_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).cast("bigint").alias("events"), *extra
     )
-    closed = agg.join(F.broadcast(final), F.unix_millis("window_end") - 1 <= F.col("_final_ms"), "inner")
-    return closed.drop("_final_ms")
+    if final is None:
+        return agg.limit(0)
+    return agg.where(F.unix_millis("window_end") - 1 <= F.lit(final))
 
 
 def event_time_window_counts_batch(spark: SparkSession, base_dir: str, size_ms: int = 10000,
@@ -280,7 +282,7 @@ def apply_per_window(items: DataFrame, size_ms: int, delay_ms: int,
     """
     c = classify_lateness(items, size_ms, delay_ms).where(~F.col("late"))
     final = _final_watermark(items, delay_ms)
-    closed = c.join(F.broadcast(final), F.unix_millis("window_end") - 1 <= F.col("_final_ms")).drop("_final_ms")
+    closed = c.where(F.unix_millis("window_end") - 1 <= F.lit(final if final is not None else -(2**62)))
     return apply_per_group(closed, ["product_id", "window_start"], fn, schema, whole_groups=whole_groups)
 
 

@@ -8,7 +8,7 @@ rule inside ``foreachBatch``: the running maximum of event time is carried
 from batch to batch in a one-row state file, and within a batch it is the
 parallel prefix maximum in arrival order. Every batch then
 
-* writes its late rows to a side output and its accepted rows to a table,
+* writes its rows, each marked late or accepted, once (late rows are the side output),
 * appends the windows that the new watermark closes (each window once), and,
   with a grace period, re-emits closed windows that accepted rows updated,
 
@@ -31,8 +31,9 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0, key:
     """``foreachBatch`` function for keyed event-time window counts with late-row side output.
 
     Batches must carry ``seq`` (arrival order), ``key`` and ``event_time`` and
-    arrive in ``seq`` order. Outputs under ``root``: ``late/``, ``accepted/``,
-    ``emitted/`` (one row per window emission) and ``state/``.
+    arrive in ``seq`` order. Outputs under ``root``: ``classified/`` (rows with
+    their watermark and ``late`` flag), ``emitted/`` (one row per window
+    emission) and ``state/`` (the running maximum event time).
     """
     from weft.plans.orders import classify_lateness
 
@@ -46,11 +47,10 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0, key:
         prev_max = spark.read.parquet(f"{root}/state/batch_id={done[-1]}").first()["max_event"] if done else None
         rows = batch.select("seq", key, "event_time")
         c = classify_lateness(rows, size_ms, delay_ms, grace_ms, earlier_max=prev_max)
-        c = c.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        c.where("late").drop("late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-        c.where(~F.col("late") & F.col(key).isNotNull()).drop("late", "watermark").write.mode("overwrite").parquet(
-            f"{root}/accepted/batch_id={batch_id}")
-        batch_max = rows.agg(F.max("event_time")).first()[0]
+        # Classified once and written once: late rows are the side output, the rest feed the windows.
+        c.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{root}/classified/batch_id={batch_id}")
+        batch_max = spark.read.parquet(f"{root}/classified/batch_id={batch_id}").agg(F.max("event_time")).first()[0]
         known = [x for x in (prev_max, batch_max) if x is not None]
         new_max = max(known) if known else None
         spark.createDataFrame([(new_max,)], "max_event TIMESTAMP").write.mode("overwrite").parquet(
@@ -70,7 +70,8 @@ def _emit(spark: SparkSession, root: str, batches: list[int], batch_id: int, key
     if prev_max is not None:
         prev_wm = F.timestamp_micros(F.unix_micros(F.lit(prev_max).cast("timestamp")) - F.lit(delay_ms * 1000))
         closes_now = closes_now & (last > prev_wm)
-    accepted = spark.read.parquet(*[f"{root}/accepted/batch_id={i}" for i in batches])
+    classified = spark.read.parquet(*[f"{root}/classified/batch_id={i}" for i in batches])
+    accepted = classified.where(~F.col("late") & F.col(key).isNotNull())
     due = accepted.select(key, "window_start", "window_end").distinct().where(closes_now)
     if grace_ms and prev_max is not None:
         # Closed windows that this batch's accepted rows updated are emitted again.
@@ -94,5 +95,6 @@ def final_windows(spark: SparkSession, root: str, key: str = "product_id") -> Da
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The side output: rows that met a watermark past their window's close (plus grace)."""
     ids = committed_batches(spark, f"{root}/_commits")
-    return spark.read.parquet(*[f"{root}/late/batch_id={i}" for i in ids])
+    return spark.read.parquet(*[f"{root}/classified/batch_id={i}" for i in ids]).where("late")

@@ -74,6 +74,7 @@ def scan_range(cells: DataFrame, start: str | None, stop: str | None, families:
 
 
 def contains_ignore_case(col: str, text: str) -> Column:
+    """Case-insensitive substring test of a text column."""
     return F.lower(F.col(col)).contains(F.lower(F.lit(text)))
 
 

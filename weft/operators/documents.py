@@ -61,8 +61,10 @@ def update_documents(docs: DataFrame, patches: DataFrame, key: str) -> DataFrame
 
 
 def delete_documents(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Remove the documents whose id is listed."""
     return docs.join(ids.select(key), key, "left_anti")
 
 
 def get_documents(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Fetch documents by id (the table key, not a body field)."""
     return docs.join(ids.select(key).distinct(), key, "left_semi")

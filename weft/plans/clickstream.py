@@ -35,6 +35,7 @@ def views(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch reports
 
 def page_view_time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report time columns of each view: previous day, minute and month labels, epoch milliseconds."""
     v = views(spark, base_dir)
     return v.select(
         "view_id", "ts", F.date_sub(F.to_date("ts"), 1).alias("prev_day"),
@@ -82,6 +83,7 @@ def sliding_counts(df: DataFrame, keys: list[str], size_s: int, slide_s: int) ->
 
 
 def sliding_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per URL over 10 s windows sliding every 2 s; no row is dropped for lateness."""
     return sliding_counts(views(spark, base_dir).select("ts", "url"), ["url"], 10, 2)
 
 
@@ -98,6 +100,7 @@ def error_rate(df: DataFrame, key: str, size_s: int, slide_s: int, threshold: fl
 
 
 def zip_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-200 share per zip code over 30 s windows every 2 s, flagged strictly above 5%."""
     v = views(spark, base_dir).where(F.col("zip_code").isNotNull()).select("ts", "zip_code", "status")
     return error_rate(v, "zip_code", 30, 2)
 
@@ -112,6 +115,7 @@ def active_users(df: DataFrame, size_s: int, slide_s: int) -> DataFrame:
 
 
 def sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct users over 15 s windows sliding every 2 s."""
     return active_users(views(spark, base_dir).select("ts", "user_id"), 15, 2)
 
 
@@ -192,6 +196,7 @@ def _snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:
 
 
 def running_url_counts(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
+    """Replay views as a stream and keep cumulative distinct views per URL; returns the final snapshot."""
     root = scratch_path(spark, "url-counts")
     landing = land_views(spark, base_dir, n_files, f"{root}/landing")
     running_counts(spark, landing, "url", f"{root}/target", f"{root}/checkpoint")
@@ -199,6 +204,7 @@ def running_url_counts(spark: SparkSession, base_dir: str, n_files: int = 4) ->
 
 
 def status_count_upsert(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
+    """Replay views as a stream and upsert absolute views per status after every batch."""
     root = scratch_path(spark, "status-counts")
     landing = land_views(spark, base_dir, n_files, f"{root}/landing")
     running_counts(spark, landing, "status", f"{root}/target", f"{root}/checkpoint")
@@ -291,7 +297,7 @@ def batch_sql_over_views(spark: SparkSession, base_dir: str, query: str = DEFAUL
     return _per_batch_job(spark, base_dir, "batch-sql", batch_sql(query), n_files)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _V = "WITH v AS (SELECT DISTINCT * FROM page_views)"
 

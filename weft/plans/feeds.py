@@ -10,6 +10,7 @@ from weft.sources.tables import read_table
 
 
 def follow_graph_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current follower edges after the follow/unfollow log, with the start of each run of follows."""
     return G.follow_state(read_table(spark, base_dir, "follow_log")).select("follower", "followee", "since")
 
 
@@ -26,6 +27,7 @@ def fan_out_inbox(spark: SparkSession, base_dir: str, per_author: int = 1000) ->
 
 
 def reader_timelines(spark: SparkSession, base_dir: str, per_author: int = 5) -> DataFrame:
+    """Each reader's newest five posts of every followed author, with content."""
     posts = read_table(spark, base_dir, "blog_posts")
     edges = G.follow_state(read_table(spark, base_dir, "follow_log"))
     return G.timelines(posts, edges, per_author)

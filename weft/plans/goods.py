@@ -15,6 +15,7 @@ MAX_FEATURE_COLUMNS = 5000  # the wide feature table is built only over this man
 
 
 def goods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The goods export as landed."""
     return read_table(spark, base_dir, "goods")
 
 
@@ -29,6 +30,7 @@ def clean_goods(raw: DataFrame) -> DataFrame:
 
 
 def clean_goods_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods with quotes stripped, numbers read and incomplete rows dropped."""
     return clean_goods(goods(spark, base_dir))
 
 
@@ -39,6 +41,7 @@ def goods_name_contains(spark: SparkSession, base_dir: str, needle: str = "phone
 
 
 def goods_min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and price of cleaned goods scaled to [0, 1]."""
     cleaned = clean_goods(goods(spark, base_dir)).select(*GOODS_KEYS, "size", "price")
     return min_max_scale(cleaned, ["size", "price"]).select(
         *GOODS_KEYS, "size", "price", "size_scaled", "price_scaled"
@@ -46,10 +49,12 @@ def goods_min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def goods_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brand and type categories numbered from 0, most frequent first."""
     return category_index(clean_goods(goods(spark, base_dir)), CATEGORY_COLUMNS)
 
 
 def goods_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hot brand and type entries of cleaned goods in long form, no category dropped."""
     cleaned = clean_goods(goods(spark, base_dir))
     index = category_index(cleaned, CATEGORY_COLUMNS)
     return one_hot_long(cleaned, GOODS_KEYS, CATEGORY_COLUMNS, index)
@@ -82,6 +87,7 @@ def feature_table(cleaned: DataFrame, max_columns: int = MAX_FEATURE_COLUMNS) ->
 
 
 def goods_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned goods as scaled numbers plus one 0/1 column per brand and type category."""
     return feature_table(clean_goods(goods(spark, base_dir)))
 
 
@@ -96,6 +102,7 @@ def delimited_line(cols: list, sep: str = ",") -> F.Column:
 
 
 def export_goods_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods rows as comma-separated lines, nulls as empty fields."""
     g = goods(spark, base_dir)
     fields = [F.col(c) for c in ["product_id", "product_name", "type", "brand", "size", "price", "manufacturer"]]
     fields.append(F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss"))

@@ -92,6 +92,7 @@ def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def co_purchase_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two different users who bought the same product, in both directions."""
     return co_purchase(purchases(spark, base_dir), "user_id", "product_id")
 
 
@@ -105,6 +106,7 @@ def sparse_user_adjacency(spark: SparkSession, base_dir: str, out_path: str | No
 
 
 def dense_user_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense 0/1 co-purchase rows per buyer, zero diagonal, zero rows for isolated buyers."""
     return dense_adjacency(purchases(spark, base_dir), "user_id", "product_id")
 
 
@@ -314,6 +316,7 @@ def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame],
 
 
 def apply_per_window_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default per-window summary over every closed (product, 10 s) window of order rows."""
     items = order_items(spark, base_dir).where(F.col("product_id").isNotNull()).select(
         "seq", "product_id", "event_time", "amount")
     return apply_per_window(items, 10000, 10000, window_summary, WINDOW_SUMMARY_SCHEMA, whole_groups=True)
@@ -344,6 +347,7 @@ def connect_activity(views: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def connect_activity_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and order items merged into one user-activity table."""
     views = copies_once(read_table(spark, base_dir, "page_views"))
     return connect_activity(views, order_items(spark, base_dir))
 
@@ -417,7 +421,7 @@ def order_sink_exactly_once(spark: SparkSession, base_dir: str, n_files: int = 4
         *ORDER_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _ITEMS = "WITH o AS (SELECT DISTINCT * FROM order_events)"
 _LATEST_GOODS = """

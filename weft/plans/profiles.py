@@ -19,6 +19,7 @@ CELL_FAMILIES = {"f1": ["id", "name", "age", "sex"], "f2": ["address", "phone",
 
 
 def current_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person documents after applying the whole operation log."""
     ops = read_table(spark, base_dir, "profile_docs")
     return apply_operations(ops, "doc_id", DOC_FIELDS)
 
@@ -32,22 +33,27 @@ def profile_docs_state(spark: SparkSession, base_dir: str, table_path: str | Non
 
 
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term postings of the text fields of current documents."""
     return S.build_postings(current_documents(spark, base_dir), "doc_id", TEXT_FIELDS)
 
 
 def doc_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(field, term, doc_id, tf) postings of name, address and say."""
     return postings(spark, base_dir).select("field", "term", "doc_id", "tf")
 
 
 def doc_term_search(spark: SparkSession, base_dir: str, term: str = "error") -> DataFrame:
+    """Documents whose say field holds the exact term."""
     return S.term_query(postings(spark, base_dir), "say", term)
 
 
 def doc_fuzzy_search(spark: SparkSession, base_dir: str, term: str = "eror", max_edits: int = 2) -> DataFrame:
+    """Documents with a say term within two edits of the query term, with the best distance."""
     return S.fuzzy_query(postings(spark, base_dir), "say", term, max_edits)
 
 
 def doc_wildcard_search(spark: SparkSession, base_dir: str, pattern: str = "d?l*e") -> DataFrame:
+    """Documents with a say term matching the wildcard pattern."""
     return S.wildcard_query(postings(spark, base_dir), "say", pattern)
 
 
@@ -61,10 +67,12 @@ def doc_range_and_bool_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def doc_highlight(spark: SparkSession, base_dir: str, term: str = "data") -> DataFrame:
+    """The say field with every whole-word hit of the term wrapped in tags, and the hit count."""
     return S.highlight(current_documents(spark, base_dir), "doc_id", "say", term)
 
 
 def doc_page(spark: SparkSession, base_dir: str, page: int = 2, size: int = 5) -> DataFrame:
+    """One page of current documents by age descending (nulls last), then doc_id."""
     docs = current_documents(spark, base_dir)
     out = paginate(docs, [F.col("age").desc_nulls_last(), F.col("doc_id").asc()], page, size)
     return out.select("position", "doc_id", "age")
@@ -88,6 +96,7 @@ def watched_views(views: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def watched_user_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views of users who have a person document, with the document's name."""
     views = copies_once(read_table(spark, base_dir, "page_views"))
     return watched_views(views, current_documents(spark, base_dir).where(F.col("id").isNotNull()))
 

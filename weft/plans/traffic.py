@@ -39,6 +39,7 @@ def ip_to_number(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def phone_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four traffic counters summed per trimmed phone number, as bigint."""
     return traffic_totals(flow_records(spark, base_dir))
 
 

@@ -21,10 +21,12 @@ USER_FIELDS = {
 
 
 def user_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user table's cell versions as landed."""
     return read_table(spark, base_dir, "user_cells")
 
 
 def cells_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed row per user from the newest cell versions."""
     rows = C.cells_to_rows(user_cells(spark, base_dir), USER_FIELDS)
     return rows.select("row_key", "id", "name", "age", "sex", "address", "phone", "say")
 
@@ -38,11 +40,13 @@ def cells_get_rows(spark: SparkSession, base_dir: str, key_suffix: str = "7") ->
 
 def cells_scan_range(spark: SparkSession, base_dir: str, start: str = "000010000100",
                      stop: str = "000010000200") -> DataFrame:
+    """Newest f1 cells of rows with start <= row_key < stop (byte order)."""
     return C.scan_range(user_cells(spark, base_dir), start, stop, families=["f1"]).select(*C.CELL_COLUMNS)
 
 
 def cells_filter_row_key(spark: SparkSession, base_dir: str, bound: str = "000010000050",
                          prefix: str = "2000") -> DataFrame:
+    """Newest cells of rows below a key or with a key prefix, saying which test passed."""
     newest = C.newest_versions(user_cells(spark, base_dir))
     below = F.col("row_key") < F.lit(bound)
     pre = F.col("row_key").startswith(prefix)
@@ -52,6 +56,7 @@ def cells_filter_row_key(spark: SparkSession, base_dir: str, bound: str = "00001
 
 def cells_filter_name_parts(spark: SparkSession, base_dir: str, family_text: str = "F2",
                             qualifier_text: str = "A", value_text: str = "LO") -> DataFrame:
+    """Newest cells whose family, qualifier and value contain given texts, ignoring case."""
     return C.filter_cells(user_cells(spark, base_dir), family_text, qualifier_text, value_text).select(*C.CELL_COLUMNS)
 
 
@@ -64,10 +69,12 @@ def cells_rows_by_column_value(spark: SparkSession, base_dir: str, needle: str =
 
 
 def cells_page_rows(spark: SparkSession, base_dir: str, page: int = 3, size: int = 5) -> DataFrame:
+    """All newest cells of one page of rows in key order."""
     return C.page_rows(user_cells(spark, base_dir), page, size)
 
 
 def cells_retain_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions kept by the retention rule: at least 3, at most 5, 30 s time to live."""
     return C.retain_versions(user_cells(spark, base_dir), 3, 5, 30_000)
 
 

@@ -346,7 +346,7 @@ def hits_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     return spots.join(per_ip, "ip").groupBy("longitude", "latitude").agg(F.sum("n").cast("bigint").alias("hits"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 ACCESS_LOG_SQL_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+) (\S+) (.*)'

@@ -29,10 +29,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False, mo
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """JSON lines."""
     df.write.mode(mode).json(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Parquet files."""
     df.write.mode(mode).parquet(path)
 
 

@@ -43,6 +43,7 @@ def split_key_value(lines: DataFrame, sep: str, col: str = "value") -> DataFrame
 
 
 def read_key_value_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Text lines split into key and value at the first whole separator."""
     return split_key_value(read_text(spark, path), sep)
 
 
@@ -100,8 +101,10 @@ def load_catalog_table(spark: SparkSession, database: str, name: str, schema: st
 
 
 def table_exists(spark: SparkSession, qualified: str) -> bool:
+    """Whether a catalog table exists."""
     return spark.catalog.tableExists(qualified)
 
 
 def drop_table(spark: SparkSession, qualified: str) -> None:
+    """Drop a catalog table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")

@@ -21,11 +21,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
@@ -94,11 +96,13 @@ def upsert_totals(target: str, commit_dir: str, keys: Sequence[str],
 
 
 def latest_snapshot(spark: SparkSession, target: str, commit_dir: str) -> DataFrame | None:
+    """The snapshot of the last committed batch, or None before the first commit."""
     ids = committed_batches(spark, commit_dir)
     return spark.read.parquet(f"{target}/snapshot={ids[-1]}") if ids else None
 
 
 def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add the micro-batch id as a column."""
     return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 

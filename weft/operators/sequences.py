@@ -18,18 +18,26 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000  # target rows per order bucket when no bucket count is given
 
 
-def _bucketed(df: DataFrame, order: str, buckets: int | None) -> DataFrame:
+def order_stats(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
+    """``(min, max, rows)`` of an order column in one pass."""
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return row["lo"], row["hi"], int(row["n"])
+
+
+def _bucketed(df: DataFrame, order: str, buckets: int | None,
+              stats: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of the numeric ``order`` column.
 
     Without an explicit count, buckets are sized from one statistics pass
-    (min, max, rows) to hold about ``ROWS_PER_BUCKET`` rows each, so the
-    number of parallel window tasks grows with the data.
+    (min, max, rows), or from ``stats`` when the caller already has them, to
+    hold about ``ROWS_PER_BUCKET`` rows each, so the number of parallel window
+    tasks grows with the data.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo = int(stats["lo"]) if stats["lo"] is not None else 0
-    hi = int(stats["hi"]) if stats["hi"] is not None else 0
+    lo_v, hi_v, n = stats if stats is not None else order_stats(df, order)
+    lo = int(lo_v) if lo_v is not None else 0
+    hi = int(hi_v) if hi_v is not None else 0
     if buckets is None:
-        buckets = max(1, -(-int(stats["n"]) // ROWS_PER_BUCKET))
+        buckets = max(1, -(-n // ROWS_PER_BUCKET))
     width = max(1, -(-(hi - lo + 1) // max(1, buckets)))
     return df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
@@ -75,14 +83,14 @@ def rank_within_key(df: DataFrame, keys: Sequence[str], order: str, name: str,
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, stats: tuple | None = None) -> DataFrame:
     """Largest ``value`` over all rows strictly earlier in ``order`` (null for the first row).
 
     This is the per-record watermark of an event-time stream read in arrival
     order: the global running maximum, computed per order bucket and carried
     forward from the (small) table of bucket maxima.
     """
-    b = _bucketed(df, order, buckets)
+    b = _bucketed(df, order, buckets, stats)
     local = b.withColumn(
         "_local",
         F.max(value).over(Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),

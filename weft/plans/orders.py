@@ -147,13 +147,14 @@ def _window_start(ts: F.Column, size_ms: int) -> F.Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))
 
 
-def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None) -> DataFrame:
+def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None, seq_stats=None) -> DataFrame:
     """Add ``watermark``: largest event_time of earlier-arriving rows minus the delay.
 
     ``earlier_max`` is the largest event time of rows that arrived before
-    ``items`` (carried between micro-batches), or None at the start.
+    ``items`` (carried between micro-batches), or None at the start;
+    ``seq_stats`` are ``(min, max, rows)`` of ``seq`` when already known.
     """
-    prev = prefix_max_before(items, "seq", "event_time", "_prev_max")
+    prev = prefix_max_before(items, "seq", "event_time", "_prev_max", stats=seq_stats)
     if earlier_max is not None:
         prev = prev.withColumn("_prev_max", F.greatest(F.col("_prev_max"), F.lit(earlier_max).cast("timestamp")))
     return prev.withColumn(
@@ -162,9 +163,9 @@ def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None) ->
 
 
 def classify_lateness(items: DataFrame, size_ms: int, delay_ms: int, grace_ms: int = 0,
-                      earlier_max=None) -> DataFrame:
+                      earlier_max=None, seq_stats=None) -> DataFrame:
     """Add window bounds, the watermark met and ``late``: the window closed (plus grace) before arrival."""
-    w = with_record_watermark(items, delay_ms, earlier_max)
+    w = with_record_watermark(items, delay_ms, earlier_max, seq_stats)
     start = _window_start(F.col("event_time"), size_ms)
     w = w.withColumn("window_start", start).withColumn(
         "window_end", F.timestamp_millis(F.unix_millis(start) + F.lit(size_ms))

@@ -5,7 +5,7 @@ late when its window (plus any grace) closed before the row arrived, judged
 against the largest event time of all earlier rows. Spark moves its own
 watermark only between micro-batches, so this sink reproduces the per-record
 rule inside ``foreachBatch``: the running maximum of event time is carried
-from batch to batch in a one-row state file, and within a batch it is the
+from batch to batch in each batch's commit marker, and within a batch it is the
 parallel prefix maximum in arrival order. Every batch then
 
 * writes its rows, each marked late or accepted, once (late rows are the side output),
@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.streaming.sinks import committed_batches, path_exists, touch
+from weft.streaming.sinks import committed_batches, path_exists
 
 
 def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0, key: str = "product_id",
@@ -33,7 +33,8 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0, key:
     Batches must carry ``seq`` (arrival order), ``key`` and ``event_time`` and
     arrive in ``seq`` order. Outputs under ``root``: ``classified/`` (rows with
     their watermark and ``late`` flag), ``emitted/`` (one row per window
-    emission) and ``state/`` (the running maximum event time).
+    emission) and ``_commits/`` (one marker per batch holding the running
+    maximum event time).
     """
     from weft.plans.orders import classify_lateness
 
@@ -44,24 +45,45 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0, key:
         if path_exists(spark, f"{commits}/{batch_id}"):
             return
         done = [i for i in committed_batches(spark, commits) if i < batch_id]
-        prev_max = spark.read.parquet(f"{root}/state/batch_id={done[-1]}").first()["max_event"] if done else None
+        prev_max = _read_max(spark, f"{commits}/{done[-1]}") if done else None
         rows = batch.select("seq", key, "event_time")
-        c = classify_lateness(rows, size_ms, delay_ms, grace_ms, earlier_max=prev_max)
+        st = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"),
+                      F.max("event_time").alias("mx")).first()
+        c = classify_lateness(rows, size_ms, delay_ms, grace_ms, earlier_max=prev_max,
+                              seq_stats=(st["lo"], st["hi"], int(st["n"])))
         # Classified once and written once: late rows are the side output, the rest feed the windows.
         c.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{root}/classified/batch_id={batch_id}")
-        batch_max = spark.read.parquet(f"{root}/classified/batch_id={batch_id}").agg(F.max("event_time")).first()[0]
-        known = [x for x in (prev_max, batch_max) if x is not None]
+        known = [x for x in (prev_max, st["mx"]) if x is not None]
         new_max = max(known) if known else None
-        spark.createDataFrame([(new_max,)], "max_event TIMESTAMP").write.mode("overwrite").parquet(
-            f"{root}/state/batch_id={batch_id}")
         if new_max is not None:
             _emit(spark, root, done + [batch_id], batch_id, key, prev_max, new_max, delay_ms, grace_ms, first_last)
-        touch(spark, f"{commits}/{batch_id}")
+        # The commit marker carries the running maximum event time, the only state between batches.
+        _write_marker(spark, f"{commits}/{batch_id}", new_max)
 
     return write
 
 
+def _write_marker(spark: SparkSession, path: str, max_event) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    out.write(bytearray((max_event.isoformat() if max_event is not None else "").encode()))
+    out.close()
+
+
+def _read_max(spark: SparkSession, path: str):
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return dt.datetime.fromisoformat(text) if text else None
+
+
 def _emit(spark: SparkSession, root: str, batches: list[int], batch_id: int, key: str, prev_max, new_max,
           delay_ms: int, grace_ms: int, first_last: bool) -> None:
     new_wm = F.timestamp_micros(F.unix_micros(F.lit(new_max).cast("timestamp")) - F.lit(delay_ms * 1000))

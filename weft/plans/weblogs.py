@@ -17,7 +17,7 @@ from weft.functions.net import ip_to_number
 from weft.operators.aggregates import copies_once
 from weft.operators.joins import range_join
 from weft.operators.ordering import top_k, with_row_index
-from weft.session import materialize, scratch_path, spread
+from weft.session import scratch_path, spread
 from weft.sources.tables import read_table
 
 PARSED_COLUMNS = [
@@ -59,13 +59,28 @@ def typed_lines(lines: DataFrame) -> DataFrame:
                          F.inline(F.array(F.struct(*fields, valid.alias("_valid")))))
 
 
-def parse_access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid landed lines as typed columns, one row per line_id.
+def stage_access_lines(spark: SparkSession, base_dir: str, out: str) -> dict[str, str]:
+    """Parse every landed line once into a staging table split by validity; returns its halves' paths.
 
-    Copies of a re-sent line are identical, so they parse identically; lines
-    are parsed where they are read and deduplicated afterwards, which lets the
-    dedup shuffle carry only the columns a report goes on to use.
+    Valid rows keep the typed columns, invalid rows keep their text for the
+    quarantine. Copies of a re-sent line are identical, so they parse
+    identically; they are dropped after parsing.
     """
+    typed = typed_lines(landed_lines(spark, base_dir)).withColumnRenamed("_valid", "valid")
+    staged = copies_once(typed.withColumn("line", F.when(~F.col("valid"), F.col("line"))))
+    paths = {"staged": f"{out}/staged", "parsed": f"{out}/staged/valid=true", "rejects": f"{out}/staged/valid=false"}
+    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["staged"])
+    return paths
+
+
+def parse_access_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid landed lines as typed columns, one row per line_id; rejects go to their own output."""
+    paths = stage_access_lines(spark, base_dir, out_dir or scratch_path(spark, "parsed-lines"))
+    return spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
+
+
+def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid landed lines as typed columns, one row per line_id, without writing anything."""
     return copies_once(split_access_lines(landed_lines(spark, base_dir))[0])
 
 
@@ -77,10 +92,10 @@ def parsed_columns(spark: SparkSession, base_dir: str, cols: list[str]) -> DataF
     return copies_once(split_access_lines(landed_lines(spark, base_dir))[0], ["line_id", *cols])
 
 
-def access_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines that fail the pattern, written to a quarantine table and returned from it."""
-    rejects = copies_once(split_access_lines(landed_lines(spark, base_dir))[1])
-    return materialize(rejects, "access-line-rejects")
+def access_line_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed lines that fail the pattern: the quarantine half of the staged lines."""
+    paths = stage_access_lines(spark, base_dir, out_dir or scratch_path(spark, "access-line-rejects"))
+    return spark.read.parquet(paths["rejects"]).select("line_id", "arrived_at", "line")
 
 
 # ---------------------------------------------------------------- reports over parsed lines
@@ -155,10 +170,7 @@ def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     is overwritten on a rerun. Returns the path of each written table.
     """
     out = out_dir.rstrip("/")
-    typed = typed_lines(landed_lines(spark, base_dir)).withColumnRenamed("_valid", "valid")
-    staged = copies_once(typed.withColumn("line", F.when(~F.col("valid"), F.col("line"))))
-    paths = {"staged": f"{out}/staged", "parsed": f"{out}/staged/valid=true", "rejects": f"{out}/staged/valid=false"}
-    staged.write.mode("overwrite").partitionBy("valid").parquet(paths["staged"])
+    paths = stage_access_lines(spark, base_dir, out)
     stored = spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
     reports = {
         "daily": daily_report(stored),
@@ -299,7 +311,7 @@ def partition_logs_by_day(spark: SparkSession, base_dir: str, out_path: str | No
     Rows are clustered by the partition columns before the write so each task
     writes few folders; the report is computed from the written table.
     """
-    parsed = parse_access_lines(spark, base_dir)
+    parsed = parsed_lines(spark, base_dir)
     path = out_path or scratch_path(spark, "access-by-day")
     (parsed.repartition("log_date", "status").write.mode("overwrite")
      .partitionBy("log_date", "status").parquet(path))

@@ -102,3 +102,13 @@ def test_streamed_windows_equal_whole_table_forms(spark, odd_dir):
         orders.event_time_window_counts_batch(spark, odd_dir))
     assert rows(orders.allowed_lateness_counts(spark, odd_dir)) == rows(
         orders.allowed_lateness_counts_batch(spark, odd_dir))
+
+
+def test_live_sessions_equal_whole_table_sessions(spark, odd_dir):
+    from weft.plans import clickstream
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(clickstream.user_view_sessions_stream(spark, odd_dir)) == rows(
+        clickstream.user_view_sessions(spark, odd_dir))

@@ -136,7 +136,11 @@ def sessions(df: DataFrame, key: str, time_col: str, idle_seconds: int) -> DataF
 
 
 def user_view_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-user view sessions that restart after 30 idle seconds, skew-safe for heavy users."""
+    """Per-user view sessions that restart after 30 idle seconds, over the whole table (skew-safe).
+
+    ``user_view_sessions_stream`` runs the same rule as a live stream whose
+    per-user state expires after 30 idle seconds.
+    """
     return sessionize(views(spark, base_dir).select("user_id", "view_id", "arrived_at"), "user_id", "arrived_at",
                       "view_id", 30)
 
@@ -159,6 +163,37 @@ def split_error_views(spark: SparkSession, base_dir: str, out_root: str | None =
 
 # ---------------------------------------------------------------- streaming jobs
 
+def user_view_sessions_stream(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
+    """Live per-user view counts that expire after 30 idle seconds, run as a stream.
+
+    Each user's state is one open session (start, end, count); a view more
+    than 30 s after the previous one closes it and restarts the count, and an
+    event-time timeout frees the state of users idle for 30 s. Every emitted
+    session row is upserted into a keyed snapshot by (user_id, session_start).
+    """
+    from weft.streaming.state import expiring_sessions
+
+    root = scratch_path(spark, "view-sessions")
+    landing = land_views(spark, base_dir, n_files, f"{root}/landing")
+    live = expiring_sessions(view_stream(spark, landing), "user_id", "arrived_at", "view_id", 30)
+    target = f"{root}/target"
+    keys = ["user_id", "session_start"]
+    q = (live.writeStream.outputMode("update")
+         .foreachBatch(upsert_totals(target, f"{target}/_commits", keys, _latest_session))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    run_available(q)
+    return _snapshot(spark, target, "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, views BIGINT").select(
+        "user_id", "session_start", "session_end", "views")
+
+
+def _latest_session(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    rows = batch.select("user_id", "session_start", "session_end", "views")
+    if previous is not None:
+        rows = rows.unionByName(previous.select("user_id", "session_start", "session_end", "views"))
+    best = rows.groupBy("user_id", "session_start").agg(F.max(F.struct("views", "session_end")).alias("_b"))
+    return best.select("user_id", "session_start", "_b.session_end", "_b.views")
+
+
 def land_views(spark: SparkSession, base_dir: str, n_files: int, root: str) -> str:
     """Land the page views as a replayable stream (arrival order) under ``root``."""
     return land_in_order(read_table(spark, base_dir, "page_views"), ARRIVAL, n_files, root)

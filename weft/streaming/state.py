@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -79,31 +80,43 @@ def expiring_sessions(stream: DataFrame, key: str, time_col: str, order: str, id
                   "closed BOOLEAN")
     idle_us = idle_seconds * 1_000_000
 
+    cols = [key, "session_start", "session_end", "views", "closed"]
+
+    def frame(rows: list) -> pd.DataFrame:
+        pdf = pd.DataFrame(rows, columns=cols)
+        pdf["session_start"] = pd.to_datetime(pdf["session_start"], unit="us")
+        pdf["session_end"] = pd.to_datetime(pdf["session_end"], unit="us")
+        return pdf
+
     def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             start, end, views = state.get
             state.remove()
-            yield pd.DataFrame([(k[0], pd.Timestamp(start, unit="us"), pd.Timestamp(end, unit="us"), views, True)],
-                               columns=[key, "session_start", "session_end", "views", "closed"])
+            yield frame([(k[0], start, end, views, True)])
             return
         rows = _gather(chunks, [time_col, order])
+        if rows.empty:
+            return
+        t = pd.to_datetime(rows[time_col]).to_numpy().astype("datetime64[us]").astype("int64")
         cur = state.get if state.exists else None
+        prev = np.empty_like(t)
+        prev[1:] = t[:-1]
+        prev[0] = cur[1] if cur is not None else t[0] - idle_us - 1
+        sid = np.cumsum((t - prev) > idle_us)
+        starts = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
+        ends = np.r_[starts[1:], len(t)] - 1
         out = []
-        for t in rows[time_col]:
-            us = int(pd.Timestamp(t).value // 1000)
-            if cur is not None and us - cur[1] > idle_us:
-                out.append((k[0], cur[0], cur[1], cur[2], True))
-                cur = None
-            cur = (us, us, 1) if cur is None else (cur[0], us, cur[2] + 1)
-        if cur is not None:
-            state.update(cur)
-            state.setTimeoutTimestamp(cur[1] // 1000 + idle_seconds * 1000)
-            out.append((k[0], cur[0], cur[1], cur[2], False))
-        if out:
-            pdf = pd.DataFrame(out, columns=[key, "session_start", "session_end", "views", "closed"])
-            pdf["session_start"] = pd.to_datetime(pdf["session_start"], unit="us")
-            pdf["session_end"] = pd.to_datetime(pdf["session_end"], unit="us")
-            yield pdf
+        if cur is not None and sid[0] > 0:
+            out.append((k[0], cur[0], cur[1], cur[2], True))
+        for j, (a, b) in enumerate(zip(starts, ends)):
+            start, end, views = int(t[a]), int(t[b]), int(b - a + 1)
+            if j == 0 and cur is not None and sid[0] == 0:
+                start, views = cur[0], cur[2] + views
+            out.append((k[0], start, end, views, j < len(starts) - 1))
+        last = out[-1]
+        state.update((last[1], last[2], last[3]))
+        state.setTimeoutTimestamp(last[2] // 1000 + idle_seconds * 1000)
+        yield frame(out)
 
     return stream.groupBy(key).applyInPandasWithState(
         step, out_schema, "start LONG, end LONG, views LONG", "update", GroupStateTimeout.EventTimeTimeout)

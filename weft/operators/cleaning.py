@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import split_keep_inner
+from weft.functions.time import utc_date, utc_text
 
 
 def mask_fields(df: DataFrame, col: str, hash_index: int, drop_index: int | None, sep: str = ",",
@@ -53,9 +54,9 @@ def normalize_case(df: DataFrame, cols: Sequence[str], case: str = "lower") -> D
 def add_time_columns(df: DataFrame, ts: str) -> DataFrame:
     """Previous day, minute label, month label and epoch milliseconds of a timestamp column."""
     return df.withColumns({
-        "prev_day": F.date_sub(F.to_date(F.col(ts)), 1),
-        "minute": F.date_format(F.col(ts), "yyyy-MM-dd HH:mm"),
-        "month": F.date_format(F.col(ts), "yyyyMM"),
+        "prev_day": F.date_sub(utc_date(ts), 1),
+        "minute": utc_text(ts, "yyyy-MM-dd HH:mm"),
+        "month": utc_text(ts, "yyyyMM"),
         "epoch_ms": F.unix_millis(F.col(ts)),
     })
 

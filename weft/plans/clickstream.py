@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weft.functions.time import utc_date, utc_text
 from weft.operators.aggregates import copies_once
 from weft.operators.sequences import sessionize
 from weft.session import scratch_path
@@ -38,8 +39,8 @@ def page_view_time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report time columns of each view: previous day, minute and month labels, epoch milliseconds."""
     v = views(spark, base_dir)
     return v.select(
-        "view_id", "ts", F.date_sub(F.to_date("ts"), 1).alias("prev_day"),
-        F.date_format("ts", "yyyy-MM-dd HH:mm").alias("minute"), F.date_format("ts", "yyyyMM").alias("month"),
+        "view_id", "ts", F.date_sub(utc_date("ts"), 1).alias("prev_day"),
+        utc_text("ts", "yyyy-MM-dd HH:mm").alias("minute"), utc_text("ts", "yyyyMM").alias("month"),
         F.unix_millis("ts").alias("epoch_ms"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.time import utc_text
 from weft.sinks.files import write_sequence_file
 from weft.sources.files import read_sequence_file, read_whole_files
 from weft.streaming.replay import run_available
@@ -42,7 +43,7 @@ def compact_small_files(spark: SparkSession, source: str, dest: str, files: int
 def partition_files_by_month(spark: SparkSession, source: str, dest: str, fmt: str = "parquet") -> DataFrame:
     """Rewrite the rows of every data file under ``source`` into ``dest/month=yyyyMM`` by file modification time."""
     rows = spark.read.format(fmt).option("recursiveFileLookup", "true").load(source)
-    tagged = rows.withColumn("month", F.date_format(F.col("_metadata.file_modification_time"), "yyyyMM"))
+    tagged = rows.withColumn("month", utc_text(F.col("_metadata.file_modification_time"), "yyyyMM"))
     tagged.repartition("month").write.mode("overwrite").partitionBy("month").format(fmt).save(dest)
     back = spark.read.format(fmt).load(dest)
     return back.groupBy(F.col("month").cast("string").alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.features import category_index, drop_missing, min_max_scale, one_hot_long, strip_quotes
+from weft.functions.time import utc_text
 from weft.session import scratch_path
 from weft.sources.tables import read_table
 
@@ -105,7 +106,7 @@ def export_goods_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Goods rows as comma-separated lines, nulls as empty fields."""
     g = goods(spark, base_dir)
     fields = [F.col(c) for c in ["product_id", "product_name", "type", "brand", "size", "price", "manufacturer"]]
-    fields.append(F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss"))
+    fields.append(utc_text("updated_at", "yyyy-MM-dd HH:mm:ss"))
     return g.select("product_id", "updated_at", delimited_line(fields).alias("line"))
 
 

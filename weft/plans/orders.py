@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.time import utc_text
 from weft.operators.aggregates import copies_once
 from weft.operators.joins import broadcast_if_small, latest_per_key, lookup_join
 from weft.operators.pairs import co_purchase, dense_adjacency, sparse_adjacency
@@ -330,7 +331,7 @@ def orders_to_topic_json(spark: SparkSession, base_dir: str) -> DataFrame:
     items = order_items(spark, base_dir)
     body = F.struct(
         "seq", "order_id", "user_id", "product_id", "amount", "price",
-        F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("event_time"),
+        utc_text("event_time", "iso").alias("event_time"),
     )
     return items.select(
         "seq", F.col("user_id").cast("string").alias("msg_key"),

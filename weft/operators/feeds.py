@@ -55,9 +55,10 @@ def blocked_fanout(edges: DataFrame, items: DataFrame, key: str, reader: str, bl
     degree = edges.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
     e = edges.join(degree, key).withColumn("_blk", F.pmod(F.xxhash64(F.col(reader)), F.col("_blocks")).cast("int"))
     i = items.join(degree, key).withColumn("_blk", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    # Distribute edges by (key, block) so a hot key's blocks land in different tasks even when the
-    # item side is broadcast.
-    return e.drop("_blocks").repartition(key, "_blk").join(i.drop("_blocks"), [key, "_blk"]).drop("_blk")
+    # Distribute both sides by (key, block) so a hot key's blocks land in different tasks whichever
+    # side AQE decides to broadcast.
+    return e.drop("_blocks").repartition(key, "_blk").join(
+        i.drop("_blocks").repartition(key, "_blk"), [key, "_blk"]).drop("_blk")
 
 
 def fan_out(posts: DataFrame, edges: DataFrame, per_author: int = 1000) -> DataFrame:

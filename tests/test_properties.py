@@ -93,3 +93,19 @@ def test_hot_key_running_total_is_spread_over_buckets(spark):
         assert out.where("user_id = 1").agg(F.max("run")).first()[0] == 4500
     finally:
         _restore(spark)
+
+
+def test_popular_author_fan_out_is_produced_by_many_tasks(spark):
+    from weft.operators.feeds import fan_out
+
+    t = dt.datetime(2025, 3, 1)
+    posts = spark.createDataFrame([(i, 7, t + dt.timedelta(minutes=i), "x") for i in range(20)],
+                                  "post_id BIGINT, author BIGINT, ts TIMESTAMP, content STRING")
+    edges = spark.createDataFrame([(r, 7) for r in range(3000)], "follower BIGINT, followee BIGINT")
+    _uncoalesced(spark)
+    try:
+        inbox = fan_out(posts, edges).select(F.spark_partition_id().alias("p"))
+        assert inbox.count() == 3000 * 20
+        assert inbox.distinct().count() > 1
+    finally:
+        _restore(spark)

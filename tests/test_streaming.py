@@ -112,3 +112,23 @@ def test_live_sessions_equal_whole_table_sessions(spark, odd_dir):
 
     assert rows(clickstream.user_view_sessions_stream(spark, odd_dir)) == rows(
         clickstream.user_view_sessions(spark, odd_dir))
+
+
+def test_visit_stream_quarantines_records_that_are_not_json_objects(spark):
+    from weft.plans import topics
+
+    root = scratch_path(spark, "t-visits")
+    t = dt.datetime(2025, 3, 1)
+    rows = [  # made-up queue records for the test, one cut short and one not an object
+        ("visits", 0, 0, "u1", '{"eventTime": "2025-03-01 00:00:01", "language": "en", "userID": "12"}', t),
+        ("visits", 0, 1, None, '{"eventTime": "2025-03-01 00:00:02", "lang', t),
+        ("visits", 0, 1, None, '{"eventTime": "2025-03-01 00:00:02", "lang', t),
+        ("visits", 1, 0, "u2", "[1, 2]", t),
+        ("page_status", 0, 0, "u3", '{"user_id": 1}', t),
+    ]
+    df = spark.createDataFrame(rows, schema_of("topic_records"))
+    land_in_order(df, ["produced_at", "partition", "offset"], 2, f"{root}/landing")
+    topics.stream_decode_visits(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    visits, quarantine = topics.decoded_visits(spark, f"{root}/out")
+    assert [(r.partition, r.offset, r.user_id, r.language) for r in visits.collect()] == [(0, 0, 12, "en")]
+    assert sorted((r.partition, r.offset) for r in quarantine.collect()) == [(0, 1), (1, 0)]

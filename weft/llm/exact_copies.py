@@ -29,8 +29,8 @@ def equal_texts(texts: DataFrame, first_run: int = FIRST_RUN, growth: int = RUN_
 
     ``texts`` has ``id`` (long), ``rank`` (long) and ``data`` (binary). The member with the highest
     rank stays, the smallest id among those. Counting a group's runs combines on the map side, and
-    the join back to its members is a plain inner join whose skewed partitions Spark splits, so a
-    group may hold any share of the table. Only members of groups go on to the next pass.
+    the join back to its members is an inner merge join whose skewed partitions Spark splits, so a
+    group may hold any share of the table; the table of groups grows with the corpus and is never broadcast. Only members of groups go on to the next pass.
     """
     left = texts.select("id", "rank", F.lit(0).cast("long").alias("group"), "data")
     width, ended = first_run, []
@@ -44,7 +44,7 @@ def equal_texts(texts: DataFrame, first_run: int = FIRST_RUN, growth: int = RUN_
             .select("group", "run", "group_size", "part", (-F.col("best.id")).alias("keep_id")),
             "radix-groups")
         members = staged(
-            runs.join(groups, ["group", "run"])
+            runs.join(groups.hint("merge"), ["group", "run"])
             .select("id", "rank", F.col("part").alias("group"), "group_size", "keep_id",
                     F.expr(f"substring(data, {width + 1})").alias("data"),
                     (F.length("run") < width).alias("ended")),

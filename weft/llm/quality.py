@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.tables import SPACES, read_documents
+from weft.llm.tables import SPACES, computed_once, read_documents
 
 WINDOW = 5
 
@@ -35,11 +35,6 @@ POLICIES = {
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 
-def _once(df: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
-    """Add columns that later expressions may read many times: a generator's output is computed once."""
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
-
-
 def measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id_col`` and ``MEASURES`` of every text; a null text measures like an empty one.
 
@@ -48,13 +43,13 @@ def measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = _once(
+    split = computed_once(
         docs, [id_col],
         words=F.array_remove(F.split(text, SPACES), ""), lines=with_words,
         n_symbols=F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"))
     simple = [id_col, "n_symbols", "n_capitals"]
-    counted = _once(
+    counted = computed_once(
         split, simple,
         n_words=F.size("words").cast("long"), n_lines=F.size("lines").cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
@@ -63,10 +58,10 @@ def measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     simple += ["n_words", "n_lines", "n_dup_lines", "word_chars"]
     last = F.size("hashes") - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    hashed = _once(counted, simple, windows=F.transform(
+    hashed = computed_once(counted, simple, windows=F.transform(
         starts, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)])))
     placed = F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    ordered = _once(hashed, simple, w=F.when(
+    ordered = computed_once(hashed, simple, w=F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed)))
     twice = F.filter("w", lambda x, i: F.coalesce(x["h"] == F.get("w", i - 1)["h"], F.lit(False))
                      | F.coalesce(x["h"] == F.get("w", i + 1)["h"], F.lit(False)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z lower-cased and every other character as it was."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def computed_once(df: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
+    """Add columns that later expressions may read many times: a generator's output is computed once."""
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

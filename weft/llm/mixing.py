@@ -114,3 +114,9 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, max_repeats: float =
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training order of one corpus's worth of words, no source read more than four times."""
     return mix_sources(read_documents(spark, base_dir))
+
+
+def sample_mix(docs: DataFrame, budget_share: float, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` drawn for ``budget_share`` of its words, none twice: large sources give way first."""
+    drawn = mix_sources(docs, budget_share, max_repeats=1.0, seed=seed).select("doc_id")
+    return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)

@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
         (~passes(POLICIES["basic"])).alias("base_failed"), passes(POLICIES["standard"]).alias("kept"))
 
 
-def keep_good_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["standard"]) -> DataFrame:
-    """``docs`` without the documents that fail the policy; documents without an id go too."""
-    good = rule_ledger(docs).where(passes(policy)).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+def keep_good_documents(docs: DataFrame, policy: Sequence[str] = POLICIES["standard"], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts fail no rule of the policy, judged where they are read, without a join."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return rule_ledger(rows, id_col="row").where(passes(policy)).select("doc_id.*")

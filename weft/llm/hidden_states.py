@@ -5,8 +5,8 @@ state, so their number is bounded whatever the corpus. Every other word shares t
 words that end alike, and takes its part of them by its corpus count. Counts of all words stay a
 distributed table; each block of documents is sent the counts of its own words.
 
-Texts are cut into short stretches that are worked on side by side. A stretch is summed up in a
-matrix from the state before it to the state after it; products of these give the exact state
+Many texts are worked on side by side, long ones in stretches. A stretch of a long text is summed up in
+a matrix from the state before it to the state after it; products of these give the exact state
 distribution at every cut, so the result is that of one recursion over the whole text.
 """
 
@@ -31,7 +31,7 @@ OWN_SHARE = 4e-5
 ENDINGS = 1024
 #: Weight of the corpus's own distribution in each state's emissions, in words.
 PRIOR = 1000.0
-STRETCH = 64
+STRETCH = 1024
 BLOCK_BYTES = 8_000_000
 END = np.uint64(0xE0D0F7E87)
 
@@ -80,27 +80,30 @@ class Stretches:
         self.firsts = np.cumsum(self.per_text) - self.per_text
         self.kinds = kinds
 
-    def steps(self) -> Iterator[tuple[int, np.ndarray]]:
-        """For each place in a stretch: how many stretches reach it, and their words there."""
-        for t in range(int(self.length[0]) if len(self.length) else 0):
-            n = int(np.searchsorted(-self.length, -t, "left"))
-            yield n, self.begin[:n] + t
+    def steps(self, some: np.ndarray | slice = slice(None)) -> Iterator[tuple[int, np.ndarray]]:
+        """For each place in a stretch: how many of ``some`` stretches reach it, and their words there."""
+        begin, length = self.begin[some], self.length[some]
+        reach = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left").tolist()
+        for t, n in enumerate(reach):
+            yield n, begin[:n] + t
 
 
-def forward(model: Model, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log probability of each text, the states before each stretch, and each stretch's matrix."""
+def cuts(model: Model, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of each text of several stretches, the states before each stretch, and their matrices."""
     k = len(model.start)
-    through = np.repeat(np.eye(k)[None], len(cut.text), 0)
-    scale = np.zeros(len(cut.text))
-    for n, at in cut.steps():
-        step = (through[:n].reshape(-1, k) @ model.moves).reshape(n, k, k) * model.emits[cut.kinds[at]][:, None]
+    many = np.flatnonzero(cut.per_text[cut.text] > 1)
+    part, scale = np.repeat(np.eye(k)[None], len(many), 0), np.zeros(len(cut.text))
+    for n, at in cut.steps(many):
+        step = (part[:n].reshape(-1, k) @ model.moves).reshape(n, k, k) * model.emits[cut.kinds[at]][:, None]
         most = step.max(axis=(1, 2))
-        through[:n] = step / most[:, None, None]
-        scale[:n] += np.log(most)
-    before = np.empty((len(cut.text), k))
+        part[:n] = step / most[:, None, None]
+        scale[many[:n]] += np.log(most)
+    through = np.empty((len(cut.text), k, k))
+    through[many] = part
+    before = np.repeat(model.start[None], len(cut.text), 0)
     now, total = np.repeat(model.start[None], len(cut.per_text), 0), np.zeros(len(cut.per_text))
-    for j in range(int(cut.per_text.max(initial=0))):
-        texts = np.flatnonzero(cut.per_text > j)
+    for j in range(int(cut.per_text.max(initial=0)) if len(many) else 0):
+        texts = np.flatnonzero(cut.per_text > max(j, 1))
         s = cut.place[cut.firsts[texts] + j]
         before[s] = now[texts]
         after = np.einsum("ni,nij->nj", now[texts], through[s])
@@ -109,20 +112,32 @@ def forward(model: Model, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.nd
     return total, before, through
 
 
+def forward(model: Model, cut: Stretches) -> np.ndarray:
+    """Log probability of each text by the scaled forward recursion."""
+    total = cuts(model, cut)[0]
+    once = np.flatnonzero(cut.per_text[cut.text] == 1)
+    state = np.repeat(model.start[None], len(once), 0)
+    for n, at in cut.steps(once):
+        state = (state[:n] @ model.moves) * model.emits[cut.kinds[at]]
+        norm = state.sum(1)
+        state /= norm[:, None]
+        total[cut.text[once[:n]]] += np.log(norm)
+    return total
+
+
 def expected_counts(model: Model, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch counts of a chunk: states before the first word, moves, and emissions by kind."""
     k, kinds = len(model.start), model.emits.shape[0]
-    _, before, through = forward(model, cut)
-    after = np.empty_like(before)
+    _, before, through = cuts(model, cut)
+    after = np.ones_like(before)
     now = np.ones((len(cut.per_text), k))
-    for j in range(int(cut.per_text.max(initial=0)) - 1, -1, -1):
+    for j in range(int(cut.per_text.max(initial=0)) - 1, 0, -1):
         texts = np.flatnonzero(cut.per_text > j)
         s = cut.place[cut.firsts[texts] + j]
         after[s] = now[texts]
         back = np.einsum("nij,nj->ni", through[s], now[texts])
         now[texts] = back / back.sum(1, keepdims=True)
-    starts = model.start * now
-    starts = (starts / starts.sum(1, keepdims=True)).sum(0)
+        after[cut.place[cut.firsts[texts] + j - 1]] = now[texts]
     alphas, state = [before], before
     for n, at in cut.steps():
         state = (state[:n] @ model.moves) * model.emits[cut.kinds[at]]
@@ -138,6 +153,8 @@ def expected_counts(model: Model, cut: Stretches) -> tuple[np.ndarray, np.ndarra
         weight = (alphas[t][:n] * back).sum(1, keepdims=True)
         moves += model.moves * ((alphas[t][:n] / weight).T @ seen)
         beta[:n] = back / back.sum(1, keepdims=True)
+    starts = model.start * beta[cut.place[cut.firsts]]
+    starts = (starts / starts.sum(1, keepdims=True)).sum(0)
     columns = [np.bincount(cut.kinds, emitted[:, i], kinds) for i in range(k)]
     return starts, moves, np.stack(columns, 1)
 
@@ -181,7 +198,7 @@ def train(texts: DataFrame, counts: DataFrame, total: int, states: int = STATES,
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             now, sums = sent.value, None
             for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0), 1_000_000):
+                for _, data, offsets in text_chunks(batch.column(0)):
                     words, groups, first = _tokens(data, offsets)
                     found = expected_counts(now, Stretches(_kinds(words, groups, now.own), first))
                     sums = found if sums is None else [a + b for a, b in zip(sums, found)]
@@ -244,7 +261,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                 kinds = _kinds(tokens, groups, now.own)
                 within = np.where(kinds < len(now.own), 0.0, np.log10((count + 1) / rest[groups]))
                 add = lambda x: np.add.reduceat(x, first[:-1])
-                total_log = forward(now, Stretches(kinds, first))[0] / np.log(10)
+                total_log = forward(now, Stretches(kinds, first)) / np.log(10)
                 rows = part.slice(row, len(first) - 1)
                 out.append(pa.table({
                     "doc_id": rows.column(0), "held_out": rows.column(2), "n_tokens": np.diff(first),

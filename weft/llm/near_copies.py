@@ -76,6 +76,18 @@ def shingle_index(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(index, "id long, n_shingles long, sum1 long, sum2 long, first array<long>")
 
 
+def able(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that can be similar enough by their sizes and the overlap of their first shingles."""
+    rows = index.dropDuplicates(["id"])
+    side = lambda name: rows.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("first").alias(f"first_{name}"))
+    overlap = F.size(F.array_intersect("first_a", "first_b"))
+    # What two sets share beyond their first shingles is less than this part of the larger one.
+    beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        & ((overlap + beyond) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))).select("a", "b")
+
+
 def similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough, each overlap counted in full."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +123,8 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         F.explode("first").alias("gram"), "id", F.col("n_shingles").alias("size"))
     hub = entries.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = staged(entries.join(hub.select("gram", "hub"), "gram"), "matrix-columns")
-    stars = similar(shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
-                    texts, n, percent)
-    links = staged(stars, "links")
+    stars = shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    links = staged(similar(able(stars, index, percent), texts, n, percent), "links")
     known = staged(connected_components(links), "components")
 
     own = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
@@ -121,14 +132,11 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     split = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("gram")
     left = staged(own.join(split, "gram"), "open-columns")
     row = lambda name: left.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "component")])
-    counts = row("a").join(row("b"), "gram").where(
+    pairs = row("a").join(row("b"), "gram").where(
         (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))).groupBy(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b").agg(F.count(F.lit(1)).alias("overlap"))
-    # What two sets share beyond their first shingles is less than this part of the larger one.
-    beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
-    able = counts.where((F.col("overlap") + beyond) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
-    rest = similar(able.select("a", "b"), texts, n, percent)
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    rest = similar(able(pairs, index, percent), texts, n, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "of")
     return index.join(same, key, "left").join(components, "of", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "of", "id").alias("component_id"))

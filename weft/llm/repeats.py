@@ -2,7 +2,7 @@
 
 A passage of ``WINDOW`` bytes is repeated if it also starts in a document with a smaller id. Sorting
 all suffixes of a corpus together brings equal passages next to each other, but most suffixes meet
-no equal. So each window is first named by its least 12-byte hash, its anchor: equal windows have
+no equal. So each window is first named by its least 24-byte hash, its anchor: equal windows have
 equal anchors, whatever stands around them. Only runs of windows whose anchor occurs in several
 documents are sent on, and suffixes are sorted among those with the same anchor.
 
@@ -24,11 +24,11 @@ from weft.llm.tables import read_documents
 from weft.llm.words import mix, powers, prefix_hashes, span_hashes, text_chunks
 
 WINDOW = 50
-ANCHOR = 12
+ANCHOR = 24
 #: Windows in one run at most: as many as can share an anchor in one place.
 RUN = WINDOW - ANCHOR + 1
 BLOCK_BYTES = 8_000_000
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 
 
 def _anchors(sums: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     key = ["n_shingles", "sum1", "sum2"]
     same = staged(index.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("of")), "equal-sets")
     entries = index.join(same.select("of"), F.col("id") == F.col("of"), "left_semi").dropDuplicates(["id"]).select(
-        F.explode("first").alias("gram"), "id", F.col("n_shingles").alias("size"))
+        F.posexplode("first").alias("place", "gram"), "id", F.col("n_shingles").alias("size"))
     hub = entries.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = staged(entries.join(hub.select("gram", "hub"), "gram"), "matrix-columns")
     stars = shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
@@ -128,13 +128,16 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     known = staged(connected_components(links), "components")
 
     own = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "gram", "id", "size", F.coalesce("component", "id").alias("component"))
+        "gram", "place", "id", "size", F.coalesce("component", "id").alias("component"))
     split = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("gram")
     left = staged(own.join(split, "gram"), "open-columns")
-    row = lambda name: left.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "component")])
+    row = lambda name: left.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "place", "size", "component")])
+    # In the first column that two documents share, no more than the shorter rest can still be common.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     pairs = row("a").join(row("b"), "gram").where(
         (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))).select(
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        & (most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     rest = similar(able(pairs, index, percent), texts, n, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "of")

@@ -37,6 +37,11 @@ def _anchors(sums: np.ndarray) -> np.ndarray:
     return mix(span_hashes(sums, at, at + ANCHOR))
 
 
+def run_keys(sums: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes of runs of ``count`` windows."""
+    return mix(span_hashes(sums, start, start + count + WINDOW - 1) ^ count.astype(np.uint64))
+
+
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of consecutive windows with one anchor: text number, start, windows, anchor, and a hash of the bytes."""
     sums = prefix_hashes(data)
@@ -60,8 +65,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     start, count = first[run] + skip, np.minimum(length[run] - skip, RUN)
     good = inside[start]
     start, count = start[good], count[good]
-    key = mix(span_hashes(sums, start, start + count + WINDOW - 1) ^ count.astype(np.uint64))
-    return np.searchsorted(offsets, start, "right") - 1, start, count, least[start], key
+    return np.searchsorted(offsets, start, "right") - 1, start, count, least[start], run_keys(sums, start, count)
 
 
 def common_extension(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: int = WINDOW) -> np.ndarray:
@@ -106,15 +110,16 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, at: np.ndarray, group: np.
     return order
 
 
-def earlier_windows(runs: pa.Table) -> np.ndarray:
-    """For each run ``(anchor, doc, data)`` a bit per window: whether a run of a smaller doc has the same window."""
+def earlier_windows(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each run ``(doc, data)`` its key and a bit per window: whether a run of a smaller doc has the same window."""
     texts = runs.column("data").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    anchor, doc = runs.column("anchor").to_numpy().view(np.uint64), runs.column("doc").to_numpy()
-    count, sums = np.diff(offsets) - WINDOW + 1, prefix_hashes(data)
-    key = span_hashes(sums, offsets[:-1], offsets[1:])
+    doc, count, sums = runs.column("doc").to_numpy(), np.diff(offsets) - WINDOW + 1, prefix_hashes(data)
+    spans, first = _anchors(sums), offsets[:-1]
+    anchor = np.minimum.reduceat(np.append(spans, spans[-1:]), np.stack([first, first + RUN], 1).ravel())[::2]
+    key = run_keys(sums, first, count)
     # Equal runs differ in their documents only, so one of each, that of the smallest document, is sorted.
     order = np.lexsort((doc, key, count, anchor))
     new = np.ones(len(order), bool)
@@ -132,7 +137,6 @@ def earlier_windows(runs: pa.Table) -> np.ndarray:
         number = np.repeat(np.flatnonzero(~lone), count[some])
         nth = np.arange(len(number)) - np.repeat(np.cumsum(count[some]) - count[some], count[some])
         at = offsets[:-1][kept[number]] + nth
-        spans = _anchors(sums)
         owner = np.repeat(anchor, np.diff(offsets))[:len(spans)]
         places = np.flatnonzero(spans == owner)
         inner = places[np.searchsorted(places, at)] - at  # equal windows have their anchor in the same place
@@ -154,7 +158,7 @@ def earlier_windows(runs: pa.Table) -> np.ndarray:
         hit = least < docs
         np.bitwise_or.at(bits, number[hit], np.int64(1) << nth[hit])
     whole = doc[kept][of] < doc
-    return np.where(whole, (np.int64(1) << count) - 1, bits[of])
+    return key, np.where(whole, (np.int64(1) << count) - 1, bits[of])
 
 
 def _runs_of(block: pa.Table) -> tuple[pa.Table, list[tuple[int, np.ndarray, np.ndarray]], list[np.ndarray]]:
@@ -224,13 +228,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         one = order[np.append(True, key[order][1:] != key[order][:-1])[:len(order)]]
         data = [chunks[c][1][s:s + n + WINDOW - 1].tobytes() for c, s, n in zip(chunk[one].tolist(), start[one].tolist(), count[one].tolist())]
         return pa.table({"of": pa.array(np.full(len(one), block.column("block")[0].as_py())),
-                         "bucket": pa.array((anchor[one] % np.uint64(buckets)).astype(np.int64)), "key": pa.array(key[one].view(np.int64)),
-                         "anchor": pa.array(anchor[one].view(np.int64)), "doc": pa.array(ids[one]), "data": pa.array(data, pa.binary())})
+                         "bucket": pa.array((anchor[one] % np.uint64(buckets)).astype(np.int64)),
+                         "doc": pa.array(ids[one]), "data": pa.array(data, pa.binary())})
 
     def judge(runs: pa.Table) -> pa.Table:
-        bits = earlier_windows(runs)
+        key, bits = earlier_windows(runs)
         hit = bits != 0
-        return pa.table({"of": runs.column("of").to_numpy()[hit], "key": runs.column("key").to_numpy()[hit], "bits": bits[hit]})
+        return pa.table({"of": runs.column("of").to_numpy()[hit], "key": key[hit].view(np.int64), "bits": bits[hit]})
 
     def cut(block: pa.Table, judged: pa.Table) -> pa.Table:
         rows, chunks, (row, chunk, start, count, _, key) = _runs_of(block)
@@ -268,7 +272,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = by_block.applyInArrow(report, "block long, bucket long, anchors binary").groupBy("bucket").applyInArrow(
         shared, "of long, bucket long, anchors binary")
     judged = by_block.cogroup(common.groupBy("of")).applyInArrow(
-        send, "of long, bucket long, key long, anchor long, doc long, data binary").groupBy("bucket").applyInArrow(
+        send, "of long, bucket long, doc long, data binary").groupBy("bucket").applyInArrow(
         judge, "of long, key long, bits long")
     return by_block.cogroup(judged.groupBy("of")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, span_starts array<long>, span_ends array<long>")

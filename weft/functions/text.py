@@ -70,3 +70,14 @@ def wildcard_to_regex(pattern: str) -> str:
         else:
             out.append(_quote(ch))
     return "^" + "".join(out) + "\\z"
+
+
+def is_json_object(value: Column) -> Column:
+    """True when the whole text is one valid JSON object: not an array or a number, and nothing after it."""
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit(',"_end_":1}')))
+    return F.coalesce(F.json_object_keys(value).isNotNull() & (wrapped == F.array(F.lit("v"), F.lit("_end_"))), F.lit(False))
+
+
+def read_double(text: Column) -> Column:
+    """A decimal number as a double; null for other text, also for forms that a cast takes, like ``41d`` or ``NaN``."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))

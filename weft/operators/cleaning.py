@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.text import is_json_object
 from weft.functions.text import split_keep_inner
 from weft.functions.time import utc_date, utc_text
 
@@ -41,8 +42,7 @@ def flatten_json_records(df: DataFrame, col: str, fields: Sequence[str], sep: st
     schema = ", ".join(f"`{f}` STRING" for f in fields)
     j = F.from_json(F.col(col), schema)
     line = F.concat_ws(sep, *[F.coalesce(j.getField(f), F.lit("")) for f in fields])
-    valid = F.coalesce(F.json_object_keys(F.col(col)).isNotNull(), F.lit(False))
-    return df.withColumn(name, F.when(valid, line))
+    return df.withColumn(name, F.when(is_json_object(F.col(col)), line))
 
 
 def normalize_case(df: DataFrame, cols: Sequence[str], case: str = "lower") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.text import read_double
 from weft.operators.features import category_index, drop_missing, min_max_scale, one_hot_long, strip_quotes
 from weft.functions.time import utc_text
 from weft.session import scratch_path
@@ -24,7 +25,7 @@ def clean_goods(raw: DataFrame) -> DataFrame:
     """Strip quotes from brand, size and price, drop rows missing one of them, read numbers."""
     unquoted = strip_quotes(raw, ["brand", "size", "price"])
     present = drop_missing(unquoted, ["brand", "size", "price"], sentinel="null")
-    typed = present.withColumns({"size": F.col("size").try_cast("double"), "price": F.col("price").try_cast("double")})
+    typed = present.withColumns({"size": read_double(F.col("size")), "price": read_double(F.col("price"))})
     return typed.where(F.col("size").isNotNull() & F.col("price").isNotNull()).select(
         "product_id", "updated_at", "product_name", "type", "brand", "size", "price", "manufacturer"
     )

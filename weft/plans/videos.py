@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.text import read_double
 from weft.functions.text import split_keep_inner
 from weft.operators.aggregates import copies_once
 from weft.session import materialize
@@ -32,7 +33,8 @@ def clean_video_records(lines: DataFrame) -> DataFrame:
     out = [F.col("line_id")]
     for name in VIDEO_FIELDS:
         c = fields[name]
-        out.append((c.try_cast(_NUMERIC[name]) if name in _NUMERIC else c).alias(name))
+        kind = _NUMERIC.get(name)
+        out.append((read_double(c) if kind == "double" else c.try_cast(kind) if kind else c).alias(name))
     out += [related.alias("related_ids"), cleaned_line.alias("cleaned_line")]
     return f.select(*out)
 

@@ -18,7 +18,7 @@ from weft.operators.aggregates import copies_once
 from weft.operators.joins import range_join
 from weft.operators.ordering import top_k, with_row_index
 from weft.session import scratch_path, spread
-from weft.sources.tables import read_table
+from weft.sources.tables import SCHEMAS, read_table
 
 PARSED_COLUMNS = [
     "line_id", "arrived_at", "ip", "client_id", "user_id", "server_time", "log_time", "log_date",
@@ -73,10 +73,17 @@ def stage_access_lines(spark: SparkSession, base_dir: str, out: str) -> dict[str
     return paths
 
 
+def staged_half(spark: SparkSession, paths: dict[str, str], valid: bool) -> DataFrame:
+    """The valid or the rejected lines of a staging table; either may be empty."""
+    none = spark.createDataFrame([], SCHEMAS["access_lines"])
+    schema = typed_lines(none).withColumnRenamed("_valid", "valid").schema
+    return spark.read.schema(schema).parquet(paths["staged"]).where(F.col("valid") == valid)
+
+
 def parse_access_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid landed lines as typed columns, one row per line_id; rejects go to their own output."""
     paths = stage_access_lines(spark, base_dir, out_dir or scratch_path(spark, "parsed-lines"))
-    return spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
+    return staged_half(spark, paths, True).select(*PARSED_COLUMNS)
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +102,7 @@ def parsed_columns(spark: SparkSession, base_dir: str, cols: list[str]) -> DataF
 def access_line_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines that fail the pattern: the quarantine half of the staged lines."""
     paths = stage_access_lines(spark, base_dir, out_dir or scratch_path(spark, "access-line-rejects"))
-    return spark.read.parquet(paths["rejects"]).select("line_id", "arrived_at", "line")
+    return staged_half(spark, paths, False).select("line_id", "arrived_at", "line")
 
 
 # ---------------------------------------------------------------- reports over parsed lines
@@ -171,7 +178,7 @@ def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict
     """
     out = out_dir.rstrip("/")
     paths = stage_access_lines(spark, base_dir, out)
-    stored = spark.read.parquet(paths["parsed"]).select(*PARSED_COLUMNS)
+    stored = staged_half(spark, paths, True).select(*PARSED_COLUMNS)
     reports = {
         "daily": daily_report(stored),
         "content_size": content_size_report(stored),
@@ -187,7 +194,7 @@ def run_access_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict
 
 def quarantined_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The rejected lines of a finished job run: ``line_id, arrived_at, line``."""
-    return spark.read.parquet(paths["rejects"]).select("line_id", "arrived_at", "line")
+    return staged_half(spark, paths, False).select("line_id", "arrived_at", "line")
 
 
 def access_log_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:

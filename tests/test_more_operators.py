@@ -12,6 +12,7 @@ from weft.operators.documents import delete_documents, get_documents, update_doc
 from weft.operators.joins import broadcast_join, outer_join, shuffle_join
 from weft.operators.ordering import top_per_group
 from weft.operators.routing import partition_by_route, partition_profile, rebalance, route_by_key_hash, route_by_predicate
+from weft.plans.goods import feature_table
 from weft.plans.orders import ingest_incremental
 from weft.session import scratch_path
 from weft.sources.files import from_rows, load_catalog_table, read_json, table_exists
@@ -122,6 +123,22 @@ def test_incremental_ingest_waves_equal_one_run(spark):
     assert first.count() == 6 and second.count() == 4 and third.count() == 0
 
 
+def test_ingest_stopped_before_its_cursor_is_retried_without_copies(spark):
+    root = scratch_path(spark, "t-ingest-retry")
+    src = spark.range(8).withColumnRenamed("id", "seq")
+    ingest_incremental(spark, src.where("seq < 5"), "s", "seq", f"{root}/t", f"{root}/lost-cursors")
+    ingest_incremental(spark, src, "s", "seq", f"{root}/t", f"{root}/c")
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/t").collect()) == [*range(8)]
+
+
+def test_feature_table_has_one_entry_per_category(spark):
+    rows = [(1, "a", "x", 1.0), (2, "a", "y", 2.0), (3, "b", None, 3.0)]
+    df = spark.createDataFrame(rows, "product_id BIGINT, brand STRING, type STRING, size DOUBLE").selectExpr(
+        "*", "timestamp'2025-03-01' AS updated_at", "size AS price")
+    got = {r.product_id: (r.size_scaled, r.brand_is, r.type_is) for r in feature_table(df).collect()}
+    assert got == {1: (0.0, [1, 0], [1, 0]), 2: (0.5, [1, 0], [0, 1]), 3: (1.0, [0, 1], [0, 0])}
+
+
 def test_streaming_window_helpers(spark):
     base = dt.datetime(2025, 3, 1)
     rows = [(i, "p" if i % 2 else "q", base + dt.timedelta(seconds=i * 3)) for i in range(40)]

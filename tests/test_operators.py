@@ -227,6 +227,8 @@ def test_dense_adjacency_has_zero_rows_for_isolated_users(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "c")], "user_id BIGINT, item STRING")
     dense = {r.user_id: r.row for r in dense_adjacency(rows, "user_id", "item").collect()}
     assert dense == {1: [0, 1, 0], 2: [1, 0, 0], 3: [0, 0, 0]}
+    parts = {(r.user_id, r.first_column): r.row for r in dense_adjacency(rows, "user_id", "item", width=2).collect()}
+    assert parts == {(1, 0): [0, 1], (1, 2): [0], (2, 0): [1, 0], (2, 2): [0], (3, 0): [0, 0], (3, 2): [0]}
 
 
 def test_co_purchase_blocks_equal_naive_pairs(spark):

@@ -9,7 +9,7 @@ from weft.plans import clickstream
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
-from weft.streaming.sinks import insert_new_rows, read_committed
+from weft.streaming.sinks import first_deliveries, insert_new_rows, read_committed
 from weft.streaming.state import count_window_average, expiring_sessions, rolling_sum
 
 
@@ -32,6 +32,28 @@ def test_running_counts_survive_a_restart(spark, sf001):
     assert got == want
 
 
+def test_rows_that_first_arrive_hours_late_count_once(spark):
+    root = scratch_path(spark, "t-late")
+    at = dt.datetime(2025, 3, 2, 3)
+    view = lambda i, hours: (i, at + dt.timedelta(hours=hours))
+    for wave in ([view(1, 0), view(1, 0)], [view(2, 5)], [view(3, -6), view(1, 0), view(2, 5)]):
+        rows = spark.createDataFrame(wave, "view_id BIGINT, arrived_at TIMESTAMP")
+        land_in_order(rows.select("*", F.lit("/a").alias("url")), "view_id", 1, f"{root}/landing")
+    clickstream.running_counts(spark, f"{root}/landing", "url", f"{root}/target", f"{root}/ckpt")
+    got = clickstream._snapshot(spark, f"{root}/target", "url STRING, views BIGINT").collect()
+    assert [tuple(r) for r in got] == [("/a", 3)]
+
+
+def test_first_deliveries_survive_a_retry(spark):
+    root = scratch_path(spark, "t-first")
+    got = {}
+    write = first_deliveries(lambda b, i: got.update({i: {r.k for r in b.collect()}}), ["k", "at"], "at", f"{root}/seen")
+    rows = lambda *ks: spark.createDataFrame([(k,) for k in ks], "k BIGINT").selectExpr("k", "timestamp'2025-03-01' AS at")
+    for batch_id, keys in ((0, (1, 1, None)), (1, (1, 2, None)), (1, (1, 2, None)), (2, (2, 3))):
+        write(rows(*keys), batch_id)
+    assert got == {0: {1, None}, 1: {2}, 2: {3}}
+
+
 def test_exactly_once_sink_ignores_a_replayed_batch(spark):
     root = scratch_path(spark, "t-eo")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "seq BIGINT, v STRING")

@@ -22,9 +22,10 @@ from weft.operators.sequences import sessionize
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
-from weft.streaming.sinks import committed_batches, latest_snapshot, upsert_totals
+from weft.streaming.sinks import committed_batches, first_deliveries, latest_snapshot, upsert_totals
 
 ARRIVAL = ["arrived_at", "view_id"]
+VIEW_KEYS = ["view_id", "arrived_at"]  # copies of a view share both
 DEDUP_DELAY = "1 hour"  # how long after arrival a re-sent view can still show up
 
 
@@ -201,27 +202,34 @@ def land_views(spark: SparkSession, base_dir: str, n_files: int, root: str) -> s
 
 
 def view_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed views as a stream with repeats dropped under the arrival watermark."""
+    """The landed views as a stream without repeats, for jobs whose state expires with the arrival watermark.
+
+    Views that arrive behind the watermark are dropped, since the sessions they belong to are gone.
+    """
     s = read_landed(spark, landing, schema_of("page_views"))
-    return s.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicates(["view_id", "arrived_at"])
+    return s.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicates(VIEW_KEYS)
 
 
-def _replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
-    """Snapshot merge where the batch holds absolute values: its keys replace the old rows."""
+def _add_views(key: str) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    """Snapshot merge that adds the batch's views per ``key`` to the totals so far."""
 
     def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("views"))
         if previous is None:
-            return batch
-        return previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            return counts
+        return counts.unionByName(previous).groupBy(key).agg(F.sum("views").alias("views"))
 
     return merge
 
 
 def running_counts(spark: SparkSession, landing: str, key: str, target: str, checkpoint: str) -> None:
-    """Cumulative distinct views per key since the stream started, upserted as absolute totals."""
-    counts = view_stream(spark, landing).groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("views"))
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(upsert_totals(target, f"{target}/_commits", [key], _replace_keys([key])))
+    """Cumulative distinct views per key since the stream started, upserted as absolute totals.
+
+    Re-sent views count once; a view that arrives for the first time counts however late it is.
+    """
+    totals = upsert_totals(target, f"{target}/_commits", [key], _add_views(key))
+    q = (read_landed(spark, landing, schema_of("page_views")).writeStream
+         .foreachBatch(first_deliveries(totals, VIEW_KEYS, "arrived_at", f"{target}/_seen"))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from weft.functions.text import read_double
 from weft.operators.features import category_index, drop_missing, min_max_scale, one_hot_long, strip_quotes
 from weft.functions.time import utc_text
+from weft.operators.joins import broadcast_if_small
 from weft.session import scratch_path
 from weft.sources.tables import read_table
 
 GOODS_KEYS = ["product_id", "updated_at"]
 CATEGORY_COLUMNS = ["brand", "type"]
-MAX_FEATURE_COLUMNS = 5000  # the wide feature table is built only over this many categories
 
 
 def goods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,34 +62,29 @@ def goods_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_hot_long(cleaned, GOODS_KEYS, CATEGORY_COLUMNS, index)
 
 
-def feature_table(cleaned: DataFrame, max_columns: int = MAX_FEATURE_COLUMNS) -> DataFrame:
-    """Scaled size and price plus one 0/1 double column per brand and type category.
+def feature_table(cleaned: DataFrame) -> DataFrame:
+    """Scaled size and price, and for brand and type an array of 0/1 entries, one per category.
 
-    Category columns are named ``<column>_<index>`` and appear in index order.
-    The category list is a dimension; it is read back to name the columns only
-    after a count proves it stays under ``max_columns``.
+    Entry ``i`` of ``brand_is`` or ``type_is`` is 1 for the category with index ``i``; a null has only
+    zeros. The columns stay the same however many categories there are.
     """
     index = category_index(cleaned, CATEGORY_COLUMNS)
-    n = index.count()
-    if n > max_columns:
-        raise ValueError(f"{n} categories exceed the feature table bound of {max_columns} columns")
     widths = {r["column"]: r["width"] for r in index.groupBy("column").agg(F.count(F.lit(1)).alias("width")).collect()}
-    scaled = min_max_scale(cleaned, ["size", "price"])
-    lookup = F.broadcast(index)
-    out = scaled
+    out = min_max_scale(cleaned, ["size", "price"])
+    entries = []
     for c in CATEGORY_COLUMNS:
-        idx = lookup.where(F.col("column") == c).select(F.col("category").alias(c), F.col("index").alias(f"_{c}_idx"))
-        out = out.join(idx, c, "left")
-    cols = [*GOODS_KEYS, "size_scaled", "price_scaled"]
-    onehots = []
-    for c in CATEGORY_COLUMNS:
-        for i in range(widths.get(c, 0)):
-            onehots.append(F.when(F.col(f"_{c}_idx") == i, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}_{i}"))
-    return out.select(*cols, *onehots)
+        found = index.where(F.col("column") == c).select(F.col("category").alias(c), F.col("index").alias(f"_{c}"))
+        out = out.join(broadcast_if_small(found), c, "left")
+        before, after = F.coalesce(f"_{c}", F.lit(widths.get(c, 0))), F.lit(widths.get(c, 0)) - 1
+        entries.append(F.concat(
+            F.array_repeat(F.lit(0.0), before),
+            F.when(F.col(f"_{c}").isNull(), F.array().cast("array<double>")).otherwise(F.array(F.lit(1.0))),
+            F.array_repeat(F.lit(0.0), F.greatest(after - before, F.lit(0)))).alias(f"{c}_is"))
+    return out.select(*GOODS_KEYS, "size_scaled", "price_scaled", *entries)
 
 
 def goods_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned goods as scaled numbers plus one 0/1 column per brand and type category."""
+    """Cleaned goods as scaled numbers plus 0/1 entries per brand and type category."""
     return feature_table(clean_goods(goods(spark, base_dir)))
 
 

@@ -25,7 +25,7 @@ from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
 from weft.streaming.lateness import final_windows, late_rows, windows_sink
-from weft.streaming.sinks import insert_new_rows, read_committed
+from weft.streaming.sinks import first_deliveries, insert_new_rows, read_committed
 
 ORDER_COLUMNS = ["seq", "order_id", "user_id", "product_id", "amount", "price", "event_time", "arrived_at"]
 
@@ -107,7 +107,10 @@ def sparse_user_adjacency(spark: SparkSession, base_dir: str, out_path: str | No
 
 
 def dense_user_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense 0/1 co-purchase rows per buyer, zero diagonal, zero rows for isolated buyers."""
+    """Dense 0/1 co-purchase rows per buyer, zero diagonal, zero rows for isolated buyers.
+
+    A buyer's row comes in parts of 20,000 entries; ``first_column`` says where a part starts.
+    """
     return dense_adjacency(purchases(spark, base_dir), "user_id", "product_id")
 
 
@@ -228,10 +231,10 @@ def run_window_stream(spark: SparkSession, base_dir: str, name: str, size_ms: in
     stream = read_landed(spark, landing, schema_of("order_events"))
     if drop_unkeyed:
         stream = stream.where(F.col("product_id").isNotNull())
-    # Re-sent rows repeat the whole row, arrival time included; dedup state is kept for an hour of
-    # arrival time, so late event times are never dropped here (lateness is judged by the sink).
-    stream = stream.withWatermark("arrived_at", "1 hour").dropDuplicates(["seq", "arrived_at"])
-    q = (stream.writeStream.foreachBatch(windows_sink(f"{root}/out", size_ms, delay_ms, grace_ms))
+    # Re-sent rows repeat the whole row, arrival time included. Lateness is judged by the sink alone.
+    write = first_deliveries(windows_sink(f"{root}/out", size_ms, delay_ms, grace_ms), ["seq", "arrived_at"],
+                             "arrived_at", f"{root}/seen")
+    q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
     return f"{root}/out"
@@ -369,19 +372,20 @@ def ingest_incremental(spark: SparkSession, source: DataFrame, source_name: str,
     """Load rows with ``cursor < id <= max(id at start)`` into ``target``, then advance the cursor.
 
     The upper bound is fixed when the run starts, so rows landing meanwhile wait
-    for the next run. Each id is loaded once. The cursor (one per source) is
-    written only after the rows are written, so a failed run is retried from the
-    old cursor. Returns the rows this run loaded.
+    for the next run. Each id is loaded once. A wave's folder is named by the
+    cursor it starts from, and the new cursor is added only after the rows are
+    written: a run that fails in between is retried from the old cursor and
+    replaces its own rows. Returns the rows this run loaded.
     """
     cursor = _read_cursor(spark, cursor_dir, source_name, start_from)
     upper = source.where(F.col(id_col) > cursor).agg(F.max(id_col)).first()[0]
     if upper is None:
         return spark.createDataFrame([], source.schema)
     wave = source.where((F.col(id_col) > cursor) & (F.col(id_col) <= upper)).dropDuplicates([id_col])
-    wave_path = f"{target}/wave={upper}"
+    wave_path = f"{target}/wave={cursor}"
     wave.write.mode("overwrite").parquet(wave_path)
     spark.createDataFrame([(source_name, int(upper))], "source STRING, cursor BIGINT").write.mode(
-        "overwrite").parquet(f"{cursor_dir}/source={source_name}")
+        "append").parquet(f"{cursor_dir}/source={source_name}")
     return spark.read.parquet(wave_path)
 
 

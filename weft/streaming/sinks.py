@@ -48,6 +48,37 @@ def read_committed(spark: SparkSession, target: str, commit_dir: str, schema) ->
     return spark.read.schema(schema).parquet(*[f"{target}/batch_id={i}" for i in ids])
 
 
+def first_deliveries(write: Callable[[DataFrame, int], None], keys: Sequence[str], time_col: str,
+                     seen: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function passing ``write`` only the rows that no earlier batch delivered.
+
+    A row delivered again repeats its whole content, so its copies share ``keys`` and the day of
+    ``time_col``. The keys of each batch are kept under ``seen`` by batch and day, and a batch is
+    compared with the days it holds only. No watermark is involved: a row that comes for the first
+    time counts, however late it is. A retried batch ignores what its first try left behind.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(F.floor(F.unix_seconds(F.col(time_col).cast("timestamp")) / 86400), F.lit(-1)).cast("long")
+        rows = batch.dropDuplicates(list(keys)).withColumn("seen_day", day)
+        if path_exists(spark, seen):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            schema = rows.select(*keys, "seen_day", F.lit(0).cast("long").alias("batch_id")).schema
+            earlier = spark.read.schema(schema).parquet(seen).where(
+                (F.col("batch_id") < batch_id) & F.col("seen_day").isin(days)).select(*keys)
+            rows = rows.join(earlier, [rows[k].eqNullSafe(earlier[k]) for k in keys], "left_anti")
+        rows = rows.persist()
+        try:
+            rows.select(*keys, "seen_day").write.mode("overwrite").partitionBy("seen_day").parquet(
+                f"{seen}/batch_id={batch_id}")
+            write(rows.drop("seen_day"), batch_id)
+        finally:
+            rows.unpersist()
+
+    return run
+
+
 def insert_new_rows(target: str, commit_dir: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows whose keys the target lacks.
 

@@ -24,6 +24,20 @@ def test_sql_functions_run_from_sql(spark):
     assert (row.u, row.l) == ("AB", "ab")
 
 
+def test_a_folder_with_most_rows_is_written_by_several_tasks(spark):
+    root = scratch_path(spark, "hot-folder")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100000")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.when(F.col("id") % 50 == 0, "rare").otherwise("hot").alias("part"), F.rand(1).alias("x"))
+        write_partitioned(rows, root, ["part"])
+    finally:
+        spark.conf.set(size, before)
+    assert len([f for f in os.listdir(f"{root}/part=hot") if f.endswith(".parquet")]) > 1
+    assert spark.read.parquet(root).groupBy("part").count().orderBy("part").collect() == [("hot", 196_000), ("rare", 4_000)]
+
+
 def test_vector_columns(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, None)], "a DOUBLE, b DOUBLE")
     rows = vector_columns(df, ["a", "b"]).collect()

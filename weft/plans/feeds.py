@@ -18,7 +18,7 @@ def fan_out_inbox(spark: SparkSession, base_dir: str, per_author: int = 1000) ->
     """Every reader's inbox, stored by reader; posts are stored under (author, ts) in their own table."""
     posts = read_table(spark, base_dir, "blog_posts")
     root = scratch_path(spark, "feeds")
-    posts.repartition("author").sortWithinPartitions("author", "ts").write.mode("overwrite").parquet(f"{root}/posts")
+    posts.repartitionByRange("author", "ts").sortWithinPartitions("author", "ts").write.mode("overwrite").parquet(f"{root}/posts")
     stored = spark.read.parquet(f"{root}/posts")
     edges = G.follow_state(read_table(spark, base_dir, "follow_log"))
     inbox = G.fan_out(stored, edges, per_author)

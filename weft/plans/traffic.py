@@ -11,6 +11,7 @@ from weft.operators.aggregates import copies_once
 from weft.operators.ordering import with_row_index
 from weft.operators.routing import route_by_prefix
 from weft.session import scratch_path
+from weft.sinks.files import write_partitioned
 from weft.sources.tables import read_table
 
 COUNTERS = ["up_flow", "down_flow", "up_count_flow", "down_count_flow"]
@@ -59,7 +60,7 @@ def phone_traffic_by_prefix(spark: SparkSession, base_dir: str, out_path: str |
     totals = traffic_totals(flow_records(spark, base_dir)).drop("records")
     routed = route_by_prefix(totals, "phone", PHONE_PREFIXES, "route")
     path = out_path or scratch_path(spark, "traffic-by-prefix")
-    routed.repartition("route").write.mode("overwrite").partitionBy("route").parquet(path)
+    write_partitioned(routed, path, ["route"], mode="overwrite")
     back = spark.read.parquet(path)
     return back.select("phone", F.col("route").cast("int").alias("route"), *COUNTERS)
 

@@ -18,6 +18,7 @@ from weft.operators.aggregates import copies_once
 from weft.operators.joins import range_join
 from weft.operators.ordering import top_k, with_row_index
 from weft.session import scratch_path, spread
+from weft.sinks.files import write_partitioned
 from weft.sources.tables import SCHEMAS, read_table
 
 PARSED_COLUMNS = [
@@ -320,8 +321,7 @@ def partition_logs_by_day(spark: SparkSession, base_dir: str, out_path: str | No
     """
     parsed = parsed_lines(spark, base_dir)
     path = out_path or scratch_path(spark, "access-by-day")
-    (parsed.repartition("log_date", "status").write.mode("overwrite")
-     .partitionBy("log_date", "status").parquet(path))
+    write_partitioned(parsed, path, ["log_date", "status"], mode="overwrite")
     back = spark.read.parquet(path)
     return back.groupBy("log_date", F.col("status").cast("int").alias("status")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")

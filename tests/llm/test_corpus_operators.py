@@ -8,8 +8,10 @@ import struct
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from weft.llm import exact_copies, hidden_states, lines, mixing, near_copies, pieces, quality, repeats, shards, urls
+from weft.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, component string, bits int"
@@ -103,6 +105,19 @@ def test_lines_stay_in_one_document(docs):
     assert A not in left[1] and left[2] == "" and len(left) == len(TEXTS)
 
 
+def test_similar_lines_meet_whatever_line_heads_their_band(spark):
+    # Invented lines: one unlike all others first, then two families and some loners.
+    family = lambda start, n: [f"{start} and all that follows is the same in every one of them, number {i}" for i in range(n)]
+    texts = ["nothing here is like any of the other lines", *family("Some words to begin with", 6),
+             *[f"{i} {i * 7919} {i * 104729} {i * 1299709} loner" for i in range(2, 7)], *family("Quite another beginning, longer than the first", 5)]
+    rows = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    one_band = lines.line_signatures(rows).withColumn("line_id", F.col("first")).withColumn("bands", F.array(F.lit(1).cast("long")))
+    groups = collections.defaultdict(set)
+    for r in connected_components(lines.similar_lines(one_band, rows)).collect():
+        groups[r.component].add(r.node)
+    assert dict(groups) == {1: set(range(1, 7)), 12: set(range(12, 17))}
+
+
 def test_encoding_equals_the_library(docs):
     import sentencepiece
 

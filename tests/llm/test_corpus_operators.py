@@ -118,6 +118,12 @@ def test_similar_lines_meet_whatever_line_heads_their_band(spark):
     assert dict(groups) == {1: set(range(1, 7)), 12: set(range(12, 17))}
 
 
+def test_lines_that_differ_late_in_a_word_stay(spark):
+    texts = [f"Download the full report at https://example.org/reports/{year}" for year in (2023, 2024)]  # made up
+    out = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(texts))
+
+
 def test_encoding_equals_the_library(docs):
     import sentencepiece
 

@@ -124,6 +124,13 @@ def test_lines_that_differ_late_in_a_word_stay(spark):
     assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(texts))
 
 
+def test_repeated_lines_need_no_spaces_or_many_words(spark):
+    # Invented documents that share two lines and a chance word.
+    docs = [f"And.\n未经许可不得转载本网站的任何内容\nAll rights reserved.\n{own}" for own in ("first", "second")]
+    out = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(docs)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {0: docs[0], 1: "And.\nsecond"}
+
+
 def test_encoding_equals_the_library(docs):
     import sentencepiece
 

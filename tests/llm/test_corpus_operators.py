@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weft.llm import exact_copies, hidden_states, lines, mixing, near_copies, pieces, quality, repeats, shards, urls
 from weft.llm.components import connected_components
 
@@ -165,6 +166,15 @@ def test_mixing_keeps_to_the_limit_and_the_budget(spark):
     assert once.where("source != 'big'").count() == 100
 
 
+def test_small_sources_repeat_and_nothing_is_lost(spark):
+    sources = ["hot"] * 990 + [f"s{i % 20}" for i in range(2000)] + ["tiny"] * 3
+    docs = spark.createDataFrame([(i, f"a b c d{i}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    rows = corpus_pipeline.mix(spark, docs, "").toPandas()
+    times = rows.groupby("doc_id").size()
+    assert len(times) == len(sources) and times.max() == 4 and (rows.source == "tiny").sum() == 12
+    assert (rows.source == "hot").sum() == 990 and (rows.source == "hot").mean() < 0.25
+
+
 def test_shard_table_is_even_and_stable():
     names = [f"n{i}" for i in range(10)]
     table, fewer = shards.fill_table(names, 1009), shards.fill_table(names[:-1], 1009)

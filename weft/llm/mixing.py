@@ -9,7 +9,7 @@ whole passes first, then the start of one more pass until the source's part of t
 
 from __future__ import annotations
 
-from math import log2
+from math import log, log2
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,3 +120,24 @@ def sample_mix(docs: DataFrame, budget_share: float, seed: int = 0) -> DataFrame
     """The rows of ``docs`` drawn for ``budget_share`` of its words, none twice: large sources give way first."""
     drawn = mix_sources(docs, budget_share, max_repeats=1.0, seed=seed).select("doc_id")
     return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)
+
+
+def repeat_small_sources(docs: DataFrame, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
+    """``docs`` with every row at least once, and rows of smaller sources up to ``max_repeats`` times.
+
+    The largest source is read once and the smallest as often as the limit and an even mix allow; the
+    others lie between, by one exponent. A part of a pass is drawn row by row. A null source is a source of
+    its own, and rows without words or an id are kept as well.
+    """
+    sizes = source_sizes(count_words(docs))
+    most, least = sizes.agg(F.max("words"), F.min("words")).first()
+    if most == least:
+        return docs
+    power = min(1.0, log(max_repeats) / log(most / least))
+    passes = sizes.select(F.col("source").alias("_of"), F.least(
+        F.pow(F.lit(most) / F.col("words"), F.lit(power)), F.lit(float(max_repeats))).alias("_passes"))
+    part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    whole = F.floor("_passes")
+    times = F.coalesce(whole + F.when(part < F.col("_passes") - whole, 1).otherwise(0), F.lit(1)).cast("int")
+    return docs.join(passes, docs["source"].eqNullSafe(passes["_of"]), "left").withColumn(
+        "_pass", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)

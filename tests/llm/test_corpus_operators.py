@@ -196,6 +196,14 @@ def test_url_rules_and_list(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_documents_without_an_id_pass_the_stages(spark):
+    rows = [(None, "no id but clean text", "a"), (1, "some other text", "a"), (2, "some other text", "a"), (3, "b " * 9, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = near_copies.drop_near_copies(docs)
+    assert {r.doc_id for r in left.collect()} == {None, 1, 3}
+    assert {r.doc_id for r in corpus_pipeline.mix(spark, left, "").collect()} == {None, 1, 3}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for run in (exact_copies.mark_exact_copies, quality.rule_ledger, near_copies.near_copy_groups, lines.drop_repeated_lines,

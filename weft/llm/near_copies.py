@@ -151,6 +151,10 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of near copies, the one with the smallest id."""
-    keep = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi")
+    """``docs`` with one document left of each group of near copies, the one with the smallest id.
+
+    Rows without an id are kept.
+    """
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    gone = near_copy_groups(docs).groupBy("doc_id").agg(stays.alias("stays")).where("not stays")
+    return docs.join(gone, "doc_id", "left_anti")

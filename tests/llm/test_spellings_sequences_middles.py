@@ -82,8 +82,8 @@ def test_token_files_give_the_ids_back(spark, docs):
         assert held == -(-r.n_tokens // 16) and r["first"] == len(flat)
         for k in reversed(range(held)):
             tokens, mask = sequences.sequence(reader, k)
-            assert len(tokens) == len(mask) == 16 and not tokens.flags.owndata and (mask > 0).sum() == min(16, r.n_tokens - 16 * k)
-        flat += [x for k in range(held) for x, m in zip(*sequences.sequence(reader, k)) if m]
+            assert len(tokens) == len(mask) == 16 and not tokens.flags.owndata and mask.true_count == min(16, r.n_tokens - 16 * k)
+        flat += [x for k in range(held) for x, m in zip(*sequences.sequence(reader, k)) if m.as_py()]
     assert flat == sum(ids, [])
 
 

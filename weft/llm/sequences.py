@@ -1,12 +1,14 @@
 """Token ids packed into sequences of equal length, in Arrow files that are read without copying.
 
 The ids of all documents, in order of document id, are cut into rows of a fixed-size list. Beside
-them lies a mask of the same shape: 0 for padding, 1 for a token, 2 for the first token of a
-document. All record batches of a file but the last have the same number of rows, so the place of any sequence in
-a file is known, and a memory map gives its ids and mask as they lie on disk.
-
-A text is encoded in units, cut where white space follows a visible ASCII character. No token of a byte-level
-vocabulary that splits words before white space crosses such a cut, so each unit is encoded once and remembered.
+them lies a mask of the same shape, one bit per id, that tells ids from padding; two short lists name
+the documents that begin in a sequence and where. All record batches of a file but the last have the
+same number of rows, so the place of any sequence is known, and a memory map gives its ids and mask
+as they lie on disk.
+
+A text is encoded in units, cut where white space follows a visible ASCII character. No token of a
+byte-level vocabulary that splits words before white space crosses such a cut, so each unit is
+encoded once and remembered.
 """
 
 from __future__ import annotations
@@ -30,30 +32,52 @@ from weft.session import scratch_path
 #: Tokens in a sequence and sequences in a record batch.
 LENGTH = 2048
 BATCH_ROWS = 256
-PADDING, TOKEN, FIRST = 0, 1, 2
 #: Units remembered by one worker process, and the longest of them in characters: about 100 MB.
 REMEMBERED = 400_000
 REMEMBERED_CHARS = 40
 
 
 class Encoder:
-    """Encodes batches of texts with a tokenizer of the ``tokenizers`` library, given as JSON."""
+    """Encodes batches of texts with a byte-level tokenizer of the ``tokenizers`` library, given as JSON."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.id_type = id_type(self.tokenizer.get_vocab_size())
+        size = self.tokenizer.get_vocab_size()
+        self.id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        #: Bytes of each token: in a byte-level vocabulary every byte is written as one character.
+        self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        sample = " one  two\n\n漢 é's"
+        if self.widths[self.tokenizer.encode(sample, add_special_tokens=False).ids].sum() != len(sample.encode()):
+            raise ValueError("only byte-level vocabularies that leave texts as they are are supported")
         self.memory: dict[str, bytes] = {}
 
     def units(self, units: list[str]) -> list[bytes]:
-        """Packed ids of distinct units."""
+        """Packed ids of distinct units.
+
+        New units that may stand behind each other are encoded as one text, which costs half as much,
+        and the widths of the tokens tell whose they are.
+        """
         memory, more = self.memory, {}
-        new = [u for u in units if u not in memory]
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new, alone = [], []
+        for u in units:
+            if u not in memory:
+                (new if u[0] in " \t\n\v\f\r" and "!" <= u[-1] <= "~" else alone).append(u)
+        joined = ["".join(new[i:i + 1000]) for i in range(0, len(new), 1000)]
+        found = [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast([*joined, *alone], add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, self.id_type), *found[:len(joined)]])
+        ends = np.cumsum(np.fromiter((len(u.encode()) for u in new), np.int64, len(new)))
+        cuts = (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1) * self.id_type.itemsize
+        data, start = ids.tobytes(), 0
+        packed = []
+        for end in cuts.tolist():
+            packed.append(data[start:end])
+            start = end
+        for unit, own in zip([*new, *alone], [*packed, *(f.tobytes() for f in found[len(joined):])]):
             keep = memory if len(unit) <= REMEMBERED_CHARS and len(memory) < REMEMBERED else more
-            keep[unit] = np.array(found.ids, self.id_type).tobytes()
+            keep[unit] = own
         return [memory[u] if u in memory else more[u] for u in units]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,33 +111,31 @@ def encoder(tokenizer: str) -> Encoder:
     return _encoders[key]
 
 
-def id_type(vocabulary: int) -> np.dtype:
-    """The smallest of two types that holds every id."""
-    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-
-
-def pack(chunks: Iterator[tuple[np.ndarray, np.ndarray, pa.Array]], length: int, rows: int, ids_of: np.dtype) -> Iterator[pa.RecordBatch]:
+def pack(chunks: Iterator[tuple[np.ndarray, np.ndarray, pa.Array]], length: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Record batches of ``rows`` sequences from ``(ids, ends of documents, document ids)``; only the last is shorter and padded."""
-    ids, mask, names = np.zeros(0, ids_of), np.zeros(0, np.uint8), pa.array([], pa.int64())
 
-    def batch(ids: np.ndarray, mask: np.ndarray, names: pa.Array) -> pa.RecordBatch:
-        starting = np.add.reduceat(mask == FIRST, np.arange(0, len(mask), length), dtype=np.int32)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)]
-        offsets = pa.array(np.concatenate(([0], np.cumsum(starting))), pa.int32())
-        return pa.RecordBatch.from_arrays([*lists, pa.ListArray.from_arrays(offsets, names)], ["ids", "mask", "doc_ids"])
+    def batch(ids: np.ndarray, starts: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+        more = -len(ids) % length
+        flat = (np.pad(ids, (0, more)), np.arange(len(ids) + more) < len(ids))
+        sequences = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in flat]
+        begun = pa.array(np.searchsorted(starts, np.arange(0, len(ids) + more + 1, length)), pa.int32())
+        lists = [pa.ListArray.from_arrays(begun, x) for x in (names, pa.array(starts % length, pa.int32()))]
+        return pa.RecordBatch.from_arrays([*sequences, *lists], ["ids", "mask", "doc_ids", "doc_starts"])
 
+    ids = starts = names = None
     for new, ends, new_names in chunks:
-        marks = np.full(len(new), TOKEN, np.uint8)
-        marks[np.concatenate(([0], ends[:-1]))] = FIRST
-        ids, mask, names = np.concatenate((ids, new)), np.concatenate((mask, marks)), pa.concat_arrays([names, new_names])
+        new_starts = np.concatenate(([0], ends[:-1]))
+        if ids is None:
+            ids, starts, names = new, new_starts, new_names
+        else:
+            ids, starts, names = np.concatenate((ids, new)), np.concatenate((starts, new_starts + len(ids))), pa.concat_arrays([names, new_names])
         while len(ids) >= length * rows:
             now = length * rows
-            begun = int((mask[:now] == FIRST).sum())
-            yield batch(ids[:now], mask[:now], names[:begun])
-            ids, mask, names = ids[now:], mask[now:], names[begun:]
-    if len(ids):
-        more = -len(ids) % length
-        yield batch(np.pad(ids, (0, more)), np.pad(mask, (0, more)), names)
+            begun = int(np.searchsorted(starts, now))
+            yield batch(ids[:now], starts[:begun], names[:begun])
+            ids, starts, names = ids[now:], starts[begun:] - now, names[begun:]
+    if ids is not None and len(ids):
+        yield batch(ids, starts, names)
 
 
 def write_sequences(docs: DataFrame, tokenizer_file: str, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +170,7 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, path: str, id_col: str
         files, root = FileSystem.from_uri(folder)
         name = f"ids-{place:05d}-{uuid.uuid4().hex[:12]}.arrow"
         writer = None
-        for part in pack(chunks(), length, rows, own.id_type):
+        for part in pack(chunks(), length, rows):
             if writer is None:
                 files.create_dir(root, recursive=True)
                 sink = files.open_output_stream(f"{root}/{name}")
@@ -179,11 +201,11 @@ def open_sequences(file: str) -> pa.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path))
 
 
-def sequence(reader: pa.RecordBatchFileReader, k: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(reader: pa.RecordBatchFileReader, k: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """Ids and mask of the ``k``-th sequence of a file, without a copy."""
     batch, row = divmod(k, reader.get_batch(0).num_rows)
     part = reader.get_batch(batch)
-    return tuple(part.column(c)[row].values.to_numpy() for c in (0, 1))
+    return part.column("ids")[row].values.to_numpy(), part.column("mask")[row].values
 
 
 def read_token_documents(files: DataFrame) -> DataFrame:
@@ -199,13 +221,14 @@ def read_token_documents(files: DataFrame) -> DataFrame:
         doc, start, n, check = None, None, 0, 0
         for k in range(reader.num_record_batches):
             batch = reader.get_batch(k)
-            ids, mask = (batch.column(c).values.to_numpy() for c in (0, 1))
-            size = int(np.count_nonzero(mask))
-            starts = np.flatnonzero(mask == FIRST)
-            ids = ids[:size].astype("<u4")
-            head = int(starts[0]) if len(starts) else size
+            size = batch.column("mask").values.true_count
+            ids = batch.column("ids").values.to_numpy()[:size].astype("<u4")
+            rows = batch.column("doc_starts")
+            length = batch.column("ids").type.list_size
+            starts = (rows.values.to_numpy() + length * rows.value_parent_indices().to_numpy()).tolist()
+            head = starts[0] if starts else size
             n, check = n + head, crc32(ids[:head], check)
-            for own, a, b in zip(batch.column(2).values.to_pylist(), starts.tolist(), [*starts[1:].tolist(), size]):
+            for own, a, b in zip(batch.column("doc_ids").values.to_pylist(), starts, [*starts[1:], size]):
                 if start is not None:
                     yield doc, start, n, check
                 doc, start, n, check = own, first + a, b - a, crc32(ids[a:b])
@@ -225,7 +248,8 @@ def read_token_documents(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _table(rows, names)
 
-    spread = files.select("file", "first").repartition(F.col("file"))
+    # A given number of tasks stays as it is, however short the rows that name the files are.
+    spread = files.select("file", "first").repartition(max(files.count(), 1), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.operators.sequences import last_known
+
 
 def apply_operations(ops: DataFrame, key: str, fields: Sequence[str], op_col: str = "op",
                      ts: str = "ts", tiebreak: str = "op_id") -> DataFrame:
@@ -44,6 +46,24 @@ def apply_operations(ops: DataFrame, key: str, fields: Sequence[str], op_col: st
     )
 
 
+def document_history(ops: DataFrame, key: str, fields: Sequence[str], op_col: str = "op", ts: str = "ts",
+                     tiebreak: str = "op_id", buckets: int | None = None) -> DataFrame:
+    """Every version that a document had, with ``valid_from`` and ``valid_to``.
+
+    Operations apply as in ``apply_operations``. Each applied ``index`` or ``update`` begins a
+    version, which ends with the next operation on the document; the current version has no end. A field's
+    value is the last one that was set: an ``index`` or ``delete`` sets every field, an ``update`` its
+    non-null ones. A document with very many operations is spread over buckets of time.
+    """
+    resets = F.col(op_col).isin("index", "delete")
+    # A null inside a struct is a value that was set; a null struct is a field left alone.
+    marked = ops.select(key, ts, tiebreak, op_col, F.when(resets, F.col(op_col)).alias("_reset"),
+                        *[F.when(resets | F.col(f).isNotNull(), F.struct(F.col(f).alias("v"))).alias(f) for f in fields])
+    known = last_known(marked, [key], [ts, tiebreak], ["_reset", *fields], next_time="valid_to", buckets=buckets)
+    versions = known.where((F.col(op_col) != "delete") & (F.col("_reset") == "index"))
+    return versions.select(tiebreak, key, *[F.col(f"{f}.v").alias(f) for f in fields], F.col(ts).alias("valid_from"), "valid_to")
+
+
 def upsert_documents(docs: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Index documents: a new document replaces the stored one with the same id."""
     kept = docs.join(new.select(key), key, "left_anti")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.operators.sequences import last_known
+
 # A side is broadcast only when it is proven to hold at most this many rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -102,3 +104,22 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
 def shuffle_join(left: DataFrame, right: DataFrame, on, how: str = "full") -> DataFrame:
     """Reduce-side (sort-merge) join of two large inputs on their key."""
     return left.join(right.hint("merge"), on, how)
+
+
+def asof_join(facts: DataFrame, events: DataFrame, key: str, fact_time: str, event_time: str, tiebreak: str,
+              values: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Every row of ``facts`` with ``values`` of the key's last event that is not later than the row.
+
+    Of events at the same time the one with the greatest ``tiebreak`` counts; ``values`` are null
+    where there is none, and for facts without a key or time. Facts and events are put in one order
+    of time and each event is carried forward to the facts after it, so nothing is paired that does not
+    belong together, and a key with any share of the rows is spread over buckets of time.
+    """
+    fact, event = F.struct(*[F.col(c) for c in facts.columns]), F.struct(*[F.col(c) for c in values])
+    # At equal times events come first, so a fact finds them.
+    left = facts.select(F.col(key).alias("_key"), F.col(fact_time).alias("_at"), F.lit(1).alias("_kind"), fact.alias("_fact"))
+    right = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(event_time).alias("_at"), F.lit(0).alias("_kind"), F.col(tiebreak).alias("_tie"), event.alias("_event"))
+    rows = left.unionByName(right, allowMissingColumns=True)
+    known = last_known(rows, ["_key"], ["_at", "_kind", "_tie"], ["_event"], buckets=buckets)
+    return known.where(F.col("_fact").isNotNull()).select("_fact.*", *[F.col(f"_event.{v}").alias(v) for v in values])

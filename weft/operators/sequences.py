@@ -137,3 +137,36 @@ def sessionize(df: DataFrame, key: str, time_col: str, tiebreak: str, idle_secon
         F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
         F.count(F.lit(1)).cast("bigint").alias("views"),
     ).select(key, "session_start", "session_end", "views")
+
+
+def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+               next_time: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Replace each of ``columns`` by its last non-null value up to and including the row, per key in ``order``.
+
+    The first column of ``order`` is a time or a number. With ``next_time``, a column of that name
+    holds the value of it in the key's next row, null for the last one. What earlier and
+    later buckets of a key hold comes from the small table of one row per key and bucket. Rows whose
+    time is null form a sequence of their own; those with a null key are carried within a bucket only.
+    """
+    first = order[0]
+    micros = F.unix_micros(first) if df.schema[first].dataType.typeName() == "timestamp" else F.col(first).cast("bigint")
+    timed = df.withColumn("_t", micros)
+    stats = order_stats(timed, "_t")
+    if buckets is None:
+        buckets = max(1, -(-stats[2] // ROWS_PER_BUCKET))
+    b = _bucketed(timed, "_t", buckets, stats).drop("_t")
+    rows = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    upto = rows.rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumns({c: F.last(c, ignorenulls=True).over(upto) for c in columns}
+                          | ({next_time: F.lead(first).over(rows)} if next_time else {}))
+    if buckets == 1:
+        return local.drop("_bucket")
+    held = b.groupBy(*keys, "_bucket").agg(
+        F.min(first).alias("_first"),
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("_value")))).alias(f"_last_{c}") for c in columns])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    carry = held.select(*keys, "_bucket", F.min("_first").over(after).alias("_later"),
+                        *[F.last(f"_last_{c}", ignorenulls=True).over(before).getField("_value").alias(f"_last_{c}") for c in columns])
+    known = {c: F.coalesce(c, f"_last_{c}") for c in columns} | ({next_time: F.coalesce(next_time, "_later")} if next_time else {})
+    return local.join(carry, [*keys, "_bucket"], "left").withColumns(known).drop("_bucket", "_later", *[f"_last_{c}" for c in columns])

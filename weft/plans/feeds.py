@@ -33,6 +33,16 @@ def reader_timelines(spark: SparkSession, base_dir: str, per_author: int = 5) ->
     return G.timelines(posts, edges, per_author)
 
 
+def suggest_follows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """Five accounts for each user to follow: those that most of the accounts they follow follow."""
+    return G.suggest_accounts(G.follow_state(read_table(spark, base_dir, "follow_log")), n)
+
+
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How influential each user is: being followed by influential users counts more."""
+    return G.influence(G.follow_state(read_table(spark, base_dir, "follow_log")))
+
+
 _EDGES = """
 WITH l AS (SELECT * FROM follow_log),
 p AS (SELECT follower, followee,
@@ -57,3 +67,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY ts DESC, post_id
 SELECT e.follower AS reader, r.author, r.rn AS rank, r.post_id, r.ts, r.content
 FROM e JOIN r ON r.author = e.followee WHERE r.rn <= 5
 """
+
+SUGGEST_FOLLOWS_SQL = _EDGES + """,
+f AS (SELECT follower, followee FROM e WHERE follower <> followee),
+c AS (SELECT a.follower AS user_id, b.followee AS candidate, count(*) AS common
+      FROM f a JOIN f b ON b.follower = a.followee WHERE a.follower <> b.followee
+        AND NOT EXISTS (SELECT 1 FROM f WHERE f.follower = a.follower AND f.followee = b.followee) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common DESC, candidate)::INTEGER AS position FROM c)
+SELECT user_id, position, candidate, common FROM r WHERE position <= 5
+"""

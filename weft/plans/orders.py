@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from weft.functions.time import utc_text
 from weft.operators.aggregates import copies_once
-from weft.operators.joins import broadcast_if_small, latest_per_key, lookup_join
-from weft.operators.pairs import co_purchase, dense_adjacency, sparse_adjacency
+from weft.operators.joins import asof_join, broadcast_if_small, latest_per_key, lookup_join
+from weft.operators.pairs import bought_together, co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
@@ -114,6 +114,22 @@ def dense_user_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
     return dense_adjacency(purchases(spark, base_dir), "user_id", "product_id")
 
 
+def order_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with the last page that its buyer viewed before it, to credit pages with sales.
+
+    An order is placed when its first item is. Views count by the time they happened, however late they arrived.
+    """
+    placed = read_table(spark, base_dir, "order_events").groupBy("order_id", "user_id").agg(F.min("event_time").alias("ordered_at"))
+    views = read_table(spark, base_dir, "page_views").select("user_id", "view_id", "url", F.col("ts").alias("viewed_at"))
+    return asof_join(placed, views, "user_id", "ordered_at", "viewed_at", "view_id", ["view_id", "url", "viewed_at"])
+
+
+def goods_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs that are ordered together, with how much more often than by chance, for cross-selling."""
+    found = bought_together(read_table(spark, base_dir, "order_events"), "product_id", "order_id")
+    return found.toDF("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
+
+
 def tumbling_amount_sum(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
     """Items and summed amount per product and tumbling event-time window; nothing dropped."""
     items = order_items(spark, base_dir).where(F.col("product_id").isNotNull())
@@ -534,3 +550,22 @@ FROM (SELECT DISTINCT * FROM page_views)
 UNION ALL
 SELECT 'order', seq, user_id, event_time, product_id, amount FROM (SELECT DISTINCT * FROM order_events)
 """
+
+ORDER_LAST_PAGE_SQL = """
+WITH o AS (SELECT order_id, user_id, min(event_time) AS ordered_at FROM order_events GROUP BY ALL),
+m AS (SELECT o.order_id, o.user_id, v.view_id, v.url, v.ts,
+        row_number() OVER (PARTITION BY o.order_id, o.user_id ORDER BY v.ts DESC, v.view_id DESC) AS rn
+      FROM o JOIN (SELECT DISTINCT * FROM page_views) v ON v.user_id = o.user_id AND v.ts <= o.ordered_at)
+SELECT o.order_id, o.user_id, o.ordered_at, m.view_id, m.url, m.ts AS viewed_at
+FROM o LEFT JOIN m ON m.order_id = o.order_id AND m.user_id = o.user_id AND m.rn = 1
+"""
+
+GOODS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_events WHERE product_id IS NOT NULL),
+c AS (SELECT product_id, count(*) AS n FROM h GROUP BY ALL),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM p JOIN c a ON a.product_id = product_a JOIN c b ON b.product_id = product_b
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weft.operators import cells as C
 from weft.operators import search as S
 from weft.operators.aggregates import copies_once
-from weft.operators.documents import apply_operations
+from weft.operators.documents import apply_operations, document_history
 from weft.operators.ordering import paginate
 from weft.session import scratch_path
 from weft.sources.tables import read_table
@@ -32,6 +32,11 @@ def profile_docs_state(spark: SparkSession, base_dir: str, table_path: str | Non
     return spark.read.parquet(path)
 
 
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every person document and when it held, to look up how a person was recorded at any time."""
+    return document_history(read_table(spark, base_dir, "profile_docs"), "doc_id", DOC_FIELDS)
+
+
 def postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term postings of the text fields of current documents."""
     return S.build_postings(current_documents(spark, base_dir), "doc_id", TEXT_FIELDS)
@@ -170,3 +175,15 @@ c AS (
   UNION ALL SELECT doc_id, 'f2', 'say', updated_at, say FROM d)
 SELECT row_key, family, qualifier, (epoch_us(updated_at) // 1000)::BIGINT AS ts, value FROM c WHERE value IS NOT NULL
 """
+
+PROFILE_HISTORY_SQL = """
+WITH o AS (SELECT *, lead(ts) OVER w AS valid_to, count(*) FILTER (WHERE op <> 'update') OVER w AS run,
+             last_value(CASE WHEN op <> 'update' THEN op END IGNORE NULLS) OVER w AS reset
+           FROM profile_docs WINDOW w AS (PARTITION BY doc_id ORDER BY ts, op_id))
+SELECT op_id, doc_id, last_value(id IGNORE NULLS) OVER r AS id, last_value(name IGNORE NULLS) OVER r AS name,
+       last_value(age IGNORE NULLS) OVER r AS age, last_value(sex IGNORE NULLS) OVER r AS sex,
+       last_value(address IGNORE NULLS) OVER r AS address, last_value(phone IGNORE NULLS) OVER r AS phone,
+       last_value(email IGNORE NULLS) OVER r AS email, last_value(say IGNORE NULLS) OVER r AS say,
+       ts AS valid_from, valid_to
+FROM o WHERE reset = 'index' AND op <> 'delete' WINDOW r AS (PARTITION BY doc_id, run ORDER BY ts, op_id)
+"""

@@ -81,3 +81,21 @@ def is_json_object(value: Column) -> Column:
 def read_double(text: Column) -> Column:
     """A decimal number as a double; null for other text, also for forms that a cast takes, like ``41d`` or ``NaN``."""
     return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
+def escape_field(text: Column) -> Column:
+    """``text`` for a delimited file that is read line by line: null and line breaks become two-character marks.
+
+    A backslash is always followed by ``b`` (itself), ``n``, ``r`` or ``N`` (null), so ``unescape_field`` gives every text back.
+    """
+    for plain, mark in (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(mark))
+    return F.coalesce(text, F.lit("\\N"))
+
+
+def unescape_field(text: Column) -> Column:
+    """The text from which ``escape_field`` made ``text``."""
+    plain = text
+    for char, mark in (("\n", "\\n"), ("\r", "\\r"), ("\\", "\\b")):
+        plain = F.replace(plain, F.lit(mark), F.lit(char))
+    return F.when(text != "\\N", plain)

@@ -96,7 +96,7 @@ def suggest_accounts(edges: DataFrame, n: int = 5, block: int = DEFAULT_BLOCK) -
     the smaller id. Every path over an account counts, also over the most popular ones: their followers are
     split into blocks, and paths are counted where they arise before they are shuffled.
     """
-    e = edges.where("follower != followee").select("follower", "followee").distinct()
+    e = materialize(edges.where("follower != followee").select("follower", "followee").distinct(), "follow-edges")
     first = e.select(F.col("followee").alias("via"), F.col("follower").alias("user_id"))
     second = e.select(F.col("follower").alias("via"), F.col("followee").alias("candidate"))
     paths = blocked_fanout(first, second, "via", "user_id", block).where("user_id != candidate").select(

@@ -3,10 +3,8 @@
 Batch reports read the table directly. Streaming jobs read the views as a
 stream of landed files in arrival order (``arrived_at``, then ``view_id``),
 keep their state and read position in a checkpoint, and write through
-exactly-once ``foreachBatch`` sinks, so a retried or restarted batch changes
-nothing. Re-sent views repeat the whole row, so streams drop repeats by
-``(view_id, arrived_at)`` under a watermark on ``arrived_at``: the state for a
-view is released once the watermark passes it.
+exactly-once sinks, so a retried or restarted batch changes nothing. Re-sent
+views repeat the whole row and count once.
 """
 
 from __future__ import annotations

@@ -10,7 +10,9 @@ from weft.operators.features import category_index, drop_missing, min_max_scale,
 from weft.functions.time import utc_text
 from weft.operators.joins import broadcast_if_small
 from weft.session import scratch_path
-from weft.sources.tables import read_table
+from weft.sinks.files import write_exact
+from weft.sources.files import load_table
+from weft.sources.tables import read_table, schema_of
 
 GOODS_KEYS = ["product_id", "updated_at"]
 CATEGORY_COLUMNS = ["brand", "type"]
@@ -120,6 +122,20 @@ def export_sequence_file(spark: SparkSession, base_dir: str, out_path: str | Non
     return back.toDF(["key", "value"])
 
 
+def goods_table_load(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Export the goods as delimited text and load them into a typed catalog table, in two loads.
+
+    Without a name the table is new in every run, so a run that is tried again never finds the rows of the first.
+    """
+    root = scratch_path(spark, "goods-table")
+    name = table or "goods_" + root.rsplit("-", 1)[-1]
+    second = F.pmod(F.xxhash64("product_id"), F.lit(2)) == 1
+    for load, rows in (("first", ~second), ("second", second)):
+        write_exact(goods(spark, base_dir).where(rows), f"{root}/{load}")
+        loaded = load_table(spark, name, schema_of("goods"), f"{root}/{load}", f"{root}/table")
+    return loaded
+
+
 _CLEAN_CTE = """
 WITH u AS (SELECT product_id, updated_at, product_name, type, replace(brand, '"', '') AS brand,
                   replace(size, '"', '') AS size, replace(price, '"', '') AS price, manufacturer FROM goods),
@@ -174,3 +190,5 @@ SELECT product_id, updated_at,
             coalesce(strftime(updated_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '')) AS line
 FROM goods
 """
+
+GOODS_TABLE_LOAD_SQL = "SELECT * FROM goods"

@@ -25,7 +25,8 @@ from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
 from weft.streaming.lateness import final_windows, late_rows, windows_sink
-from weft.streaming.sinks import first_deliveries, insert_new_rows, read_committed
+from weft.streaming.sinks import append_rows, appended_rows, first_deliveries, insert_new_rows, read_committed
+from weft.streaming.windows import event_time_window_counts as closed_window_counts
 
 ORDER_COLUMNS = ["seq", "order_id", "user_id", "product_id", "amount", "price", "event_time", "arrived_at"]
 
@@ -295,6 +296,25 @@ WINDOW_SUMMARY_SCHEMA = (
 )
 
 
+def live_window_counts(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+    """Ten-second counts per product over the landed order rows; returns the windows closed so far.
+
+    Spark's watermark follows the largest event time by ten seconds and moves between batches only. A window is
+    appended once, when the watermark passes its end, and its state is freed.
+    """
+    rows = read_landed(spark, landing, schema_of("order_events")).where("product_id is not null")
+    counts = closed_window_counts(rows, ["product_id"], "event_time", "10 seconds", "10 seconds")
+    append_rows(counts, target, checkpoint)
+    return appended_rows(spark, target, counts.schema)
+
+
+def event_time_window_stream(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
+    """Ten-second counts per product from a live stream of order rows, each window emitted once when it closes."""
+    root = scratch_path(spark, "window-stream")
+    land_in_order(order_items(spark, base_dir), "seq", n_files, f"{root}/landing")
+    return live_window_counts(spark, f"{root}/landing", f"{root}/windows", f"{root}/checkpoint")
+
+
 def apply_per_window(items: DataFrame, size_ms: int, delay_ms: int,
                      fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, whole_groups: bool = False) -> DataFrame:
     """Run ``fn`` over all accepted rows of each closed (product, window) group.

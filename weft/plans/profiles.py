@@ -11,7 +11,12 @@ from weft.operators.aggregates import copies_once
 from weft.operators.documents import apply_operations, document_history
 from weft.operators.ordering import paginate
 from weft.session import scratch_path
-from weft.sources.tables import read_table
+from weft.sinks.files import write_exact
+from weft.sources.files import read_exact
+from weft.sources.tables import read_table, schema_of
+from weft.streaming.replay import land_in_order, read_landed, run_available
+from weft.streaming.sinks import append_rows, appended_rows, read_committed, write_together
+from weft.streaming.text import stream_sql
 
 DOC_FIELDS = ["id", "name", "age", "sex", "address", "phone", "email", "say"]
 TEXT_FIELDS = ["name", "address", "say"]
@@ -118,6 +123,48 @@ def profile_rows_to_cells(spark: SparkSession, base_dir: str, n_files: int = 4,
     return spark.table(name).select(*C.CELL_COLUMNS)
 
 
+PERSON_RECORDS = "op_id BIGINT, id BIGINT, name STRING, age INT"
+NAME_PUTS = "op_id BIGINT, row_key STRING, ts TIMESTAMP, name STRING"
+
+
+def select_people(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                  query: str = "SELECT * FROM people WHERE age > 20") -> DataFrame:
+    """Run ``query`` on the delimited person records that land in a folder, each once; returns all rows so far."""
+    people = read_exact(spark, landing, PERSON_RECORDS, stream=True)
+    chosen = stream_sql(people, "people", query)
+    append_rows(chosen, target, checkpoint)
+    return appended_rows(spark, target, chosen.schema)
+
+
+def people_over_20_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everyone older than 20 among the indexed persons, by a continuous SQL query over their delimited records."""
+    root = scratch_path(spark, "people")
+    indexed = read_table(spark, base_dir, "profile_docs").where("op = 'index'").select("op_id", "id", "name", "age")
+    write_exact(indexed.repartition(3), f"{root}/landing")
+    return select_people(spark, f"{root}/landing", f"{root}/chosen", f"{root}/checkpoint")
+
+
+def store_puts(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Store the landed puts as cells and copy the names they write to a second table; returns that one.
+
+    Both tables get a batch together or not at all, so stops and retries leave no name without its put.
+    """
+    puts = lambda batch: batch.where(F.col("op").isin("index", "update"))
+    cells = lambda batch: C.rows_to_cells(puts(batch), "doc_id", CELL_FAMILIES, F.unix_millis("ts"))
+    names = lambda batch: puts(batch).where("name is not null").select("op_id", F.col("doc_id").alias("row_key"), "ts", "name")
+    run_available(read_landed(spark, landing, schema_of("profile_docs")).writeStream
+                  .foreachBatch(write_together(root, {"cells": cells, "names": names}))
+                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return read_committed(spark, f"{root}/names", f"{root}/_commits", NAME_PUTS)
+
+
+def mirror_name_puts(spark: SparkSession, base_dir: str, n_files: int = 3) -> DataFrame:
+    """Every name that was ever put to a person's row, copied to a table of its own while the puts are stored."""
+    root = scratch_path(spark, "name-puts")
+    land_in_order(read_table(spark, base_dir, "profile_docs"), ["ts", "op_id"], n_files, f"{root}/landing")
+    return store_puts(spark, f"{root}/landing", root)
+
+
 PROFILE_DOCS_STATE_SQL = """
 WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY ts DESC, op_id DESC) AS rn
                           FROM profile_docs WHERE op IN ('index', 'delete')) WHERE rn = 1 AND op = 'index'),
@@ -187,3 +234,9 @@ SELECT op_id, doc_id, last_value(id IGNORE NULLS) OVER r AS id, last_value(name
        ts AS valid_from, valid_to
 FROM o WHERE reset = 'index' AND op <> 'delete' WINDOW r AS (PARTITION BY doc_id, run ORDER BY ts, op_id)
 """
+
+PEOPLE_OVER_20_SQL = "SELECT op_id, id, name, age FROM profile_docs WHERE op = 'index' AND age > 20"
+
+MIRROR_NAME_PUTS_SQL = """
+SELECT op_id, doc_id AS row_key, ts, name FROM profile_docs WHERE op IN ('index', 'update') AND name IS NOT NULL
+"""

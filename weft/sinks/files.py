@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.text import escape_field
+from weft.sources.files import EXACT_FORMAT
+
 
 def to_delimited_lines(df: DataFrame, sep: str = ",", name: str = "value") -> DataFrame:
     """One text line per row: every column as text, null as an empty field, no quoting."""
@@ -28,6 +31,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False, mo
     out.write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
+def write_exact(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Comma-delimited text, one line per record, from which ``read_exact`` gets every value back as it was."""
+    rows = df.select(*[escape_field(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else f.name for f in df.schema])
+    rows.write.mode(mode).options(**EXACT_FORMAT).csv(path)
+
+
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines."""
     df.write.mode(mode).json(path)

@@ -6,6 +6,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from weft.functions.text import unescape_field
+
+#: Delimited text that keeps every value: texts are escaped, quotes doubled, times carry microseconds and an offset.
+EXACT_FORMAT = {
+    "sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def read_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -28,6 +37,18 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
     return reader.csv(path)
 
 
+def read_exact(spark: SparkSession, path: str, schema: str, stream: bool = False, files_per_trigger: int = 1) -> DataFrame:
+    """Comma-delimited files that ``write_exact`` wrote, as typed rows or as a stream of them.
+
+    Null, the empty text and the text ``null`` stay apart, and no quote, comma or line break shifts a
+    field. Each record is one line, so large files are read by many tasks.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger) if stream else spark.read
+    rows = reader.schema(schema).options(**EXACT_FORMAT).option("mode", "FAILFAST").csv(path)
+    return rows.select(*[unescape_field(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else f.name
+                         for f in StructType.fromDDL(schema)])
+
+
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """JSON lines; the schema is inferred only when none is given."""
     reader = spark.read
@@ -100,6 +121,13 @@ def load_catalog_table(spark: SparkSession, database: str, name: str, schema: st
     return spark.table(f"{database}.{name}")
 
 
+def load_table(spark: SparkSession, table: str, schema: str, path: str, location: str) -> DataFrame:
+    """Append the delimited files under ``path`` to a typed catalog table, created at ``location`` if it is missing."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet LOCATION '{location}'")
+    read_exact(spark, path, schema).write.insertInto(table)
+    return spark.table(table)
+
+
 def table_exists(spark: SparkSession, qualified: str) -> bool:
     """Whether a catalog table exists."""
     return spark.catalog.tableExists(qualified)

@@ -55,6 +55,15 @@ def land_in_order(df: DataFrame, order: str | list[str], n_files: int, root: str
     return dest_root
 
 
+def end_stream(row: DataFrame, root: str) -> None:
+    """Land ``row``, one row far later than all others and empty otherwise, as the last of a replayed stream.
+
+    It moves the watermark past everything that is still open, so that it is closed and emitted. A
+    live stream does without: later rows do the same.
+    """
+    land_in_order(row, row.columns[0], 1, root)
+
+
 def read_landed(spark: SparkSession, root: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """Stream the files landed under ``root`` (all waves) with a declared schema, oldest first."""
     return (

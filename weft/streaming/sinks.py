@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.streaming.replay import run_available
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -167,16 +169,38 @@ def to_jdbc_per_batch(url: str, table: str, properties: dict | None = None) -> C
     return write
 
 
-def mirror_column(target: str, mirror: str, family: str, qualifier: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing a batch of cell puts and a copy of one column's cells.
+def append_rows(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Process all input that has landed and append the rows to Parquet files under ``target``.
 
-    Puts without that column are skipped in the mirror. Both outputs are named
-    by batch id, so a retried batch rewrites the same folders.
+    Spark's log in the target names the files of every batch, so after a stop or a failure no row is
+    lost and none is there twice.
     """
+    run_available(stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+                  .outputMode("append").trigger(availableNow=True).start())
+
+
+def appended_rows(spark: SparkSession, target: str, schema) -> DataFrame:
+    """What ``append_rows`` has written so far."""
+    return spark.read.schema(schema).parquet(target)
+
+
+def write_together(root: str, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes several tables from each batch, all or none of them.
+
+    ``tables`` maps a name to what its table gets of a batch. One marker under ``root/_commits``
+    commits the batch in all tables, so ``read_committed`` never sees a row in one that another lacks.
+    """
+    commits = f"{root}/_commits"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        batch.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).write.mode(
-            "overwrite").parquet(f"{mirror}/batch_id={batch_id}")
+        if path_exists(batch.sparkSession, f"{commits}/{batch_id}"):
+            return
+        rows = batch.persist()
+        try:
+            for name, part in tables.items():
+                part(rows).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+        touch(batch.sparkSession, f"{commits}/{batch_id}")
 
     return write

@@ -1,9 +1,10 @@
-"""Custom per-key state in Structured Streaming (``applyInPandasWithState``).
+"""Per-key state in Structured Streaming.
 
-Rows reach a state function in arbitrary chunks; every function here gathers
-the chunks of a key, sorts them by the key's order column, and carries only a
-few numbers per key in the state store, so state stays bounded by the number
-of live keys, not by rows.
+``expiring_totals`` keeps its state in Spark's own session windows. The others
+run custom code (``applyInPandasWithState``): rows reach a state function in
+arbitrary chunks; each gathers the chunks of a key, sorts them by the key's
+order column, and carries only a few numbers per key in the state store, so
+state stays bounded by the number of live keys, not by rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -23,6 +25,22 @@ def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
 
 
+def expiring_totals(stream: DataFrame, key: str, time_col: str, amount: str, idle_seconds: int) -> DataFrame:
+    """Per-key totals of ``amount`` that restart from zero after more than ``idle_seconds`` without the key.
+
+    ``(key, run_start, run_end, total)``, one row per run of a key, emitted once when the run has
+    expired. Spark keeps one open run per live key and frees it when the watermark passes its end.
+    The stream must come in order of ``time_col`` and carry a watermark on it of a second or so: a
+    row that is exactly ``idle_seconds`` after the last one still finds its run. Totals from before
+    the stream enter it as rows of their own, ahead of the others. Split into batches at
+    any place, the stream gives the same rows.
+    """
+    run = F.session_window(time_col, f"{idle_seconds} seconds")
+    totals = stream.groupBy(key, run.alias("run")).agg(
+        F.min(time_col).alias("run_start"), F.max(time_col).alias("run_end"), F.sum(amount).cast("bigint").alias("total"))
+    return totals.select(key, "run_start", "run_end", "total")
+
+
 def rolling_sum(stream: DataFrame, key: str, value: str, order: str, key_type: str = "BIGINT",
                 value_type: str = "INT") -> DataFrame:
     """Emit the key's running total of ``value`` after every row, in ``order`` (nulls add nothing)."""

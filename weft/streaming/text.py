@@ -20,11 +20,6 @@ def stream_lines(spark: SparkSession, folder: str, recursive: bool = True, files
     return df
 
 
-def stream_csv_table(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> DataFrame:
-    """CSV files landing in ``folder`` as a typed stream table."""
-    return spark.readStream.schema(schema).option("sep", sep).csv(folder)
-
-
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Development-only socket source: it cannot replay, so it gives no delivery guarantee."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()

@@ -18,8 +18,24 @@ def test_either_half_of_the_staged_lines_may_be_empty(spark, tmp_path, lines, va
 
 
 def test_json_objects_and_numbers_are_read_strictly(spark):
-    texts = ['{"a":1}', ' {"a":{"b":2}} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},"b":{"c":1}', "[1]", "3", '{"a":', None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(is_json_object(df.t)).collect()] == [True, True] + [False] * 7
-    df = spark.createDataFrame([(t,) for t in ("41", "4.5", "-1e3", "41d", "NaN", "Infinity", "", None)], "t string")
-    assert [r[0] for r in df.select(read_double(df.t)).collect()] == [41.0, 4.5, -1000.0] + [None] * 5
+    good = ['{"a":1}', ' {"a":{"b":2}} ', "{}", '\n{"a":"it\'s","b":[null,{"c":"\\t"}]}\t', '{"a":1,"a":2}']
+    bad = ['{"a":1} x', 'x {"a":1}', '{"a":1}{"b":2}', '{"a":1},"b":{"c":1}', '{"a":1},"v":{"c":1}', "[1]", "3", "null", "", '{"a":', None,
+           "{'a':1}", '{"a":\'b\'}', '{"a":{"b":[\'c\']}}', '{"a":"b\tc"}', '{"a\n":1}', '{"a":NaN}', "{a:1}", '{"a":1,}', '{"a":01}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = {r[0]: r[1] for r in df.select("t", is_json_object(df.t)).collect()}
+    assert [t for t in got if got[t]] == good and not any(got[t] for t in bad)
+    df = spark.createDataFrame([(t,) for t in ("41", "4.5", "-1e3", "41d", "NaN", "Infinity", "1e400", "", None)], "t string")
+    assert [r[0] for r in df.select(read_double(df.t)).collect()] == [41.0, 4.5, -1000.0] + [None] * 6
+
+
+def test_every_visit_is_decoded_or_quarantined(spark, tmp_path):
+    from weft.plans import topics
+    from weft.sources.tables import schema_of
+
+    # Made-up messages, some of them damaged.
+    texts = ['{"userID": 1}', "{'userID': 1}", '{"userID": "2"} trailing', "", "{}", '{"userID": "a\tb"}']
+    rows = spark.createDataFrame([("visits", 0, i, None, t) for i, t in enumerate(texts)], "topic string, partition int, offset long, msg_key string, msg_value string")
+    rows.selectExpr("*", "timestamp'2025-03-01' AS produced_at").select(*[c.split()[0] for c in schema_of("topic_records").split(", ")]).write.parquet(
+        f"{tmp_path}/topic_records.parquet")
+    assert {r.offset for r in topics.decode_visit_messages(spark, str(tmp_path)).collect()} == {0, 4}
+    assert {(r.offset, r.msg_value) for r in topics.visit_quarantine(spark, str(tmp_path)).collect()} == {(i, texts[i]) for i in (1, 2, 3, 5)}

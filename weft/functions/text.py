@@ -72,25 +72,32 @@ def wildcard_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + "\\z"
 
 
+#: What Spark's JSON functions allow beyond the standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false"}
+
+
 def is_json_object(value: Column) -> Column:
-    """True when the whole text is one valid JSON object: not an array or a number, and nothing after it."""
-    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit(',"_end_":1}')))
-    return F.coalesce(F.json_object_keys(value).isNotNull() & (wrapped == F.array(F.lit("v"), F.lit("_end_"))), F.lit(False))
+    """True when the whole text is one valid JSON object by the standard: no other value, and nothing before or after it."""
+    # Inside another object, the text fills the one place of a value only if it is exactly one value.
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"_end_":1}')), "map<string,string>", STRICT_JSON)
+    return F.coalesce(value.rlike(r"^[ \t\n\r]*\{") & (F.map_keys(wrapped) == F.array(F.lit("v"), F.lit("_end_"))), F.lit(False))
 
 
 def read_double(text: Column) -> Column:
-    """A decimal number as a double; null for other text, also for forms that a cast takes, like ``41d`` or ``NaN``."""
-    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    """A decimal number as a double; null for numbers too large for one and for other text, like ``41d`` or ``NaN``."""
+    number = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 def escape_field(text: Column) -> Column:
-    """``text`` for a delimited file that is read line by line: null and line breaks become two-character marks.
+    """``text`` for a delimited file that is read line by line: nulls, empty texts and line breaks become marks.
 
-    A backslash is always followed by ``b`` (itself), ``n``, ``r`` or ``N`` (null), so ``unescape_field`` gives every text back.
+    A backslash is always followed by ``b`` (itself), ``n``, ``r``, ``N`` (null) or ``e`` (an empty text), so
+    ``unescape_field`` gives every text back.
     """
     for plain, mark in (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")):
         text = F.replace(text, F.lit(plain), F.lit(mark))
-    return F.coalesce(text, F.lit("\\N"))
+    return F.when(text == "", F.lit("\\e")).otherwise(F.coalesce(text, F.lit("\\N")))
 
 
 def unescape_field(text: Column) -> Column:
@@ -98,4 +105,4 @@ def unescape_field(text: Column) -> Column:
     plain = text
     for char, mark in (("\n", "\\n"), ("\r", "\\r"), ("\\", "\\b")):
         plain = F.replace(plain, F.lit(mark), F.lit(char))
-    return F.when(text != "\\N", plain)
+    return F.when(text == "\\e", F.lit("")).when(text != "\\N", plain)

@@ -46,16 +46,18 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str, dim_order: Sequence[C
     return facts.join(broadcast_if_small(one, max_rows), on, "left")
 
 
-def outer_join(left: DataFrame, right: DataFrame, on: str, how: str = "full") -> DataFrame:
-    """Left, right or full outer join on one key; the output key comes from whichever side has it."""
-    l = left.alias("l")
-    r = right.alias("r")
-    joined = l.join(r, F.col(f"l.{on}") == F.col(f"r.{on}"), how)
-    key = F.coalesce(F.col(f"l.{on}"), F.col(f"r.{on}")).alias(on)
-    others = [F.col(f"l.{c}") for c in left.columns if c != on] + [
-        F.col(f"r.{c}") for c in right.columns if c != on
-    ]
-    return joined.select(key, *others)
+def outer_join(left: DataFrame, right: DataFrame, on: str, how: str = "full", fill: dict | None = None) -> DataFrame:
+    """Left, right or full outer join on one key; the output key comes from whichever side has it.
+
+    ``fill`` gives the values that columns take in rows to which their side adds nothing; a null that
+    a side does hold stays null.
+    """
+    sides = {"l": left.withColumn("_here", F.lit(True)), "r": right.withColumn("_here", F.lit(True))}
+    joined = sides["l"].alias("l").join(sides["r"].alias("r"), F.col(f"l.{on}") == F.col(f"r.{on}"), how)
+    filled = lambda side, c: F.when(F.col(f"{side}._here").isNull(), F.lit(fill[c])).otherwise(F.col(f"{side}.{c}")).alias(c)
+    others = [filled(side, c) if fill and c in fill else F.col(f"{side}.{c}")
+              for side, df in (("l", left), ("r", right)) for c in df.columns if c != on]
+    return joined.select(F.coalesce(F.col(f"l.{on}"), F.col(f"r.{on}")).alias(on), *others)
 
 
 def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,

@@ -19,8 +19,9 @@ from weft.operators.aggregates import copies_once
 from weft.operators.sequences import sessionize
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
-from weft.streaming.replay import land_in_order, read_landed, run_available
-from weft.streaming.sinks import committed_batches, first_deliveries, latest_snapshot, upsert_totals
+from weft.streaming.replay import end_stream, land_in_order, read_landed, run_available
+from weft.streaming.sinks import append_rows, appended_rows, committed_batches, first_deliveries, latest_snapshot, upsert_totals
+from weft.streaming.state import expiring_totals
 
 ARRIVAL = ["arrived_at", "view_id"]
 VIEW_KEYS = ["view_id", "arrived_at"]  # copies of a view share both
@@ -194,6 +195,32 @@ def _latest_session(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
     return best.select("user_id", "session_start", "_b.session_end", "_b.views")
 
 
+def live_view_sessions(spark: SparkSession, landing: str, target: str, checkpoint: str, idle_seconds: int = 30) -> DataFrame:
+    """Add the landed views to the live sessions; returns the sessions that have ended so far.
+
+    Views come in order of arrival, and a view that is sent again repeats its time, so a second of watermark
+    is enough to count it once and to free users as soon as they are idle for ``idle_seconds``.
+    """
+    arrived = read_landed(spark, landing, schema_of("page_views")).select(*VIEW_KEYS, "user_id")
+    once = arrived.withWatermark("arrived_at", "1 second").dropDuplicates(VIEW_KEYS).withColumn("views", F.lit(1))
+    append_rows(expiring_totals(once, "user_id", "arrived_at", "views", idle_seconds), target, checkpoint)
+    ended = appended_rows(spark, target, "user_id BIGINT, run_start TIMESTAMP, run_end TIMESTAMP, total BIGINT")
+    return ended.toDF("user_id", "session_start", "session_end", "views")
+
+
+def user_view_sessions_live(spark: SparkSession, base_dir: str, n_files: int = 3) -> DataFrame:
+    """Per-user view sessions kept by a live stream that frees the state of users idle for 30 seconds."""
+    table = read_table(spark, base_dir, "page_views")
+    last = table.agg(F.max("arrived_at")).first()[0]
+    root = scratch_path(spark, "live-sessions")
+    landing = land_views(spark, base_dir, n_files, f"{root}/landing")
+    if last is not None:
+        end = F.timestamp_micros(F.unix_micros(F.lit(last)) + 86_400_000_000)
+        columns = sorted(table.schema, key=lambda f: f.name != "arrived_at")
+        end_stream(spark.range(1).select(*[(end if f.name == "arrived_at" else F.lit(None).cast(f.dataType)).alias(f.name) for f in columns]), landing)
+    return live_view_sessions(spark, landing, f"{root}/sessions", f"{root}/checkpoint")
+
+
 def land_views(spark: SparkSession, base_dir: str, n_files: int, root: str) -> str:
     """Land the page views as a replayable stream (arrival order) under ``root``."""
     return land_in_order(read_table(spark, base_dir, "page_views"), ARRIVAL, n_files, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import read_double
+from weft.functions.udfs import register_sql_function
 from weft.operators.features import category_index, drop_missing, min_max_scale, one_hot_long, strip_quotes
 from weft.functions.time import utc_text
 from weft.operators.joins import broadcast_if_small
@@ -95,6 +96,15 @@ def distinct_goods_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return goods(spark, base_dir).select("type", "brand").distinct()
 
 
+def goods_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products per goods type whatever its case, by SQL with the case functions ``upper_case`` and ``lower_case``."""
+    register_sql_function(spark, "upper_case", "s STRING", "STRING", "upper(s)")
+    register_sql_function(spark, "lower_case", "s STRING", "STRING", "lower(s)")
+    return spark.sql("""
+        SELECT lower_case(type) AS type, count(DISTINCT product_id) AS products, count(DISTINCT type) AS spellings
+        FROM {goods} GROUP BY lower_case(type)""", goods=goods(spark, base_dir))
+
+
 def delimited_line(cols: list, sep: str = ",") -> F.Column:
     """One text line of the columns joined by ``sep``, each null as an empty field (no quoting)."""
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
@@ -192,3 +202,7 @@ FROM goods
 """
 
 GOODS_TABLE_LOAD_SQL = "SELECT * FROM goods"
+
+GOODS_PER_TYPE_SQL = """
+SELECT lower(type) AS type, count(DISTINCT product_id) AS products, count(DISTINCT goods.type) AS spellings FROM goods GROUP BY lower(goods.type)
+"""

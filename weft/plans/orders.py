@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.time import utc_text
+from weft.functions.time import utc_date, utc_text
 from weft.operators.aggregates import copies_once
 from weft.operators.joins import asof_join, broadcast_if_small, latest_per_key, lookup_join
 from weft.operators.pairs import bought_together, co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
 from weft.session import scratch_path
+from weft.sinks.files import write_partitioned
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
 from weft.streaming.lateness import final_windows, late_rows, windows_sink
@@ -365,19 +366,56 @@ def apply_per_window_function(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing, ingest, sinks
 
-def orders_to_topic_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed JSON messages, one per seq; null fields are written as JSON null."""
-    items = order_items(spark, base_dir)
+def order_messages(rows: DataFrame) -> DataFrame:
+    """Keyed JSON messages, one per order row; null fields are written as JSON null."""
     body = F.struct(
         "seq", "order_id", "user_id", "product_id", "amount", "price",
         utc_text("event_time", "iso").alias("event_time"),
     )
-    return items.select(
+    return rows.select(
         "seq", F.col("user_id").cast("string").alias("msg_key"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("msg_value"),
     )
 
 
+def publish_orders(spark: SparkSession, landing: str, topic: str, checkpoint: str) -> DataFrame:
+    """Append a message for every landed order row to the topic's files; returns what a consumer reads.
+
+    A row that is delivered again is published again, so consumers drop repeats by ``seq``.
+    """
+    messages = order_messages(read_landed(spark, landing, schema_of("order_events")))
+    append_rows(messages, topic, checkpoint)
+    return copies_once(appended_rows(spark, topic, messages.schema))
+
+
+def orders_to_topic_json(spark: SparkSession, base_dir: str, n_files: int = 2) -> DataFrame:
+    """Publish the order stream to a topic as keyed JSON messages and read them back as a consumer."""
+    root = scratch_path(spark, "order-topic")
+    land_in_order(read_table(spark, base_dir, "order_events"), "seq", n_files, f"{root}/landing")
+    return publish_orders(spark, f"{root}/landing", f"{root}/topic", f"{root}/checkpoint")
+
+
+#: Times in the archive keep their microseconds.
+ARCHIVE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def archive_orders(rows: DataFrame, path: str) -> None:
+    """Write order rows as JSON lines, one folder per UTC day of ``event_time``."""
+    write_partitioned(rows.withColumn("order_day", utc_date("event_time")), path, ["order_day"], "json", **ARCHIVE_FORMAT)
+
+
+def restore_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The archived rows with the types they had; a column that is null all day is there too."""
+    return spark.read.schema(schema_of("order_events") + ", order_day DATE").options(**ARCHIVE_FORMAT).json(path)
+
+
+def order_archive_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the order rows by day and restore them from the archive alone."""
+    path = scratch_path(spark, "order-archive")
+    archive_orders(order_items(spark, base_dir), path)
+    return restore_orders(spark, path)
+
+
 def connect_activity(views: DataFrame, orders: DataFrame) -> DataFrame:
     """Merge page views and order items, different in type, into one activity shape (batch or stream)."""
     v = views.select(F.lit("view").alias("kind"), F.col("view_id").alias("source_id"), "user_id",
@@ -589,3 +627,5 @@ SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
        orders_together * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
 FROM p JOIN c a ON a.product_id = product_a JOIN c b ON b.product_id = product_b
 """
+
+ORDER_ARCHIVE_RESTORE_SQL = "SELECT DISTINCT *, event_time::DATE AS order_day FROM order_events"

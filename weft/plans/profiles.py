@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from weft.operators import cells as C
 from weft.operators import search as S
 from weft.operators.aggregates import copies_once
-from weft.operators.documents import apply_operations, document_history
+from weft.operators.documents import apply_operations, document_history, get_documents
+from weft.operators.feeds import follow_state
+from weft.operators.joins import outer_join
 from weft.operators.ordering import paginate
 from weft.session import scratch_path
 from weft.sinks.files import write_exact
@@ -123,6 +125,31 @@ def profile_rows_to_cells(spark: SparkSession, base_dir: str, n_files: int = 4,
     return spark.table(name).select(*C.CELL_COLUMNS)
 
 
+def person_activity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per person on file with what they did; people without activity have counts of 0 and the page ``null``.
+
+    Every table is counted per user before it is joined, so active users weigh no more than others.
+    """
+    table = lambda name: read_table(spark, base_dir, name)
+    count = lambda name: F.count(F.lit(1)).alias(name)
+    views = copies_once(table("page_views")).groupBy(F.col("user_id").alias("id")).agg(
+        count("views"), F.max(F.struct("ts", "view_id", "url")).alias("last"))
+    orders = table("order_events").select(F.col("user_id").alias("id"), "order_id").distinct().groupBy("id").agg(count("orders"))
+    posts = table("blog_posts").groupBy(F.col("author").alias("id")).agg(count("posts"))
+    followers = follow_state(table("follow_log")).groupBy(F.col("followee").alias("id")).agg(count("followers"))
+    people = current_documents(spark, base_dir).select("doc_id", "id", "name")
+    people = outer_join(people, views.select("id", "views", F.col("last.url").alias("last_page")), "id", "left", {"views": 0, "last_page": "null"})
+    for activity, name in ((orders, "orders"), (posts, "posts"), (followers, "followers")):
+        people = outer_join(people, activity, "id", "left", {name: 0})
+    return people.select("doc_id", "id", "name", "views", "last_page", "orders", "posts", "followers")
+
+
+def doc_get_by_id(spark: SparkSession, base_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Current documents with the given ids; without ``ids``, all whose id ends in 6. Unknown ids give no row."""
+    wanted = ids if ids is not None else read_table(spark, base_dir, "profile_docs").select("doc_id").where(F.col("doc_id").endswith("6"))
+    return get_documents(current_documents(spark, base_dir), wanted, "doc_id").select("doc_id", *DOC_FIELDS)
+
+
 PERSON_RECORDS = "op_id BIGINT, id BIGINT, name STRING, age INT"
 NAME_PUTS = "op_id BIGINT, row_key STRING, ts TIMESTAMP, name STRING"
 
@@ -240,3 +267,17 @@ PEOPLE_OVER_20_SQL = "SELECT op_id, id, name, age FROM profile_docs WHERE op = '
 MIRROR_NAME_PUTS_SQL = """
 SELECT op_id, doc_id AS row_key, ts, name FROM profile_docs WHERE op IN ('index', 'update') AND name IS NOT NULL
 """
+
+PERSON_ACTIVITY_SQL = f"""
+WITH d AS ({PROFILE_DOCS_STATE_SQL}),
+v AS (SELECT user_id, count(*) AS n, last(url ORDER BY ts, view_id) AS page FROM (SELECT DISTINCT * FROM page_views) GROUP BY ALL),
+o AS (SELECT user_id, count(DISTINCT order_id) AS n FROM order_events GROUP BY ALL),
+p AS (SELECT author, count(*) AS n FROM blog_posts GROUP BY ALL),
+e AS (SELECT followee, arg_max(action, epoch_us(ts)::HUGEINT * 1000000000 + event_id) AS action FROM follow_log GROUP BY follower, followee),
+f AS (SELECT followee, count(*) AS n FROM e WHERE action = 'follow' GROUP BY ALL)
+SELECT d.doc_id, d.id, d.name, coalesce(v.n, 0) AS views, coalesce(v.page, 'null') AS last_page, coalesce(o.n, 0) AS orders,
+       coalesce(p.n, 0) AS posts, coalesce(f.n, 0) AS followers
+FROM d LEFT JOIN v ON v.user_id = d.id LEFT JOIN o ON o.user_id = d.id LEFT JOIN p ON p.author = d.id LEFT JOIN f ON f.followee = d.id
+"""
+
+DOC_GET_BY_ID_SQL = f"SELECT * EXCLUDE (updated_at) FROM ({PROFILE_DOCS_STATE_SQL}) WHERE doc_id LIKE '%6'"

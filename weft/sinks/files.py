@@ -53,12 +53,12 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
-                      mode: str = "errorifexists") -> None:
-    """One folder per value of the ``by`` columns.
+                      mode: str = "errorifexists", **options: str) -> None:
+    """One folder per value of the ``by`` columns; ``options`` are those of the format.
 
     Rows are clustered first so that a task writes few folders; a folder with many rows is split over several tasks.
     """
-    df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).format(fmt).save(path)
+    df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).format(fmt).options(**options).save(path)
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,

@@ -112,3 +112,22 @@ def test_exact_files_and_a_table_loaded_twice(spark):
         table = load_table(spark, name, schema, f"{root}/files", f"{root}/table")
         assert table.count() == times * len(rows) and table.dtypes == spark.createDataFrame([], schema).dtypes
     assert {r.t for r in spark.sql(f"SELECT t FROM {name}").collect()} == set(ODD_TEXTS)
+
+
+def test_a_late_batch_reads_no_closed_history(spark):
+    """Only the open windows of the batch before are read: without older files, results stay the same."""
+    import glob
+    import os
+
+    from weft.streaming.lateness import final_windows, late_rows, windows_sink
+
+    root = scratch_path(spark, "t-open")
+    write = windows_sink(root, size_ms=3000, delay_ms=10_000, grace_ms=2000)
+    waves = [[(1, 0), (2, 1), (3, 13)], [(4, 2), (5, 14), (6, 40)], [(7, 1), (8, 41), (9, 60)]]
+    for i, wave in enumerate(waves):
+        write(spark.createDataFrame([(s, "p", at(t)) for s, t in wave], "seq BIGINT, product_id STRING, event_time TIMESTAMP"), i)
+        for old in glob.glob(f"{root}/open/batch_id={i - 1}/*.parquet"):
+            os.truncate(old, 0)  # reading it again would fail
+    # Row 4 comes 2 s past its window's close, within the grace; row 7 comes after it.
+    assert {(r.window_start, r.events) for r in final_windows(spark, root).collect()} == {(at(0), 3), (at(12), 2), (at(39), 2)}
+    assert [r.seq for r in late_rows(spark, root).collect()] == [7]

@@ -173,12 +173,12 @@ def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None, seq
     """Add ``watermark``: largest event_time of earlier-arriving rows minus the delay.
 
     ``earlier_max`` is the largest event time of rows that arrived before
-    ``items`` (carried between micro-batches), or None at the start;
+    ``items`` (a column, carried between micro-batches), or None at the start;
     ``seq_stats`` are ``(min, max, rows)`` of ``seq`` when already known.
     """
     prev = prefix_max_before(items, "seq", "event_time", "_prev_max", stats=seq_stats)
     if earlier_max is not None:
-        prev = prev.withColumn("_prev_max", F.greatest(F.col("_prev_max"), F.lit(earlier_max).cast("timestamp")))
+        prev = prev.withColumn("_prev_max", F.greatest("_prev_max", earlier_max))
     return prev.withColumn(
         "watermark", F.timestamp_micros(F.unix_micros("_prev_max") - F.lit(delay_ms * 1000))
     ).drop("_prev_max")

@@ -131,3 +131,20 @@ def test_a_late_batch_reads_no_closed_history(spark):
     # Row 4 comes 2 s past its window's close, within the grace; row 7 comes after it.
     assert {(r.window_start, r.events) for r in final_windows(spark, root).collect()} == {(at(0), 3), (at(12), 2), (at(39), 2)}
     assert [r.seq for r in late_rows(spark, root).collect()] == [7]
+
+
+def test_live_counts_are_the_same_for_any_split(spark):
+    from weft.plans.clickstream import LIVE_COUNTS, live_count_sink
+
+    views = [(1, 7, 0), (2, 7, 30), (3, 8, 30), (4, 7, 30), (5, 8, 60), (6, 7, 61), (7, 7, 62)]
+    want = {1: 1, 2: 2, 3: 1, 4: 3, 5: 2, 6: 1, 7: 2}
+    for cuts in ([7], [1, 3, 5, 7]):
+        root, start = scratch_path(spark, "t-live-counts"), 0
+        write = live_count_sink(root)
+        for i, cut in enumerate(cuts):
+            rows = spark.createDataFrame([(v, u, at(s)) for v, u, s in views[start:cut]], "view_id BIGINT, user_id BIGINT, arrived_at TIMESTAMP")
+            write(rows, i)
+            write(rows, i)
+            start = cut
+        got = read_committed(spark, f"{root}/counts", f"{root}/_commits", LIVE_COUNTS)
+        assert {r.view_id: r.live_count for r in got.collect()} == want and got.count() == len(want)

@@ -20,7 +20,8 @@ from weft.operators.sequences import sessionize
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import end_stream, land_in_order, read_landed, run_available
-from weft.streaming.sinks import append_rows, appended_rows, committed_batches, first_deliveries, latest_snapshot, upsert_totals
+from weft.streaming.sinks import (append_rows, appended_rows, committed_batches, first_deliveries, latest_snapshot, path_exists,
+                                 read_committed, touch, upsert_totals)
 from weft.streaming.state import expiring_totals
 
 ARRIVAL = ["arrived_at", "view_id"]
@@ -221,6 +222,61 @@ def user_view_sessions_live(spark: SparkSession, base_dir: str, n_files: int = 3
     return live_view_sessions(spark, landing, f"{root}/sessions", f"{root}/checkpoint")
 
 
+LIVE_COUNTS = "view_id BIGINT, user_id BIGINT, arrived_at TIMESTAMP, live_count BIGINT"
+
+
+def live_count_sink(root: str, idle_seconds: int = 30) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function giving every view its user's count, which restarts after ``idle_seconds`` without views.
+
+    Between batches only the users seen in the last ``idle_seconds`` are kept, each with one count. Views come in
+    order of arrival. Counts and state are written under the batch id and committed by one marker, so a
+    batch that is tried again gives the same.
+    """
+    commits = f"{root}/_commits"
+    per_user = Window.partitionBy("user_id").orderBy("arrived_at", F.col("view_id").asc_nulls_first())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if path_exists(spark, f"{commits}/{batch_id}"):
+            return
+        rows = batch.select("view_id", "user_id", "arrived_at", F.lit(1).cast("bigint").alias("live_count"))
+        done = [i for i in committed_batches(spark, commits) if i < batch_id]
+        if done:
+            # An earlier count stands before the user's new views like a view that counts as many.
+            rows = rows.unionByName(spark.read.schema(LIVE_COUNTS).parquet(f"{root}/users/batch_id={done[-1]}"))
+        idle = F.unix_micros("arrived_at") - F.unix_micros(F.lag("arrived_at").over(per_user)) > idle_seconds * 1_000_000
+        runs = rows.withColumn("fresh", F.coalesce(idle, F.lit(False)).cast("int")).withColumn("run", F.sum("fresh").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
+        upto = Window.partitionBy("user_id", "run").orderBy("arrived_at", F.col("view_id").asc_nulls_first())
+        counted = runs.withColumn("live_count", F.sum("live_count").over(upto.rowsBetween(Window.unboundedPreceding, 0))).drop("run", "fresh").persist()
+        try:
+            counted.where("view_id is not null").write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+            latest = counted.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+            last = counted.where(F.unix_micros("arrived_at") >= latest - idle_seconds * 1_000_000).groupBy("user_id").agg(
+                F.max(F.struct("arrived_at", "live_count")).alias("last"))
+            last.select(F.lit(None).cast("bigint").alias("view_id"), "user_id", "last.arrived_at", "last.live_count").write.mode(
+                "overwrite").parquet(f"{root}/users/batch_id={batch_id}")
+        finally:
+            counted.unpersist()
+        touch(spark, f"{commits}/{batch_id}")
+
+    return write
+
+
+def live_view_counts(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Count the landed views per user as they arrive, each view once; returns all counts so far."""
+    arrived = read_landed(spark, landing, schema_of("page_views")).select(*VIEW_KEYS, "user_id")
+    once = arrived.withWatermark("arrived_at", "1 second").dropDuplicates(VIEW_KEYS)
+    run_available(once.writeStream.foreachBatch(live_count_sink(root)).option("checkpointLocation", f"{root}/checkpoint")
+                  .trigger(availableNow=True).start())
+    return read_committed(spark, f"{root}/counts", f"{root}/_commits", LIVE_COUNTS)
+
+
+def stream_expiring_counts(spark: SparkSession, base_dir: str, n_files: int = 3) -> DataFrame:
+    """Live view count per user, given with every view, that expires after thirty idle seconds."""
+    root = scratch_path(spark, "live-counts")
+    return live_view_counts(spark, land_views(spark, base_dir, n_files, f"{root}/landing"), root)
+
+
 def land_views(spark: SparkSession, base_dir: str, n_files: int, root: str) -> str:
     """Land the page views as a replayable stream (arrival order) under ``root``."""
     return land_in_order(read_table(spark, base_dir, "page_views"), ARRIVAL, n_files, root)
@@ -426,3 +482,11 @@ LATEST_PAGE_PER_USER_SQL = _V + """
 SELECT user_id, arg_max(url, (ts, view_id)) AS url, max(ts) AS ts, arg_max(view_id, (ts, view_id)) AS view_id
 FROM v GROUP BY user_id
 """
+
+STREAM_EXPIRING_COUNTS_SQL = """
+WITH v AS (SELECT DISTINCT view_id, user_id, arrived_at FROM page_views),
+g AS (SELECT *, CASE WHEN arrived_at - lag(arrived_at) OVER w > INTERVAL 30 SECOND THEN 1 ELSE 0 END AS fresh FROM v
+      WINDOW w AS (PARTITION BY user_id ORDER BY arrived_at, view_id)),
+r AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY arrived_at, view_id) AS run FROM g)
+SELECT view_id, user_id, arrived_at, row_number() OVER (PARTITION BY user_id, run ORDER BY arrived_at, view_id) AS live_count FROM r
+"""

@@ -50,8 +50,14 @@ def outer_join(left: DataFrame, right: DataFrame, on: str, how: str = "full", fi
     """Left, right or full outer join on one key; the output key comes from whichever side has it.
 
     ``fill`` gives the values that columns take in rows to which their side adds nothing; a null that
-    a side does hold stays null.
+    a side does hold stays null. A full join is a left join and the right rows without a match:
+    Spark splits the rows of a hot key on the left of such a join over many tasks, which it cannot in a full one.
     """
+    if how == "full":
+        fill = fill or {}
+        alone = right.join(left.select(on).distinct(), on, "left_anti")
+        missing = [F.lit(fill.get(f.name)).cast(f.dataType).alias(f.name) for f in left.schema if f.name != on]
+        return outer_join(left, right, on, "left", fill).union(alone.select(on, *missing, *[c for c in right.columns if c != on]))
     sides = {"l": left.withColumn("_here", F.lit(True)), "r": right.withColumn("_here", F.lit(True))}
     joined = sides["l"].alias("l").join(sides["r"].alias("r"), F.col(f"l.{on}") == F.col(f"r.{on}"), how)
     filled = lambda side, c: F.when(F.col(f"{side}._here").isNull(), F.lit(fill[c])).otherwise(F.col(f"{side}.{c}")).alias(c)

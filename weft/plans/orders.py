@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.time import utc_date, utc_text
 from weft.operators.aggregates import copies_once
-from weft.operators.joins import asof_join, broadcast_if_small, latest_per_key, lookup_join
+from weft.operators.joins import asof_join, broadcast_if_small, latest_per_key, lookup_join, outer_join
 from weft.operators.pairs import bought_together, co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
 from weft.session import scratch_path
@@ -74,12 +74,9 @@ def order_goods_inner_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_goods_full_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full outer join of items and products; unmatched rows of both sides kept."""
-    items = order_items(spark, base_dir).select("seq", "order_id", F.col("product_id").alias("i_pid"), "amount")
-    prods = latest_goods(spark, base_dir).select(F.col("product_id").alias("g_pid"), "product_name", "type")
-    joined = items.join(prods, F.col("i_pid") == F.col("g_pid"), "full")
-    return joined.select(
-        "seq", "order_id", F.coalesce("i_pid", "g_pid").alias("product_id"), "amount", "product_name", "type"
-    )
+    items = order_items(spark, base_dir).select("seq", "order_id", "product_id", "amount")
+    products = latest_goods(spark, base_dir).select("product_id", "product_name", "type")
+    return outer_join(items, products, "product_id").select("seq", "order_id", "product_id", "amount", "product_name", "type")
 
 
 def union_filtered_orders(spark: SparkSession, base_dir: str) -> DataFrame:

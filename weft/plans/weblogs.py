@@ -17,7 +17,7 @@ from weft.functions.net import ip_to_number
 from weft.operators.aggregates import copies_once
 from weft.operators.joins import range_join
 from weft.operators.ordering import top_k, with_row_index
-from weft.session import scratch_path, spread
+from weft.session import materialize, scratch_path, spread
 from weft.sinks.files import write_partitioned
 from weft.sources.tables import SCHEMAS, read_table
 
@@ -238,7 +238,7 @@ def approx_daily_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     repeated rows, so it reads the parsed lines without deduplicating them;
     only the exact pv needs distinct line ids.
     """
-    parsed = split_access_lines(landed_lines(spark, base_dir))[0].select("line_id", "log_date", "ip")
+    parsed = materialize(split_access_lines(landed_lines(spark, base_dir))[0].select("line_id", "log_date", "ip"), "line-visitors")
     visitors = parsed.groupBy("log_date").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_uv"))
     views = parsed.select("log_date", "line_id").distinct().groupBy("log_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("pv"))
@@ -344,7 +344,8 @@ def ip_blocks_of_addresses(ips: DataFrame, blocks: DataFrame, block_cols: list[s
 
 def ip_block_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (valid line, containing block)."""
-    parsed = parsed_columns(spark, base_dir, ["ip"])
+    # Stored once: both the addresses to look up and the lines to join them back to come from it.
+    parsed = materialize(parsed_columns(spark, base_dir, ["ip"]), "line-addresses")
     located = ip_blocks_of_addresses(parsed, read_table(spark, base_dir, "ip_blocks"), ["city", "country"])
     # The (ip, block) side is as large as the distinct addresses; AQE broadcasts it at run
     # time when its measured size is small, and otherwise keeps a shuffle join.

@@ -166,6 +166,18 @@ def test_mixing_keeps_to_the_limit_and_the_budget(spark):
     assert once.where("source != 'big'").count() == 100
 
 
+def test_every_tenth_of_the_order_holds_the_target_shares(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 400)
+    sources = ["big"] * 10_000 + [f"small{i % 5}" for i in range(5000)]
+    docs = spark.createDataFrame([(i, "a b c d", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    drawn = mixing.mix_sources(docs, max_repeats=2.5).toPandas().sort_values(["position", "doc_id"])
+    share = (drawn.source == "big").mean()
+    size = len(drawn) // 10
+    assert drawn.position.between(0, 1).all() and 0.1 < share < 0.6
+    for k in range(10):
+        assert abs((drawn.source[k * size:(k + 1) * size] == "big").mean() - share) < 0.06
+
+
 def test_small_sources_repeat_and_nothing_is_lost(spark):
     sources = ["hot"] * 990 + [f"s{i % 20}" for i in range(2000)] + ["tiny"] * 3
     docs = spark.createDataFrame([(i, f"a b c d{i}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")

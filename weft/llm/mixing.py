@@ -59,9 +59,10 @@ def find_exponent(sizes: DataFrame, budget: float, max_repeats: float | None = N
 
 
 def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed: int = 0) -> DataFrame:
-    """Rows ``(id, source, pass, block, place)``: the drawn documents in training order.
+    """Rows ``(id, source, pass, block, place, position)``: the drawn documents, to be read in order of ``position``.
 
-    A source's last pass is dealt into blocks by a hash. Blocks before the budget's end are taken
+    ``position`` is how far into its source's whole draw a document comes, from 0 to 1. So every source runs
+    from the beginning of training to its end, and each stretch holds the sources by their weights. A source's last pass is dealt into blocks by a hash. Blocks before the budget's end are taken
     whole, so only one block of each source is ordered document by document: no task sorts a
     source. A document that would cross the end of the budget is the last one taken.
     """
@@ -87,7 +88,9 @@ def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed
     inside = placed.where("before + block_words <= rest")
     within = F.sum("words").over(Window.partitionBy("source", "block").orderBy("place", "id")) - F.col("words")
     cut = placed.where("before + block_words > rest").withColumn("within", within).where("before + within < rest")
-    out = ["id", "source", "pass", "block", "place"]
+    into_block = F.col("place") / 2.0**64 + 0.5
+    into_draw = (F.col("pass") - 1 + (F.col("block") + into_block) / F.col("blocks")) / F.col("passes")
+    out = ["id", "source", "pass", "block", "place", F.least(into_draw, F.lit(1.0)).alias("position")]
     return dealt(full).select(out).union(inside.select(out)).union(cut.select(out))
 
 
@@ -100,8 +103,8 @@ def count_words(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def mix_sources(docs: DataFrame, budget_share: float = 1.0, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
     """Draw ``budget_share`` times the corpus's words, as evenly over sources as ``max_repeats`` allows.
 
-    Returns ``(doc_id, source, pass, block, place)``, one row for each time a document is to be read;
-    ordering by pass, block and place gives the training order. A null source is a source of its own.
+    Returns ``(doc_id, source, pass, block, place, position)``, one row for each time a document is to be read;
+    ordering by ``position`` gives the training order, in which every stretch holds the sources by their weights. A null source is a source of its own.
     Documents without words are never drawn. Repeated rows count as often as they come.
     """
     words = staged(count_words(docs), "word-counts")

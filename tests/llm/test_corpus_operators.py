@@ -232,3 +232,20 @@ def test_null_and_repeated_ids(spark, docs):
     assert repeats.remove_repeats(odd).count() == n
     assert lines.drop_repeated_lines(odd).count() == n + 1
     assert quality.rule_ledger(odd).count() == n + 1
+
+
+def test_columns_of_any_name_pass_line_dedup_and_mixing(spark):
+    names = ["_lines", "_gone", "_pass", "_of", "lines", "places", "row", "times"]
+    own = ", ".join(f"'{n}' AS {n}" for n in names)
+    docs = spark.sql(f"SELECT id AS doc_id, concat('one line that every document holds\nnumber ', id) AS text, "
+                     f"if(id < 40, 'big', 'small') AS source, {own} FROM range(44)")
+    for out in (lines.drop_repeated_lines(docs), mixing.repeat_small_sources(docs)):
+        assert out.select(names).distinct().collect() == [tuple(names)]
+        assert out.select("doc_id").distinct().count() == 44
+
+
+def test_long_units_are_encoded_but_not_remembered():
+    own = pieces.Codec(pieces.Vocabulary(pieces.default_model()))
+    text = "short words " + "漢字" * 500  # made up
+    assert own.decode(struct.unpack(f"<{len(own.encode(text)[0]) // 4}I", own.encode(text)[0])[1:-1]) == text
+    assert own.memory and max(map(len, own.memory)) <= pieces.REMEMBERED_CHARS

@@ -139,8 +139,8 @@ def repeat_small_sources(docs: DataFrame, max_repeats: float = 4.0, seed: int =
     power = min(1.0, log(max_repeats) / log(most / least))
     passes = sizes.select(F.col("source").alias("_of"), F.least(
         F.pow(F.lit(most) / F.col("words"), F.lit(power)), F.lit(float(max_repeats))).alias("_passes"))
-    part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    part = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1_000_000)) / 1_000_000
     whole = F.floor("_passes")
     times = F.coalesce(whole + F.when(part < F.col("_passes") - whole, 1).otherwise(0), F.lit(1)).cast("int")
-    return docs.join(passes, docs["source"].eqNullSafe(passes["_of"]), "left").withColumn(
-        "_pass", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row")).join(passes, F.col("row.source").eqNullSafe(F.col("_of")), "left")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")

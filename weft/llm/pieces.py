@@ -28,6 +28,8 @@ from weft.llm.tables import read_documents
 SPACE = "▁"
 #: Units and pairs of pieces remembered by one worker process: about 150 MB.
 REMEMBERED = 400_000
+#: Longer units, such as paragraphs of scripts without spaces, hardly repeat and are not remembered.
+REMEMBERED_CHARS = 32
 
 
 class Vocabulary:
@@ -183,7 +185,7 @@ class Codec:
             ids = self.encode_unit(unit)
             text = self.decode_pieces(ids)
             found = pack(f"<{len(ids)}I", *ids), unit if text == unit else text
-            if len(self.memory) < REMEMBERED:
+            if len(unit) <= REMEMBERED_CHARS and len(self.memory) < REMEMBERED:
                 self.memory[unit] = found
         return found
 
@@ -228,10 +230,19 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
+        last, done = "", own.encode("")
+
+        def encoded(text: str) -> tuple[bytes, str]:
+            # A document that is repeated for its weight stands beside its copies and is encoded once.
+            nonlocal last, done
+            if text != last:
+                last, done = text, own.encode(text)
+            return done
+
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                packed, texts = zip(*[own.encode(t or "") for t in rows.column(1).to_pylist()])
+                packed, texts = zip(*[encoded(t or "") for t in rows.column(1).to_pylist()])
                 columns = [rows.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
                            pa.array([sha256(p).hexdigest() for p in packed]),
                            pa.array([sha256(t.encode()).hexdigest() for t in texts])]

@@ -9,7 +9,7 @@ from weft.plans import clickstream
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
 from weft.streaming.replay import land_in_order, read_landed, run_available
-from weft.streaming.sinks import first_deliveries, insert_new_rows, read_committed
+from weft.streaming.sinks import first_deliveries, insert_new_rows, last_value_per_key, latest_snapshot, read_committed, upsert_totals
 from weft.streaming.state import count_window_average, expiring_sessions, rolling_sum
 
 
@@ -54,6 +54,23 @@ def test_first_deliveries_survive_a_retry(spark):
     assert got == {0: {1, None}, 1: {2}, 2: {3}}
 
 
+def test_snapshot_batches_rewrite_only_the_parts_of_their_keys(spark):
+    root = scratch_path(spark, "t-parts")
+    write = upsert_totals(f"{root}/t", f"{root}/c", ["k"], last_value_per_key(["k"], ["at"], ["v"]), parts=16)
+    rows = lambda *r: spark.createDataFrame(r, "k BIGINT, at BIGINT, v STRING")
+    state = lambda: {r.k: r.v for r in latest_snapshot(spark, f"{root}/t", f"{root}/c").collect()}
+    write(rows(), 0)
+    assert latest_snapshot(spark, f"{root}/t", f"{root}/c") is None
+    write(rows(*[(k, 1, "old") for k in range(200)], (None, 1, "old")), 1)
+    write(rows((7, 2, "new"), (8, 0, "late"), (None, 2, "new")), 2)
+    write(rows((7, 3, "again")), 2)  # committed already
+    assert state() == {**dict.fromkeys(range(200), "old"), 7: "new", None: "new"}
+    written = spark.read.parquet(f"{root}/t/batch_id=2").select("snapshot_part").distinct().count()
+    assert 1 <= written <= 3
+    write(rows((500, 1, "first")), 3)
+    assert state() == {**dict.fromkeys(range(200), "old"), 7: "new", None: "new", 500: "first"}
+
+
 def test_exactly_once_sink_ignores_a_replayed_batch(spark):
     root = scratch_path(spark, "t-eo")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "seq BIGINT, v STRING")

@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.streaming.sinks import committed_batches, path_exists
+from weft.streaming.sinks import committed_batches, path_exists, read_marker, write_marker
 
 
 def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0,
@@ -49,7 +49,8 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0,
         if path_exists(spark, f"{commits}/{batch_id}"):
             return
         done = [i for i in committed_batches(spark, commits) if i < batch_id]
-        before = _read_micros(spark, f"{commits}/{done[-1]}") if done else None
+        carried = read_marker(spark, f"{commits}/{done[-1]}") if done else ""
+        before = int(carried) if carried else None
         rows = batch.select("seq", key, "event_time")
         st = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"),
                       F.max(F.unix_micros("event_time")).alias("latest")).first()
@@ -69,29 +70,11 @@ def windows_sink(root: str, size_ms: int, delay_ms: int, grace_ms: int = 0,
         else:
             latest = before
         # Written last: the marker commits the batch and carries the running maximum event time.
-        _write_marker(spark, f"{commits}/{batch_id}", latest)
+        write_marker(spark, f"{commits}/{batch_id}", "" if latest is None else str(latest))
 
     return write
 
 
-def _write_marker(spark: SparkSession, path: str, micros: int | None) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
-    out.write(bytearray(("" if micros is None else str(micros)).encode()))
-    out.close()
-
-
-def _read_micros(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return int(text) if text else None
-
-
 def _advance(spark: SparkSession, root: str, counts: DataFrame, window: list[str], done: list[int], batch_id: int,
              before: int | None, latest: int, delay_ms: int, grace_ms: int) -> None:
     """Merge a batch's counts into the open windows; emit those that close or change, keep those that still can."""

@@ -8,6 +8,7 @@ committed is skipped. Readers see committed batches only.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a marker file that holds ``text``; it appears under its name when it is complete."""
+    fs, p = _fs(spark, f"{path}.part")
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(p, _fs(spark, path)[1])
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def committed_batches(spark: SparkSession, commit_dir: str) -> list[int]:
     """Batch ids whose commit marker exists."""
     if not path_exists(spark, commit_dir):
@@ -105,33 +125,58 @@ def insert_new_rows(target: str, commit_dir: str, keys: Sequence[str]) -> Callab
     return write
 
 
+#: Parts that a keyed snapshot is stored in. A target keeps the number it began with.
+SNAPSHOT_PARTS = 64
+
+
 def upsert_totals(target: str, commit_dir: str, keys: Sequence[str],
-                  merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> Callable[[DataFrame, int], None]:
+                  merge: Callable[[DataFrame, DataFrame | None], DataFrame],
+                  parts: int = SNAPSHOT_PARTS) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping a keyed snapshot of absolute totals.
 
-    ``merge(batch, previous_snapshot)`` returns the new full snapshot. Each batch
-    writes a new snapshot folder named by its batch id and commits it with a
-    marker; the snapshot being read is never overwritten, and reapplying a
-    committed batch does nothing.
+    ``merge(batch, previous_rows)`` returns the new rows of the batch's keys and of all keys in
+    ``previous_rows``. Keys are hashed into ``parts``, and a batch reads and writes only the parts that
+    its keys fall in, in a folder named by its batch id. The commit marker says which batch wrote each
+    part last. So stored rows are never overwritten, and reapplying a committed batch does nothing.
     """
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{commit_dir}/{batch_id}"
-        if path_exists(spark, marker):
+        if path_exists(spark, f"{commit_dir}/{batch_id}"):
             return
-        done = [i for i in committed_batches(spark, commit_dir) if i < batch_id]
-        previous = spark.read.parquet(f"{target}/snapshot={done[-1]}") if done else None
-        merge(batch, previous).write.mode("overwrite").parquet(f"{target}/snapshot={batch_id}")
-        touch(spark, marker)
+        wrote = _last_writers(spark, commit_dir, before=batch_id)
+        rows = merge(batch, None)
+        if wrote:
+            touched = {r[0] for r in rows.select(part).distinct().collect()}
+            stored = [_part_path(target, b, p) for p, b in wrote.items() if p in touched]
+            if stored:
+                rows = merge(batch, spark.read.schema(rows.schema).parquet(*stored))
+        folder = f"{target}/batch_id={batch_id}"
+        rows.withColumn("snapshot_part", part).repartition("snapshot_part").write.mode("overwrite").partitionBy(
+            "snapshot_part").parquet(folder)
+        fs, p = _fs(spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        wrote |= {int(n.partition("=")[2]): batch_id for n in names if n.startswith("snapshot_part=")}
+        write_marker(spark, f"{commit_dir}/{batch_id}", json.dumps(wrote))
 
     return write
 
 
+def _part_path(target: str, batch_id: int, part: int) -> str:
+    return f"{target}/batch_id={batch_id}/snapshot_part={part}"
+
+
+def _last_writers(spark: SparkSession, commit_dir: str, before: int | None = None) -> dict[int, int]:
+    """For each part of a snapshot the last committed batch that wrote it."""
+    ids = [i for i in committed_batches(spark, commit_dir) if before is None or i < before]
+    return {int(p): b for p, b in json.loads(read_marker(spark, f"{commit_dir}/{ids[-1]}")).items()} if ids else {}
+
+
 def latest_snapshot(spark: SparkSession, target: str, commit_dir: str) -> DataFrame | None:
-    """The snapshot of the last committed batch, or None before the first commit."""
-    ids = committed_batches(spark, commit_dir)
-    return spark.read.parquet(f"{target}/snapshot={ids[-1]}") if ids else None
+    """The snapshot after the last committed batch, or None while it has no rows."""
+    stored = [_part_path(target, b, p) for p, b in _last_writers(spark, commit_dir).items()]
+    return spark.read.parquet(*stored) if stored else None
 
 
 def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:

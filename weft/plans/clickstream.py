@@ -19,7 +19,7 @@ from weft.operators.aggregates import copies_once
 from weft.operators.sequences import sessionize
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
-from weft.streaming.replay import end_stream, land_in_order, read_landed, run_available
+from weft.streaming.replay import end_stream, files_per_batch, land_in_order, read_landed, run_available
 from weft.streaming.sinks import (append_rows, appended_rows, committed_batches, first_deliveries, latest_snapshot, path_exists,
                                  read_committed, touch, upsert_totals)
 from weft.streaming.state import expiring_totals
@@ -262,9 +262,9 @@ def live_count_sink(root: str, idle_seconds: int = 30) -> Callable[[DataFrame, i
     return write
 
 
-def live_view_counts(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def live_view_counts(spark: SparkSession, landing: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Count the landed views per user as they arrive, each view once; returns all counts so far."""
-    arrived = read_landed(spark, landing, schema_of("page_views")).select(*VIEW_KEYS, "user_id")
+    arrived = read_landed(spark, landing, schema_of("page_views"), files_per_trigger).select(*VIEW_KEYS, "user_id")
     once = arrived.withWatermark("arrived_at", "1 second").dropDuplicates(VIEW_KEYS)
     run_available(once.writeStream.foreachBatch(live_count_sink(root)).option("checkpointLocation", f"{root}/checkpoint")
                   .trigger(availableNow=True).start())
@@ -274,7 +274,8 @@ def live_view_counts(spark: SparkSession, landing: str, root: str) -> DataFrame:
 def stream_expiring_counts(spark: SparkSession, base_dir: str, n_files: int = 3) -> DataFrame:
     """Live view count per user, given with every view, that expires after thirty idle seconds."""
     root = scratch_path(spark, "live-counts")
-    return live_view_counts(spark, land_views(spark, base_dir, n_files, f"{root}/landing"), root)
+    landing = land_views(spark, base_dir, n_files, f"{root}/landing")
+    return live_view_counts(spark, landing, root, files_per_batch(spark, landing, n_files))
 
 
 def land_views(spark: SparkSession, base_dir: str, n_files: int, root: str) -> str:

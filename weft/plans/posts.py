@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weft.operators.aggregates import observe_counts
 from weft.session import scratch_path
 from weft.sources.tables import read_table
-from weft.streaming.replay import end_stream, land_in_order, read_landed
+from weft.streaming.replay import end_stream, files_per_batch, land_in_order, read_landed
 from weft.streaming.sinks import append_rows, appended_rows
 from weft.streaming.state import expiring_totals
 
@@ -54,14 +54,14 @@ WORD_RECORDS = "ts TIMESTAMP, content STRING, word STRING, earlier BIGINT"
 
 
 def live_word_totals(spark: SparkSession, landing: str, target: str, checkpoint: str, idle_seconds: int = 30,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_trigger: int = 1) -> DataFrame:
     """Add the landed ``WORD_RECORDS`` to the live word totals; returns the runs that have expired so far.
 
     A word that is idle for longer than ``idle_seconds`` is forgotten and restarts from zero. Call it
     again when more has landed: it goes on where it stopped. Each batch opens the state of all shuffle
-    partitions, so a long backlog is read faster with more ``files_per_batch``; the rows are the same.
+    partitions, so a long backlog is read faster with more ``files_per_trigger``; the rows are the same.
     """
-    records = read_landed(spark, landing, WORD_RECORDS, files_per_batch).withWatermark("ts", "1 second")
+    records = read_landed(spark, landing, WORD_RECORDS, files_per_trigger).withWatermark("ts", "1 second")
     tokens = F.filter(F.split("content", WORD_SEPARATORS, -1), lambda w: w != "")
     words = F.when(F.col("word").isNotNull(), F.array(F.struct("word", F.col("earlier").alias("n")))).otherwise(
         F.transform(tokens, lambda w: F.struct(w.alias("word"), F.lit(1).cast("bigint").alias("n"))))
@@ -85,7 +85,8 @@ def seeded_word_totals(spark: SparkSession, base_dir: str, since: dt.datetime =
     land_in_order(record(earlier, F.lit(first)), "word", n_files, f"{root}/landing")
     land_in_order(record(new, F.col("ts")), "ts", n_files, f"{root}/landing")
     end_stream(record(spark.range(1), F.lit(last + dt.timedelta(days=1))), f"{root}/landing")
-    return live_word_totals(spark, f"{root}/landing", f"{root}/totals", f"{root}/checkpoint", files_per_batch=2 * n_files)
+    return live_word_totals(spark, f"{root}/landing", f"{root}/totals", f"{root}/checkpoint",
+                            files_per_trigger=files_per_batch(spark, f"{root}/landing", 3))
 
 
 WORD_COUNT_SQL = """

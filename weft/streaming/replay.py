@@ -74,6 +74,15 @@ def read_landed(spark: SparkSession, root: str, schema, files_per_trigger: int =
     )
 
 
+def files_per_batch(spark: SparkSession, root: str, batches: int) -> int:
+    """Files a batch must take to read all that has landed in about ``batches`` batches.
+
+    A range-partitioned write may give more files than asked for, and each batch of a keyed stream
+    opens and commits the state of every shuffle partition.
+    """
+    return max(1, -(-len(_data_files(spark, root)) // batches))
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input and stop; re-raise its failure."""
     if timeout_s is None:

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 import struct
 from itertools import combinations
@@ -187,6 +188,23 @@ def test_small_sources_repeat_and_nothing_is_lost(spark):
     assert (rows.source == "hot").sum() == 990 and (rows.source == "hot").mean() < 0.25
 
 
+def test_lines_with_four_fifths_in_common_are_found(spark):
+    # Invented lines: each of 60 has a copy with one changed word, and those compare well with brute force.
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9)))
+    texts = []
+    for _ in range(60):
+        own = [word() for _ in range(draw.randint(20, 60))]
+        texts.append(" ".join(own))
+        own[draw.randrange(len(own))] = word()
+        texts.append(" ".join(own))
+    sets = [{t[i:i + 9] for i in range(len(t))} for t in texts]
+    alike = {b for a, b in combinations(range(len(sets)), 2) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])}
+    out = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    gone = {r.doc_id for r in out.where("n_lines_removed > 0").collect()}
+    assert gone <= alike and len(gone) >= 0.95 * len(alike) > 40
+
+
 def test_shard_table_is_even_and_stable():
     names = [f"n{i}" for i in range(10)]
     table, fewer = shards.fill_table(names, 1009), shards.fill_table(names[:-1], 1009)

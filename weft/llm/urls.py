@@ -8,12 +8,11 @@ only listed URLs and a few false positives through to the exact join with the li
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.tables import lower_ascii
+from weft.llm.tables import BITS_PER_KEY, BLOCK_BITS, block_and_bits, lower_ascii
 
 #: (host, path prefix, verdict); a rule holds for its host and every subdomain.
 RULES = (
@@ -26,9 +25,6 @@ RULES = (
 #: Words in a host name that put a page on the block list.
 BLOCKED_WORDS = ("casino", "bets", "porn", "xxx", "warez")
 
-BITS_PER_KEY = 12
-PROBES = 6
-BLOCK_BITS = 64
 #: The filter is broadcast up to this many blocks (32 MB); a longer list is joined without it.
 MAX_BLOCKS = 2_000_000
 
@@ -48,15 +44,6 @@ def canonical_url(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www\.|m\.)+", ""), F.regexp_replace(path, "/+$", ""))
 
 
-def _block_and_bits(key: Column, n_blocks: int) -> tuple[Column, Column]:
-    block = F.pmod(F.xxhash64(F.lit(1), key), F.lit(n_blocks))
-    h = F.xxhash64(F.lit(2), key)
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"),
-                            F.shiftrightunsigned(h, 6 * k).bitwiseAND(BLOCK_BITS - 1).cast("int"))
-            for k in range(PROBES)]
-    return block, reduce(Column.bitwiseOR, bits)
-
-
 def listed(urls: DataFrame, key: str, blocked: DataFrame) -> DataFrame:
     """``urls`` with a boolean ``listed``: whether ``key`` is in the one column of ``blocked``.
 
@@ -67,9 +54,9 @@ def listed(urls: DataFrame, key: str, blocked: DataFrame) -> DataFrame:
     n_blocks = keys.count() * BITS_PER_KEY // BLOCK_BITS + 1
     maybe = urls.withColumn("_maybe", F.col(key).isNotNull())
     if n_blocks <= MAX_BLOCKS:
-        block, bits = _block_and_bits(F.col("_listed"), n_blocks)
+        block, bits = block_and_bits(F.col("_listed"), n_blocks)
         bloom = keys.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
-        block, bits = _block_and_bits(F.col(key), n_blocks)
+        block, bits = block_and_bits(F.col(key), n_blocks)
         maybe = urls.withColumn("_block", block).join(F.broadcast(bloom), "_block", "left").withColumn(
             "_maybe", F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False)))
     certain = maybe.where("not _maybe").select(*urls.columns, F.lit(False).alias("listed"))

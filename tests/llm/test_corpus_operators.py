@@ -188,6 +188,17 @@ def test_small_sources_repeat_and_nothing_is_lost(spark):
     assert (rows.source == "hot").sum() == 990 and (rows.source == "hot").mean() < 0.25
 
 
+def test_repeated_sources_are_spread_over_the_whole_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 400)
+    sources = ["big"] * 4000 + [f"small{i % 2}" for i in range(800)]
+    docs = spark.createDataFrame([(i, "a b c d", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    rows = corpus_pipeline.mix(spark, docs, "").toPandas().sort_values(["position", "doc_id"])
+    share, size = (rows.source == "big").mean(), len(rows) // 10
+    assert rows.doc_id.nunique() == len(sources) and rows.position.between(0, 1).all()
+    for k in range(10):
+        assert abs((rows.source[k * size:(k + 1) * size] == "big").mean() - share) < 0.08
+
+
 def test_lines_with_four_fifths_in_common_are_found(spark):
     # Invented lines: each of 60 has a copy with one changed word, and those compare well with brute force.
     draw = random.Random(5)

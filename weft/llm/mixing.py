@@ -9,9 +9,10 @@ whole passes first, then the start of one more pass until the source's part of t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import log, log2
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.llm.tables import read_documents, staged
@@ -58,9 +59,12 @@ def find_exponent(sizes: DataFrame, budget: float, max_repeats: float | None = N
     return high
 
 
-def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed: int = 0) -> DataFrame:
+def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed: int = 0,
+         keep: Sequence[str] = ()) -> DataFrame:
     """Rows ``(id, source, pass, block, place, position)``: the drawn documents, to be read in order of ``position``.
 
+    Columns of ``docs`` named in ``keep`` follow.
+
     ``position`` is how far into its source's whole draw a document comes, from 0 to 1. So every source runs
     from the beginning of training to its end, and each stretch holds the sources by their weights. A source's last pass is dealt into blocks by a hash. Blocks before the budget's end are taken
     whole, so only one block of each source is ordered document by document: no task sorts a
@@ -68,7 +72,9 @@ def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed
     """
     norm = sizes.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
     wanted = sizes.select(
-        F.col("source").alias("of"), (F.pow("share", F.lit(exponent)) / norm * budget / F.col("words")).alias("passes"),
+        F.col("source").alias("of"),
+        # Rounded, so that a source meant to be read a whole number of times is.
+        F.round(F.pow("share", F.lit(exponent)) / norm * budget / F.col("words"), 9).alias("passes"),
         "words", F.ceil(F.col("words") / BLOCK_WORDS).alias("blocks"))
     known = docs.join(wanted.withColumnRenamed("words", "source_words"), F.col("source").eqNullSafe(F.col("of")))
     whole = F.floor("passes").cast("int")
@@ -90,14 +96,18 @@ def draw(docs: DataFrame, sizes: DataFrame, exponent: float, budget: float, seed
     cut = placed.where("before + block_words > rest").withColumn("within", within).where("before + within < rest")
     into_block = F.col("place") / 2.0**64 + 0.5
     into_draw = (F.col("pass") - 1 + (F.col("block") + into_block) / F.col("blocks")) / F.col("passes")
-    out = ["id", "source", "pass", "block", "place", F.least(into_draw, F.lit(1.0)).alias("position")]
+    out = ["id", "source", "pass", "block", "place", F.least(into_draw, F.lit(1.0)).alias("position"), *keep]
     return dealt(full).select(out).union(inside.select(out)).union(cut.select(out))
 
 
+def _n_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
 def count_words(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``(id, source, words)`` of every document, for the functions above."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), "source", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
+    return docs.select(F.col(id_col).alias("id"), "source", _n_words(text).alias("words"))
 
 
 def mix_sources(docs: DataFrame, budget_share: float = 1.0, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
@@ -126,21 +136,25 @@ def sample_mix(docs: DataFrame, budget_share: float, seed: int = 0) -> DataFrame
 
 
 def repeat_small_sources(docs: DataFrame, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
-    """``docs`` with every row at least once, and rows of smaller sources up to ``max_repeats`` times.
+    """``docs`` in training order: every row at least once, and rows of smaller sources up to ``max_repeats`` times.
 
     The largest source is read once and the smallest as often as the limit and an even mix allow; the
-    others lie between, by one exponent. A part of a pass is drawn row by row. A null source is a source of
-    its own, and rows without words or an id are kept as well.
+    others lie between, by one exponent. The draw is that of ``mix_sources``: reading by the added column
+    ``position``, from 0 to 1, every stretch holds the sources by their weights. A null source is a source of
+    its own. Rows without words come once, anywhere, and rows without an id are drawn like others. An
+    earlier ``position`` is replaced.
     """
-    sizes = source_sizes(count_words(docs))
+    columns = docs.drop("position").columns
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.col("doc_id").alias("id"), "source", _n_words(text).alias("words"), F.struct(*columns).alias("row"))
+    sizes = source_sizes(rows.select("id", "source", "words"))
     most, least = sizes.agg(F.max("words"), F.min("words")).first()
-    if most == least:
-        return docs
-    power = min(1.0, log(max_repeats) / log(most / least))
-    passes = sizes.select(F.col("source").alias("_of"), F.least(
-        F.pow(F.lit(most) / F.col("words"), F.lit(power)), F.lit(float(max_repeats))).alias("_passes"))
-    part = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1_000_000)) / 1_000_000
-    whole = F.floor("_passes")
-    times = F.coalesce(whole + F.when(part < F.col("_passes") - whole, 1).otherwise(0), F.lit(1)).cast("int")
-    rows = docs.select(F.struct("*").alias("row")).join(passes, F.col("row.source").eqNullSafe(F.col("_of")), "left")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+    anywhere = F.xxhash64(F.lit(seed), "row.doc_id", "row.source") / 2.0**64 + 0.5
+    wordless = rows.where("words = 0").select("row", anywhere.alias("position"))
+    if most is None:
+        return wordless.select("row.*", "position")
+    exponent = 1.0 if most == least else 1 - min(1.0, log(max_repeats) / log(most / least))
+    # The budget that reads the largest source once.
+    largest, norm = sizes.agg(F.max("share"), F.sum(F.pow("share", F.lit(exponent)))).first()
+    drawn = draw(rows.where("words > 0"), sizes, exponent, norm * most / largest**exponent, seed, keep=["row"])
+    return drawn.select("row", "position").union(wordless).select("row.*", "position")

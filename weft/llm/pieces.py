@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 from math import inf
 from struct import pack
@@ -219,12 +219,12 @@ def default_model() -> str:
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     with_ids: bool = True) -> DataFrame:
+                     with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Encode every text and decode it again, in one pass over the table without a shuffle.
 
     Returns ``doc_id``, ``n_tokens`` and SHA-256 digests of the ids and of the decoded text, and with
     ``with_ids`` the array ``ids``. A null text counts as empty and has the begin and end ids only.
-    Repeated rows and null ids get a row each; other columns are ignored.
+    Repeated rows and null ids get a row each. Columns named in ``keep`` follow; others are ignored.
     """
     vocabulary = Vocabulary(model_file)
 
@@ -251,11 +251,12 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
                     offsets = pa.array([0, *_running(len(p) // 4 for p in packed)], pa.int32())
                     columns.append(pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(
                         pa.int32(), len(data) // 4, [None, pa.py_buffer(data)])))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays([*columns, *rows.columns[2:]], names)
 
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids + [*keep]
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, schema)
+    schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col), *keep).mapInArrow(encode, schema)
 
 
 def _running(sizes: Iterable[int]) -> Iterator[int]:

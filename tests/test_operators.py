@@ -14,7 +14,7 @@ from weft.operators.aggregates import salted_aggregate
 from weft.operators.cleaning import flatten_json_records, mask_fields
 from weft.operators.joins import range_join
 from weft.operators.ordering import paginate, with_row_index
-from weft.operators.pairs import co_purchase, dense_adjacency
+from weft.operators.pairs import co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
 from weft.plans.clickstream import error_rate, sessions
 from weft.plans.orders import classify_lateness
@@ -231,6 +231,16 @@ def test_dense_adjacency_has_zero_rows_for_isolated_users(spark):
     assert parts == {(1, 0): [0, 1], (1, 2): [0], (2, 0): [1, 0], (2, 2): [0], (3, 0): [0, 0], (3, 2): [0]}
 
 
+def test_sparse_adjacency_numbers_users_before_pairing_them(spark):
+    rows = spark.createDataFrame([(7, "a"), (9, "a"), (9, "a"), (7, "b"), (9, "b"), (5, "b"), (3, None), (4, "c"), (None, "a")],
+                                 "user_id BIGINT, item STRING")
+    out = sparse_adjacency(rows, "user_id", "item")
+    assert {r.user_id: (r.i, r.neighbors) for r in out.collect()} == {5: (2, [3, 4]), 7: (3, [2, 4]), 9: (4, [2, 3])}
+    # Above the pairs stands one join, which adds the user to each finished row.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[:plan.index("collect_set")].count("Join ") == 1
+
+
 def test_co_purchase_blocks_equal_naive_pairs(spark):
     rnd = random.Random(11)
     rows = list({(rnd.randrange(60), rnd.choice(["hot"] * 5 + ["x", "y", "z"])) for _ in range(400)})

@@ -120,6 +120,24 @@ def test_similar_lines_meet_whatever_line_heads_their_band(spark):
     assert dict(groups) == {1: set(range(1, 7)), 12: set(range(12, 17))}
 
 
+def test_a_large_band_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Invented lines: all in one band, only the last two alike.
+    texts = [" ".join(str(i * prime % 99991).zfill(5) for prime in (7919, 104729, 1299709)) for i in range(1, 200)]
+    texts += [f"the last two lines are longer than all of the others, and the same but for the number at their very end, {n}" for n in (1, 2)]
+    rows = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    one_band = lines.line_signatures(rows).withColumn("line_id", F.col("first")).withColumn("bands", F.array(F.lit(1).cast("long")))
+    compared, staged = [], lines.staged
+
+    def counted(df, name):
+        out = staged(df, name)
+        compared.append(out.count() if name == "line-pairs" else 0)
+        return out
+
+    monkeypatch.setattr(lines, "staged", counted)
+    assert [tuple(r) for r in lines.similar_lines(one_band, rows).distinct().collect()] == [(199, 200)]
+    assert len(texts) // 2 < sum(compared) < 5 * len(texts)
+
+
 def test_lines_that_differ_late_in_a_word_stay(spark):
     texts = [f"Download the full report at https://example.org/reports/{year}" for year in (2023, 2024)]  # made up
     out = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))

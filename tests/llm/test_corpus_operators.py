@@ -8,6 +8,7 @@ import re
 import struct
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,19 @@ def test_repeated_passages_over_several_blocks(docs, monkeypatch):
         assert r.n_spans == sum(p - 1 not in gone for p in gone) == len(r.span_starts)
 
 
+def test_anchors_of_many_blocks_are_compared_in_one_go(docs, monkeypatch):
+    rng = np.random.default_rng(5)
+    lists = [np.unique(rng.integers(0, 400_000, 60, dtype=np.uint32)) for _ in range(5_000)]
+    held = collections.Counter(x for a in lists for x in a.tolist())
+    assert [a.tolist() for a in repeats.repeated_in_lists(lists)] == [[x for x in a.tolist() if held[x] > 1] for a in lists]
+    assert [len(a) for a in repeats.repeated_in_lists([lists[0], lists[0][:0]])] == [0, 0]
+
+    whole = sorted(repeats.remove_repeats(docs).collect())
+    for name in ("BLOCK_BYTES", "BUCKET_BYTES", "REPORT_BYTES"):
+        monkeypatch.setattr(repeats, name, 700)
+    assert sorted(repeats.remove_repeats(docs).collect()) == whole
+
+
 def test_lines_stay_in_one_document(docs):
     out = lines.drop_repeated_lines(docs)
     assert out.columns == [*docs.columns, "n_lines_removed"]

@@ -29,6 +29,8 @@ ANCHOR = 24
 RUN = WINDOW - ANCHOR + 1
 BLOCK_BYTES = 8_000_000
 BUCKET_BYTES = 4_000_000
+#: Anchors of about this much text are compared in one place.
+REPORT_BYTES = 64_000_000
 
 
 def _anchors(sums: np.ndarray) -> np.ndarray:
@@ -161,6 +163,18 @@ def earlier_windows(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return key, np.where(whole, (np.int64(1) << count) - 1, bits[of])
 
 
+def repeated_in_lists(lists: list[np.ndarray]) -> list[np.ndarray]:
+    """What each list of distinct numbers shares with any other; the work grows with their total length."""
+    numbers = np.concatenate(lists)
+    order = np.argsort(numbers, kind="stable")
+    same = numbers[order][1:] == numbers[order][:-1]
+    often = np.zeros(len(numbers), bool)
+    often[order[1:][same]] = True
+    often[order[:-1][same]] = True
+    ends = np.cumsum([0, *map(len, lists)]).tolist()
+    return [x[often[a:b]] for x, a, b in zip(lists, ends, ends[1:])]
+
+
 def _runs_of(block: pa.Table) -> tuple[pa.Table, list[tuple[int, np.ndarray, np.ndarray]], list[np.ndarray]]:
     """A block's rows by id, its chunks, and all runs: row, chunk, start, windows, anchor, key."""
     rows = block.select(["id", "text"]).sort_by("id").combine_chunks()
@@ -189,36 +203,35 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
+    places = size // REPORT_BYTES + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_BYTES + 1)))
 
     def parts(anchors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        return ((b, order[ends[b]:ends[b + 1]]) for b in np.unique(bucket).tolist())
+        place = (anchors % np.uint64(places)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        ends = np.searchsorted(place[order], np.arange(places + 1))
+        return ((p, order[ends[p]:ends[p + 1]]) for p in np.unique(place).tolist())
 
-    short = lambda anchors: (anchors // np.uint64(buckets)).astype(np.uint32)  # with the bucket, enough to tell anchors apart
+    short = lambda anchors: (anchors // np.uint64(places)).astype(np.uint32)  # with the place, enough to tell anchors apart
 
     def report(block: pa.Table) -> pa.Table:
         anchors = np.unique(_runs_of(block)[2][4])
-        rows = [(b, np.unique(short(anchors[i])).tobytes()) for b, i in parts(anchors)]
+        rows = [(p, np.unique(short(anchors[i])).tobytes()) for p, i in parts(anchors)]
         return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(rows), pa.int64()),
-                         "bucket": pa.array([b for b, _ in rows], pa.int64()), "anchors": pa.array([a for _, a in rows], pa.binary())})
+                         "place": pa.array([p for p, _ in rows], pa.int64()), "anchors": pa.array([a for _, a in rows], pa.binary())})
 
-    def shared(bucket: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(a.as_buffer(), np.uint32) for a in bucket.column("anchors")]
-        found, times = np.unique(np.concatenate(lists), return_counts=True)
-        often = found[times > 1]
-        return pa.table({"of": bucket.column("block"), "bucket": bucket.column("bucket"), "anchors": pa.array(
-            [a[np.isin(a, often, assume_unique=True)].tobytes() for a in lists], pa.binary())})
+    def shared(reports: pa.Table) -> pa.Table:
+        often = repeated_in_lists([np.frombuffer(a.as_buffer(), np.uint32) for a in reports.column("anchors")])
+        return pa.table({"of": reports.column("block"), "place": reports.column("place"),
+                         "anchors": pa.array([a.tobytes() for a in often], pa.binary())})
 
     def send(block: pa.Table, common: pa.Table) -> pa.Table:
         rows, chunks, (row, chunk, start, count, anchor, key) = _runs_of(block)
         ids = rows.column("id").to_numpy()[row]
-        known = {b: np.frombuffer(a, np.uint32) for b, a in zip(common.column("bucket").to_pylist(), common.column("anchors").to_pylist())}
+        known = {p: np.frombuffer(a, np.uint32) for p, a in zip(common.column("place").to_pylist(), common.column("anchors").to_pylist())}
         open_ = np.zeros(len(row), bool)
-        for b, i in parts(anchor):
-            open_[i] = np.isin(short(anchor[i]), known.get(b, []))
+        for p, i in parts(anchor):
+            open_[i] = np.isin(short(anchor[i]), known.get(p, []))
         order = np.lexsort((ids, anchor))
         same = (anchor[order][1:] == anchor[order][:-1]) & (ids[order][1:] != ids[order][:-1])
         several = np.unique(anchor[order][1:][same])
@@ -269,8 +282,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "span_starts", "span_ends"]
     types = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
     by_block = blocks.groupBy("block")
-    common = by_block.applyInArrow(report, "block long, bucket long, anchors binary").groupBy("bucket").applyInArrow(
-        shared, "of long, bucket long, anchors binary")
+    common = by_block.applyInArrow(report, "block long, place long, anchors binary").groupBy("place").applyInArrow(
+        shared, "of long, place long, anchors binary")
     judged = by_block.cogroup(common.groupBy("of")).applyInArrow(
         send, "of long, bucket long, doc long, data binary").groupBy("bucket").applyInArrow(
         judge, "of long, key long, bits long")

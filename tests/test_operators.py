@@ -231,6 +231,17 @@ def test_dense_adjacency_has_zero_rows_for_isolated_users(spark):
     assert parts == {(1, 0): [0, 1], (1, 2): [0], (2, 0): [1, 0], (2, 2): [0], (3, 0): [0, 0], (3, 2): [0]}
 
 
+def test_pairs_of_a_hot_item_stay_in_several_tasks(spark):
+    n, small = 1500, "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(small, "false")
+    try:
+        rows = spark.range(n).select(F.col("id").alias("user_id"), F.lit("hot").alias("item"))
+        made = co_purchase(rows, "user_id", "item", block=50).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset(small)
+    assert sum(r["count"] for r in made) == n * (n - 1) and max(r["count"] for r in made) < n * n / 2
+
+
 def test_sparse_adjacency_numbers_users_before_pairing_them(spark):
     rows = spark.createDataFrame([(7, "a"), (9, "a"), (9, "a"), (7, "b"), (9, "b"), (5, "b"), (3, None), (4, "c"), (None, "a")],
                                  "user_id BIGINT, item STRING")

@@ -14,6 +14,7 @@ from weft.operators.aggregates import salted_aggregate
 from weft.operators.cleaning import flatten_json_records, mask_fields
 from weft.operators.joins import range_join
 from weft.operators.ordering import paginate, with_row_index
+from weft.operators import pairs
 from weft.operators.pairs import co_purchase, dense_adjacency, sparse_adjacency
 from weft.operators.sequences import prefix_max_before, rank_within_key, running_total
 from weft.plans.clickstream import error_rate, sessions
@@ -231,6 +232,21 @@ def test_dense_adjacency_has_zero_rows_for_isolated_users(spark):
     assert parts == {(1, 0): [0, 1], (1, 2): [0], (2, 0): [1, 0], (2, 2): [0], (3, 0): [0, 0], (3, 2): [0]}
 
 
+def test_dense_adjacency_fills_blocks_without_rows_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "DENSE_CELLS", 12)
+    rnd = random.Random(4)
+    held = [(rnd.choice([None, *range(30, 50)]), rnd.choice([None, *"abcdefghijklmnopqrst"])) for _ in range(50)]
+    out = dense_adjacency(spark.createDataFrame(held, "user_id BIGINT, item STRING"), "user_id", "item", width=5)
+    assert "collect_set" not in out._jdf.queryExecution().optimizedPlan().toString()
+    of = {u: {i for v, i in held if v == u and i} for u, i in held if i}
+    users = sorted(of, key=lambda u: -1 if u is None else u)
+    want = {(a, k): [int(a != b and None not in (a, b) and bool(of[a] & of[b])) for b in users[k:k + 5]]
+            for a in users for k in range(0, len(users), 5)}
+    got = out.collect()
+    assert {(r.user_id, r.first_column): r.row for r in got} == want and len(got) == len(want)
+    assert all(users[r.i] == r.user_id for r in got)
+
+
 def test_pairs_of_a_hot_item_stay_in_several_tasks(spark):
     n, small = 1500, "spark.sql.adaptive.coalescePartitions.parallelismFirst"
     spark.conf.set(small, "false")

@@ -251,7 +251,7 @@ def test_pairs_of_a_hot_item_stay_in_several_tasks(spark):
     n, small = 1500, "spark.sql.adaptive.coalescePartitions.parallelismFirst"
     spark.conf.set(small, "false")
     try:
-        rows = spark.range(n).select(F.col("id").alias("user_id"), F.lit("hot").alias("item"))
+        rows = spark.createDataFrame([(u, "hot") for u in range(n)], "user_id BIGINT, item STRING")
         made = co_purchase(rows, "user_id", "item", block=50).groupBy(F.spark_partition_id().alias("task")).count().collect()
     finally:
         spark.conf.unset(small)

@@ -310,3 +310,9 @@ def test_long_units_are_encoded_but_not_remembered():
     text = "short words " + "漢字" * 500  # made up
     assert own.decode(struct.unpack(f"<{len(own.encode(text)[0]) // 4}I", own.encode(text)[0])[1:-1]) == text
     assert own.memory and max(map(len, own.memory)) <= pieces.REMEMBERED_CHARS
+
+
+def test_open_pairs_are_formed_once_and_only_if_enough_is_shared(spark):
+    rows = [(gram, gram, doc, 300, doc) for doc in (1, 2) for gram in range(30)] + [(0, 0, 3, 300, 3)]
+    columns = spark.createDataFrame(rows, "gram long, place int, id long, size long, component long")
+    assert [tuple(r) for r in near_copies.open_pairs(columns, 90).collect()] == [(1, 2)]

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.llm.components import connected_components
-from weft.llm.tables import read_documents, staged
+from weft.llm.tables import may_be_in, read_documents, staged
 from weft.llm.words import mix, shingle_sets, text_chunks
 
 #: Frequent shingles that are put last in the order. It changes the work, never the result.
@@ -76,16 +76,28 @@ def shingle_index(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(index, "id long, n_shingles long, sum1 long, sum2 long, first array<long>")
 
 
+def _of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row of ``rows`` for each ``id`` in ``pairs``; most others are left out before anything is shuffled."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    likely, _ = may_be_in(rows, "id", ids)
+    return likely.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+
+
+def _enough(overlap: Column, percent: int) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` can be similar enough with ``overlap`` of their first shingles in common."""
+    # What two sets share beyond their first shingles is less than this part of the larger one.
+    beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & ((overlap + beyond) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))))
+
+
 def able(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that can be similar enough by their sizes and the overlap of their first shingles."""
-    rows = index.dropDuplicates(["id"])
+    pairs = staged(pairs, "column-pairs")
+    rows = _of(index.select("id", "n_shingles", "first"), pairs)
     side = lambda name: rows.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("first").alias(f"first_{name}"))
     overlap = F.size(F.array_intersect("first_a", "first_b"))
-    # What two sets share beyond their first shingles is less than this part of the larger one.
-    beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & ((overlap + beyond) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(overlap, percent)).select("a", "b")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -96,15 +108,45 @@ def similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), _lists(sets)], ["id", "grams"])
 
     pairs = staged(pairs, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(texts.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-        expand, "id long, grams array<long>"), "shingle-sets")
+    sets = staged(_of(texts, pairs).mapInArrow(expand, "id long, grams array<long>"), "shingle-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
         100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def star_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of the columns' first documents with each of the others that can be similar enough."""
+    docs = staged(shared.groupBy("id", "size").agg(F.count(F.lit(1)).alias("columns")), "shared-columns")
+    side = lambda name: docs.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in docs.columns])
+    stars = shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    return stars.join(side("a"), "a").join(side("b"), "b").where(
+        _enough(F.least("columns_a", "columns_b"), percent)).select("a", "b")
+
+
+def open_pairs(columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents of different components that share a column and can be similar enough.
+
+    ``columns`` has rows ``(gram, place, id, size, component)``, and no column within one component. What
+    two documents share of their first shingles lies in these columns, from the first one they share
+    on. So the columns a document has left bound the overlap, and a pair is not formed again in a
+    column when it shares one of the two before it.
+    """
+    ordered = Window.partitionBy("id").orderBy("place")
+    left = staged(columns.select(
+        "gram", "id", "place", "size", "component",
+        F.count(F.lit(1)).over(ordered.rowsBetween(0, Window.unboundedFollowing)).alias("columns"),
+        F.collect_list("gram").over(ordered.rowsBetween(-2, -1)).alias("before")), "open-columns")
+    row = lambda name: left.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in left.columns[1:]])
+    # In the first column that two documents share, no more than the shorter rest can still be common.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return row("a").join(row("b"), "gram").where(
+        (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+        & (most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
+        & _enough(F.least("columns_a", "columns_b"), percent)
+        & ~F.arrays_overlap("before_a", "before_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Rows ``(doc_id, n_shingles, component_id)``: the smallest id that a document reaches by links.
@@ -121,24 +163,16 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     same = staged(index.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("of")), "equal-sets")
     entries = index.join(same.select("of"), F.col("id") == F.col("of"), "left_semi").dropDuplicates(["id"]).select(
         F.posexplode("first").alias("place", "gram"), "id", F.col("n_shingles").alias("size"))
-    hub = entries.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    shared = staged(entries.join(hub.select("gram", "hub"), "gram"), "matrix-columns")
-    stars = shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = staged(similar(able(stars, index, percent), texts, n, percent), "links")
+    column = Window.partitionBy("gram")
+    shared = staged(entries.withColumns({"hub": F.min("id").over(column), "last": F.max("id").over(column)}).where(
+        "hub < last").drop("last"), "matrix-columns")
+    links = staged(similar(able(star_pairs(shared, percent), index, percent), texts, n, percent), "links")
     known = staged(connected_components(links), "components")
 
     own = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
         "gram", "place", "id", "size", F.coalesce("component", "id").alias("component"))
-    split = own.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("gram")
-    left = staged(own.join(split, "gram"), "open-columns")
-    row = lambda name: left.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "place", "size", "component")])
-    # In the first column that two documents share, no more than the shorter rest can still be common.
-    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    pairs = row("a").join(row("b"), "gram").where(
-        (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & (most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    several = F.min("component").over(column) < F.max("component").over(column)
+    pairs = open_pairs(own.withColumn("several", several).where("several"), percent).distinct()
     rest = similar(able(pairs, index, percent), texts, n, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "of")
     return index.join(same, key, "left").join(components, "of", "left").select(

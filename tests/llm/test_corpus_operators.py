@@ -6,9 +6,11 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -316,3 +318,16 @@ def test_open_pairs_are_formed_once_and_only_if_enough_is_shared(spark):
     rows = [(gram, gram, doc, 300, doc) for doc in (1, 2) for gram in range(30)] + [(0, 0, 3, 300, 3)]
     columns = spark.createDataFrame(rows, "gram long, place int, id long, size long, component long")
     assert [tuple(r) for r in near_copies.open_pairs(columns, 90).collect()] == [(1, 2)]
+
+
+def test_lines_are_measured_in_little_memory():
+    texts = pa.array([f"{k} made up for this test " * 40 for k in range(4000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["line_id", "line"])
+    tracemalloc.start()
+    try:
+        sizes = [n for out in lines._measure(iter([batch])) for n in out.column("size").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == len(texts) and min(sizes) > 0
+    assert peak < 12 * texts.nbytes

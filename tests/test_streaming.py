@@ -8,7 +8,7 @@ from weft.operators.sequences import running_total
 from weft.plans import clickstream
 from weft.session import scratch_path
 from weft.sources.tables import read_table, schema_of
-from weft.streaming.replay import land_in_order, read_landed, run_available
+from weft.streaming.replay import FILE_ROWS, enough_files, land_in_order, read_landed, run_available
 from weft.streaming.sinks import first_deliveries, insert_new_rows, last_value_per_key, latest_snapshot, read_committed, upsert_totals
 from weft.streaming.state import count_window_average, expiring_sessions, rolling_sum
 
@@ -171,3 +171,8 @@ def test_visit_stream_quarantines_records_that_are_not_json_objects(spark):
     visits, quarantine = topics.decoded_visits(spark, f"{root}/out")
     assert [(r.partition, r.offset, r.user_id, r.language) for r in visits.collect()] == [(0, 0, 12, "en")]
     assert sorted((r.partition, r.offset) for r in quarantine.collect()) == [(0, 1), (1, 0)]
+
+
+def test_large_tables_land_in_more_files():
+    assert enough_files(5, 4) == 4
+    assert enough_files(10 * FILE_ROWS, 4) == 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weft.operators.aggregates import observe_counts
 from weft.session import scratch_path
 from weft.sources.tables import read_table
-from weft.streaming.replay import end_stream, files_per_batch, land_in_order, read_landed
+from weft.streaming.replay import end_stream, enough_files, files_per_batch, land_in_order, read_landed
 from weft.streaming.sinks import append_rows, appended_rows
 from weft.streaming.state import expiring_totals
 
@@ -49,6 +49,8 @@ def observe_error_mentions(spark: SparkSession, base_dir: str, needle: str = "er
 
 #: Posts from this moment on are streamed; older ones are history.
 STREAM_FROM = dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)
+#: Posts that one batch adds to the live totals at most, about.
+BATCH_POSTS = 1_000_000
 #: A landed record is a post, or the earlier total of one word.
 WORD_RECORDS = "ts TIMESTAMP, content STRING, word STRING, earlier BIGINT"
 
@@ -81,12 +83,14 @@ def seeded_word_totals(spark: SparkSession, base_dir: str, since: dt.datetime =
     earlier = explode_tokens(posts.where(F.col("ts") < F.lit(since)), "content").groupBy("word").agg(F.count(F.lit(1)).alias("earlier"))
     record = lambda df, ts: df.select(ts.cast("timestamp").alias("ts"), *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in (
         ("content", "string"), ("word", "string"), ("earlier", "bigint"))])
+    n_posts = posts.count()
+    n_files = enough_files(n_posts, n_files)
     # Each word of the history enters as if last seen when the stream begins.
     land_in_order(record(earlier, F.lit(first)), "word", n_files, f"{root}/landing")
     land_in_order(record(new, F.col("ts")), "ts", n_files, f"{root}/landing")
     end_stream(record(spark.range(1), F.lit(last + dt.timedelta(days=1))), f"{root}/landing")
     return live_word_totals(spark, f"{root}/landing", f"{root}/totals", f"{root}/checkpoint",
-                            files_per_trigger=files_per_batch(spark, f"{root}/landing", 3))
+                            files_per_trigger=files_per_batch(spark, f"{root}/landing", max(3, -(-n_posts // BATCH_POSTS))))
 
 
 WORD_COUNT_SQL = """

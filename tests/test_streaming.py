@@ -176,3 +176,13 @@ def test_visit_stream_quarantines_records_that_are_not_json_objects(spark):
 def test_large_tables_land_in_more_files():
     assert enough_files(5, 4) == 4
     assert enough_files(10 * FILE_ROWS, 4) == 10
+
+
+def test_seen_keys_take_one_file_a_day(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).select("id", F.timestamp_seconds(F.col("id") % 5 * 86400).alias("at"))
+    counts = []
+    write = first_deliveries(lambda batch, batch_id: counts.append(batch.count()), ["id"], "at", f"{tmp_path}/seen")
+    write(rows, 0)
+    write(rows.union(rows.select(F.col("id") + 300, "at")), 1)
+    assert counts == [400, 300]
+    assert len(list((tmp_path / "seen/batch_id=0").rglob("part-*.parquet"))) == 5

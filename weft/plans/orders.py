@@ -24,7 +24,7 @@ from weft.operators.sequences import prefix_max_before, rank_within_key, running
 from weft.session import scratch_path
 from weft.sinks.files import write_partitioned
 from weft.sources.tables import read_table, schema_of
-from weft.streaming.replay import land_in_order, read_landed, run_available
+from weft.streaming.replay import enough_files, files_per_batch, land_in_order, read_landed, run_available
 from weft.streaming.lateness import final_windows, late_rows, windows_sink
 from weft.streaming.sinks import append_rows, appended_rows, first_deliveries, insert_new_rows, read_committed
 from weft.streaming.windows import event_time_window_counts as closed_window_counts
@@ -166,6 +166,10 @@ def _window_start(ts: F.Column, size_ms: int) -> F.Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms)))
 
 
+#: Rows whose running maximum one task finds, about.
+WATERMARK_ROWS = 100_000
+
+
 def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None, seq_stats=None) -> DataFrame:
     """Add ``watermark``: largest event_time of earlier-arriving rows minus the delay.
 
@@ -173,7 +177,8 @@ def with_record_watermark(items: DataFrame, delay_ms: int, earlier_max=None, seq
     ``items`` (a column, carried between micro-batches), or None at the start;
     ``seq_stats`` are ``(min, max, rows)`` of ``seq`` when already known.
     """
-    prev = prefix_max_before(items, "seq", "event_time", "_prev_max", stats=seq_stats)
+    buckets = seq_stats[2] // WATERMARK_ROWS + 1 if seq_stats else None
+    prev = prefix_max_before(items, "seq", "event_time", "_prev_max", buckets, seq_stats)
     if earlier_max is not None:
         prev = prev.withColumn("_prev_max", F.greatest("_prev_max", earlier_max))
     return prev.withColumn(
@@ -242,8 +247,9 @@ def run_window_stream(spark: SparkSession, base_dir: str, name: str, size_ms: in
                       drop_unkeyed: bool, n_files: int = 4) -> str:
     """Replay order rows in arrival order through the per-record-watermark window sink; returns its root."""
     root = scratch_path(spark, name)
-    landing = land_in_order(read_table(spark, base_dir, "order_events"), "seq", n_files, f"{root}/landing")
-    stream = read_landed(spark, landing, schema_of("order_events"))
+    arrived = read_table(spark, base_dir, "order_events")
+    landing = land_in_order(arrived, "seq", enough_files(arrived.count(), n_files), f"{root}/landing")
+    stream = read_landed(spark, landing, schema_of("order_events"), files_per_batch(spark, landing, n_files))
     if drop_unkeyed:
         stream = stream.where(F.col("product_id").isNotNull())
     # Re-sent rows repeat the whole row, arrival time included. Lateness is judged by the sink alone.
